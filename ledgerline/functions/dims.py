@@ -1,0 +1,18 @@
+"""Broadcasting of dimension tables behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension tables (org units, expense items, monthly rates, aliases) hold
+# thousands of rows; above this bound a side is left to Spark's own join
+# selection (sort-merge, or an AQE runtime broadcast when it proves small).
+DIMENSION_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking the side has at most ``max_rows`` rows."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -1,0 +1,31 @@
+"""Allocation jobs against independent SQL over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from ledgerline.plans import allocation as jobs
+from tests.oracle import assert_matches, duck, sql_text
+
+CASES = [
+    "revenue_allocation",
+    "expense_allocation",
+    "other_pnl_allocation",
+    "receivable_allocation",
+    "rule_split",
+    "default_attribution",
+    "residual_split",
+    "pool_spread",
+    "revenue_unpivot",
+    "dated_reclass",
+    "rate_check",
+]
+
+
+@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_job_matches_sql(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
+    df = getattr(jobs, name)(spark, root)
+    n = assert_matches(df, duck(root), sql_text("ledgerline.plans", name))
+    assert n > 0
