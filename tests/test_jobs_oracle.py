@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import allocation, statements
+from ledgerline.plans import allocation, rates, statements
 from ledgerline.plans.reference_sql import reference_sql
 from tests.oracle import assert_matches, duck
 
@@ -34,6 +34,13 @@ CASES = [
     (statements, "eliminations_history"),
     (statements, "company_ledger"),
     (statements, "company_profit"),
+    (rates, "payroll_headcount"),
+    (rates, "labour_cost_share"),
+    (rates, "headcount_allocation"),
+    (rates, "financial_drivers"),
+    (rates, "composite_rate"),
+    (rates, "rate_breakdown"),
+    (rates, "rate_carry_forward"),
 ]
 
 
