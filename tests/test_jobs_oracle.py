@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import allocation, rates, statements
+from ledgerline.plans import allocation, rates, recon, statements
 from ledgerline.plans.reference_sql import reference_sql
 from tests.oracle import assert_matches, duck
 
@@ -41,6 +41,14 @@ CASES = [
     (rates, "composite_rate"),
     (rates, "rate_breakdown"),
     (rates, "rate_carry_forward"),
+    (recon, "recon_staging"),
+    (recon, "recon_feed"),
+    (recon, "recon_balances"),
+    (recon, "recon_trade"),
+    (recon, "recon_cashflow"),
+    (recon, "ranked_differences"),
+    (recon, "recon_publish"),
+    (recon, "recon_config"),
 ]
 
 
