@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import allocation, rates, recon, statements
+from ledgerline.plans import allocation, monitoring, rates, recon, statements
 from ledgerline.plans.reference_sql import reference_sql
 from tests.oracle import assert_matches, duck
 
@@ -49,6 +49,13 @@ CASES = [
     (recon, "ranked_differences"),
     (recon, "recon_publish"),
     (recon, "recon_config"),
+    (monitoring, "late_postings"),
+    (monitoring, "restated_months"),
+    (monitoring, "duplicate_postings"),
+    (monitoring, "unattributed_exposure"),
+    (monitoring, "rule_coverage"),
+    (monitoring, "receivable_ageing_by_line"),
+    (monitoring, "expense_by_nature_line"),
 ]
 
 
