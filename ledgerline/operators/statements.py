@@ -113,11 +113,12 @@ def saved_ledger_rows(rows: DataFrame, ledger: str) -> DataFrame:
         return F.col(name) if name in cols else F.lit(None).cast(dtype)
 
     return rows.select(
-        pick("source_no"), pick("fin_con"), pick("fin_ind"),
+        pick("source_no").alias("source_no"), pick("fin_con").alias("fin_con"), pick("fin_ind").alias("fin_ind"),
         recode_deferred_unit(pick("source_lvl")).alias("unique_lvl"),
         pick("unique_lvl").alias("sec_dist_lvl"),
-        pick("bus_line"), pick("category"), pick("prim_subj"), F.col("date"),
-        pick("year", "int").alias("year"),
+        pick("bus_line").alias("bus_line"), pick("category").alias("category"),
+        pick("prim_subj").alias("prim_subj"), F.col("date"),
+        pick("year", "int").cast("int").alias("year"),
         F.col("mo_amt").cast(C.MONEY).alias("mo_amt"), pick("rate", "decimal(13,10)").cast(C.RATIO).alias("rate"),
         F.lit(ledger).alias("ledger"),
     ).where(F.col("mo_amt").isNotNull())
