@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import allocation, monitoring, rates, recon, statements
+from ledgerline.plans import allocation, loads, monitoring, rates, recon, statements, streams
 from ledgerline.plans.reference_sql import reference_sql
 from tests.oracle import assert_matches, duck
 
@@ -56,6 +56,10 @@ CASES = [
     (monitoring, "rule_coverage"),
     (monitoring, "receivable_ageing_by_line"),
     (monitoring, "expense_by_nature_line"),
+    (loads, "fact_month_load"),
+    (loads, "full_refresh"),
+    (streams, "streaming_expense_totals"),
+    (streams, "streaming_recon_intake"),
 ]
 
 
