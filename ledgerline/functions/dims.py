@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 # selection (sort-merge, or an AQE runtime broadcast when it proves small).
 DIMENSION_ROW_LIMIT = 2_000_000
 
+# Outcome of the size check per analysed plan, so a job that joins the same
+# dimension several times checks it once.
+_checked: dict[tuple[int, int], bool] = {}
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only after checking the side has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df

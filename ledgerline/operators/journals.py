@@ -25,12 +25,21 @@ JOURNAL_COLUMNS = ("source_no", "fin_con", "fin_ind", "unique_lvl", "source_lvl"
                    "prim_subj", "date", "year", "mo_amt", "rate")
 
 
-def pool_sums(ledger: DataFrame, where: Column) -> DataFrame:
-    """Pool-line rows selected by ``where``, summed per posting key; rows with a null key drop out."""
-    pool = ledger.where((F.col("bus_line") == C.POOL_LINE) & where)
+FLAGS = ("_has_accrual_shared", "_has_accrual_special")
+
+
+def pool_sums(ledger: DataFrame, where: Column | None = None) -> DataFrame:
+    """Pool-line rows summed per posting key; rows with a null key drop out.
+
+    The document's accrual flags ride along in the key (they depend on the
+    document only), so one aggregation serves every journal kind.
+    """
+    pool = ledger.where(F.col("bus_line") == C.POOL_LINE)
+    if where is not None:
+        pool = pool.where(where)
     for k in POOL_KEYS:
         pool = pool.where(F.col(k).isNotNull())
-    return pool.groupBy(*POOL_KEYS).agg(F.sum("mo_amt").cast(C.MONEY).alias("_pool_sum"))
+    return pool.groupBy(*POOL_KEYS, *FLAGS).agg(F.sum("mo_amt").cast(C.MONEY).alias("_pool_sum"))
 
 
 def _post(spread: DataFrame, allocation_tag: str, reversal_tag: str, category: str) -> DataFrame:
@@ -55,30 +64,44 @@ def _spread_at_shared_rate(sums: DataFrame, rates: DataFrame) -> DataFrame:
     return joined.withColumn("_amt", money(F.col("_pool_sum") * F.col("_rate")))
 
 
-def shared_pnl_journal(ledger: DataFrame, rates: DataFrame) -> DataFrame:
-    """Pool other-P&L of documents without accrual rules, spread at the shared rate."""
+def _shared_from_sums(sums: DataFrame, rates: DataFrame) -> DataFrame:
     where = ~F.col("_has_accrual_shared") & ~F.col("_has_accrual_special")
-    spread = _spread_at_shared_rate(pool_sums(ledger, where), rates)
+    spread = _spread_at_shared_rate(sums.where(where), rates)
     return _post(spread, C.SHARED_ALLOCATION, C.SHARED_REVERSAL, C.CAT_SHARED)
 
 
-def accrual_shared_journal(ledger: DataFrame, rates: DataFrame) -> DataFrame:
-    """Pool postings of documents with a shared-rate accrual rule, spread at the shared rate."""
-    spread = _spread_at_shared_rate(pool_sums(ledger, F.col("_has_accrual_shared")), rates)
+def _accrual_shared_from_sums(sums: DataFrame, rates: DataFrame) -> DataFrame:
+    spread = _spread_at_shared_rate(sums.where(F.col("_has_accrual_shared")), rates)
     return _post(spread, C.ACCRUAL_ALLOCATION, C.ACCRUAL_REVERSAL, C.CAT_ACCRUED)
 
 
-def accrual_special_journal(ledger: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pool postings of documents with own-rate accrual rules, spread at those rules' rates."""
-    sums = pool_sums(ledger, F.col("_has_accrual_special"))
+def _accrual_special_from_sums(sums: DataFrame, rules: DataFrame) -> DataFrame:
     own = rules_of(rules, [C.CLASS_ACCRUAL_SPECIAL]).select(
         "source_no", F.col("bus_line").alias("_line"), F.col("rate").alias("_rate"))
-    spread = sums.join(own, "source_no").withColumn("_amt", money(F.col("_pool_sum") * F.col("_rate")))
+    spread = sums.where(F.col("_has_accrual_special")).join(own, "source_no") \
+        .withColumn("_amt", money(F.col("_pool_sum") * F.col("_rate")))
     out = _post(spread, C.ACCRUAL_ALLOCATION, C.ACCRUAL_REVERSAL, C.CAT_ACCRUED)
     return out.withColumn("source_lvl", recode_deferred_unit(F.col("source_lvl")))
 
 
+def shared_pnl_journal(ledger: DataFrame, rates: DataFrame) -> DataFrame:
+    """Pool other-P&L of documents without accrual rules, spread at the shared rate."""
+    return _shared_from_sums(pool_sums(ledger), rates)
+
+
+def accrual_shared_journal(ledger: DataFrame, rates: DataFrame) -> DataFrame:
+    """Pool postings of documents with a shared-rate accrual rule, spread at the shared rate."""
+    return _accrual_shared_from_sums(pool_sums(ledger, F.col("_has_accrual_shared")), rates)
+
+
+def accrual_special_journal(ledger: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pool postings of documents with own-rate accrual rules, spread at those rules' rates."""
+    return _accrual_special_from_sums(pool_sums(ledger, F.col("_has_accrual_special")), rules)
+
+
 def all_journals(ledger: DataFrame, rules: DataFrame, rates: DataFrame) -> DataFrame:
-    return (shared_pnl_journal(ledger, rates)
-            .unionByName(accrual_shared_journal(ledger, rates))
-            .unionByName(accrual_special_journal(ledger, rules)))
+    """All three journal kinds from one aggregation of the ledger's pool rows."""
+    sums = pool_sums(ledger)
+    return (_shared_from_sums(sums, rates)
+            .unionByName(_accrual_shared_from_sums(sums, rates))
+            .unionByName(_accrual_special_from_sums(sums, rules)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.periods import month_start, parse_month
 from ledgerline.operators import recon as RC
-from ledgerline.session import scratch_path
+from ledgerline.session import reliable_checkpoint, scratch_path
 from ledgerline.sources.sinks import replace_period
 from ledgerline.sources.tables import Warehouse
 
@@ -77,7 +77,7 @@ def publish_results(results: DataFrame, target: str, months) -> None:
     A result with no rows for a month clears that month; a table is created
     when absent.  Write failures propagate.
     """
-    batch = results.withColumn("month", month_start(F.to_date("date")))
+    batch = reliable_checkpoint(results.withColumn("month", month_start(F.to_date("date"))))
     for name in RESULT_TABLES:
         replace_period(batch.where(F.col("result") == name), f"{target.rstrip('/')}/{name}", months)
 

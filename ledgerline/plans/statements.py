@@ -17,6 +17,7 @@ from ledgerline.operators import ledgers as L
 from ledgerline.operators import statements as S
 from ledgerline.operators import transforms as T
 from ledgerline.operators.allocation import attributable, office_to_category
+from ledgerline.session import reliable_checkpoint
 from ledgerline.sources.tables import Warehouse
 
 
@@ -133,7 +134,9 @@ def business_line_ledger(spark: SparkSession, root: str, start_month=None, end_m
 def _line_ledger_and_journals(w: Warehouse, months):
     revenue = L.revenue_lines(w.revenue_docs, w.alloc_rules, w.org_units, months)
     expense = L.allocate_expense(w.expense_docs, w.alloc_rules, w.org_units, w.line_rates, months)
-    other = L.other_pnl_ledger(w.pnl_docs, w.alloc_rules, w.org_units, months, keep_flags=True)
+    # The other-P&L ledger feeds the ledger and all journals: materialize it once.
+    other = reliable_checkpoint(L.other_pnl_ledger(w.pnl_docs, w.alloc_rules, w.org_units, months,
+                                                   keep_flags=True))
     in_year = E.eliminations_in_year(w.elim_balances, months, with_row_ids=False)
     ledger = S.business_line_ledger(revenue, expense, other.select(*L.OTHER_OUTPUT), in_year)
     journals = J.all_journals(other, w.alloc_rules, w.line_rates)
