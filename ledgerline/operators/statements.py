@@ -141,13 +141,17 @@ def business_line_ledger(revenue_lines: DataFrame, expense: DataFrame, other: Da
     return rev.unionByName(exp).unionByName(oth).unionByName(elim)
 
 
-def business_line_profit(ledger: DataFrame, journals: DataFrame) -> DataFrame:
-    """The business-line statement from the ledger and its journals.
+def line_statement(stored: DataFrame) -> DataFrame:
+    """The business-line statement from rows in the stored ledger layout, journals included.
 
     Subtotal and memo accounts are left out, as are null and zero amounts.
     """
-    posted = saved_ledger_rows(journals, "journal").unionByName(ledger)
-    scoped = nonzero_amounts(account_scope(posted, "line_statement"), "mo_amt")
+    scoped = nonzero_amounts(account_scope(stored, "line_statement"), "mo_amt")
     rows = scoped.select(*[c for c in LINE_KEYS if c != "period"], month_start("date").alias("period"),
                          "prim_subj", F.col("mo_amt").alias("amt"))
     return profit_statement(rows, LINE_KEYS).select(*LINE_KEYS, "prim_subj", "kind", "amt")
+
+
+def business_line_profit(ledger: DataFrame, journals: DataFrame) -> DataFrame:
+    """The business-line statement from the ledger and its journals (in the other-P&L layout)."""
+    return line_statement(saved_ledger_rows(journals, "journal").unionByName(ledger))
