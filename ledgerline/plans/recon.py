@@ -71,15 +71,17 @@ def recon_config(spark: SparkSession, root: str) -> DataFrame:
 RESULT_TABLES = ("balances", "trade", "cash")
 
 
-def publish_results(results: DataFrame, target: str, months) -> None:
+def publish_results(results: DataFrame, target: str, months) -> DataFrame:
     """Replace the months in each of the three result tables under ``target``.
 
     A result with no rows for a month clears that month; a table is created
-    when absent.  Write failures propagate.
+    when absent.  Write failures propagate.  Returns the published rows,
+    read from the checkpoint the three writes shared.
     """
     batch = reliable_checkpoint(results.withColumn("month", month_start(F.to_date("date"))))
     for name in RESULT_TABLES:
         replace_period(batch.where(F.col("result") == name), f"{target.rstrip('/')}/{name}", months)
+    return batch.drop("month")
 
 
 def recon_publish(spark: SparkSession, root: str, target_months=None, target: str | None = None) -> DataFrame:
@@ -95,8 +97,7 @@ def recon_publish(spark: SparkSession, root: str, target_months=None, target: st
     months = _months(target_months)
     if months is None:
         months = [r[0] for r in staged.select(month_start("date")).distinct().collect()]
-    publish_results(results, target or scratch_path(spark, "recon-results"), months)
-    return results
+    return publish_results(results, target or scratch_path(spark, "recon-results"), months)
 
 
 def intercompany_recon(spark: SparkSession, root: str, target_months=None, target: str | None = None) -> DataFrame:
@@ -120,5 +121,4 @@ def intercompany_recon(spark: SparkSession, root: str, target_months=None, targe
     results = RC.published_results(
         RC.reconcile_balances(staged, w.account_aliases), RC.reconcile_trade(staged),
         RC.reconcile_cashflow(staged, w.account_aliases))
-    publish_results(results, out, months or present)
-    return results
+    return publish_results(results, out, months or present)

@@ -25,16 +25,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Warehouse:
-    """Lazy accessor for the tables under one folder: ``Warehouse(spark, root).expense_docs``."""
+    """Lazy accessor for the tables under one folder: ``Warehouse(spark, root).expense_docs``.
+
+    Each table is resolved (files listed, footers read for the schema) once
+    per accessor; later uses share that DataFrame, and Catalyst gives each
+    branch of a plan its own instance of the relation.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
