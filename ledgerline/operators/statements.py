@@ -78,17 +78,17 @@ def profit_statement(ledger: DataFrame, keys: Sequence[str], amount_col: str = "
         F.coalesce(F.sum(_signed(amount, account, 1)), F.lit(0)).alias("_operating"),
         F.coalesce(F.sum(_signed(amount, account, 2)), F.lit(0)).alias("_net"),
     )
-    detail = agg.where(F.col("_gid") == 0).select(
-        *keys, F.col(account_col), F.lit("detail").alias("kind"), F.col("_total").cast(C.MONEY).alias("amt"))
-    legs = F.array(
-        F.struct(F.lit(C.IND_GROSS).alias("_acc"), F.col("_gross").alias("_amt")),
-        F.struct(F.lit(C.IND_OPERATING).alias("_acc"), F.col("_operating").alias("_amt")),
-        F.struct(F.lit(C.IND_NET).alias("_acc"), F.col("_net").alias("_amt")),
-    )
-    indicators = agg.where(F.col("_gid") == 1).select(*keys, F.inline(legs)).select(
-        *keys, F.col("_acc").alias(account_col), F.lit("indicator").alias("kind"),
-        F.col("_amt").cast(C.MONEY).alias("amt"))
-    return detail.unionByName(indicators)
+    # One pass over the aggregate: an account group yields its detail row, a
+    # key group its three indicator rows.
+    def leg(acc: Column, kind: str, amt: str) -> Column:
+        return F.struct(acc.alias("_acc"), F.lit(kind).alias("_kind"), F.col(amt).cast(C.MONEY).alias("_amt"))
+
+    legs = F.when(F.col("_gid") == 0, F.array(leg(account, "detail", "_total"))).otherwise(F.array(
+        leg(F.lit(C.IND_GROSS), "indicator", "_gross"),
+        leg(F.lit(C.IND_OPERATING), "indicator", "_operating"),
+        leg(F.lit(C.IND_NET), "indicator", "_net")))
+    return agg.select(*keys, F.inline(legs)).select(
+        *keys, F.col("_acc").alias(account_col), F.col("_kind").alias("kind"), F.col("_amt").alias("amt"))
 
 
 def company_profit(ledger: DataFrame) -> DataFrame:
