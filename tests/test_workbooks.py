@@ -113,7 +113,8 @@ def test_sheets_and_headers_are_mapped_in_sheet_order(spark, scratch):
 
 def test_catalog_import_loads_months_once_and_reports_every_table(spark, scratch):
     folder = _folder(os.path.join(scratch, "in"), {
-        "jan.xlsx": xlsx({"fact_expense": EXPENSE_SHEET, "scribbles": [["a"], ["b"]]}),
+        "jan.xlsx": xlsx({"fact_expense": EXPENSE_SHEET, "scribbles": [["a"], ["b"]],
+                          "fact_receipt": [["amount"], [5]]}),
         "bad.xlsx": b"broken",
     })
     target = os.path.join(scratch, "out")
@@ -122,6 +123,7 @@ def test_catalog_import_loads_months_once_and_reports_every_table(spark, scratch
     assert report["fact_expense"].loaded == [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
     assert report["fact_revenue"].status == "skipped"
     assert report["scribbles"].status == "ignored"
+    assert (report["fact_receipt"].status, report["fact_receipt"].reason) == ("skipped", "no date column")
     assert report["bad.xlsx"].status == "failed"
     assert sum(1 for e in jobs.CATALOG if e.table in report) == 30
     loaded = spark.read.parquet(f"{target}/fact_expense")
