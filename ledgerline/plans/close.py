@@ -110,4 +110,3 @@ def eav_staging(spark: SparkSession, root: str, start_month=None, end_month=None
     receivable = _eav(w.receivable_docs.where(in_months("acct_period", months)), "receivable", "acct_period",
                       C.RECEIVABLE_MEASURES)
     return expense.unionByName(revenue).unionByName(other).unionByName(receivable)
-

@@ -126,4 +126,3 @@ def rate_refresh(spark: SparkSession, root: str, start_month=None, end_month=Non
         months = [r[0] for r in rates.select(month_start("date")).distinct().collect()]
     replace_rate_months(rates, target, months)
     return read_rate_table(spark, target)
-
