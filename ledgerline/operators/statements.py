@@ -1,9 +1,9 @@
 """Profit statements: long ledgers and their gross, operating and net profit.
 
 A statement is the ledger's per-account sums plus three indicator rows per
-group.  Both come out of one aggregation with two grouping sets, (group,
-account) and (group), so the ledger is shuffled once; the indicator sums
-weight each row by its account's sign, looked up in a literal map.
+group.  The ledger is aggregated once, to one row per group and account;
+the indicators weight those account totals by the account's sign, looked
+up in a literal map, and sum them per group.
 """
 
 from __future__ import annotations
@@ -65,30 +65,25 @@ def profit_statement(ledger: DataFrame, keys: Sequence[str], amount_col: str = "
     """Per-account sums (kind 'detail') plus the three profit indicators (kind 'indicator').
 
     Null group keys form groups of their own.  An account missing from a
-    group counts 0, and indicator rows are kept when they are zero.
+    group counts 0, and indicator rows are kept when they are zero.  The
+    ledger is reduced to one row per group and account first (partial
+    aggregation before the shuffle); the indicators are signed sums of
+    those account totals, so the ledger's rows are aggregated once.
     """
-    amount = F.col(amount_col)
     account = F.col(account_col)
-    agg = ledger.groupingSets(
-        [[*keys, account_col], list(keys)], *keys, account_col,
-    ).agg(
-        F.grouping_id().alias("_gid"),
-        F.coalesce(F.sum(amount), F.lit(0)).alias("_total"),
-        F.coalesce(F.sum(_signed(amount, account, 0)), F.lit(0)).alias("_gross"),
-        F.coalesce(F.sum(_signed(amount, account, 1)), F.lit(0)).alias("_operating"),
-        F.coalesce(F.sum(_signed(amount, account, 2)), F.lit(0)).alias("_net"),
-    )
-    # One pass over the aggregate: an account group yields its detail row, a
-    # key group its three indicator rows.
-    def leg(acc: Column, kind: str, amt: str) -> Column:
-        return F.struct(acc.alias("_acc"), F.lit(kind).alias("_kind"), F.col(amt).cast(C.MONEY).alias("_amt"))
-
-    legs = F.when(F.col("_gid") == 0, F.array(leg(account, "detail", "_total"))).otherwise(F.array(
-        leg(F.lit(C.IND_GROSS), "indicator", "_gross"),
-        leg(F.lit(C.IND_OPERATING), "indicator", "_operating"),
-        leg(F.lit(C.IND_NET), "indicator", "_net")))
-    return agg.select(*keys, F.inline(legs)).select(
-        *keys, F.col("_acc").alias(account_col), F.col("_kind").alias("kind"), F.col("_amt").alias("amt"))
+    accounts = ledger.groupBy(*keys, account_col).agg(F.sum(amount_col).alias("_sum"))
+    detail = accounts.select(
+        *keys, account, F.lit("detail").alias("kind"), F.coalesce(F.col("_sum"), F.lit(0)).cast(C.MONEY).alias("amt"))
+
+    def indicator(name: str, position: int) -> Column:
+        total = F.coalesce(F.sum(_signed(F.col("_sum"), account, position)), F.lit(0)).cast(C.MONEY)
+        return F.struct(F.lit(name).alias("_acc"), total.alias("_amt"))
+
+    legs = accounts.groupBy(*keys).agg(F.array(
+        indicator(C.IND_GROSS, 0), indicator(C.IND_OPERATING, 1), indicator(C.IND_NET, 2)).alias("_legs"))
+    indicators = legs.select(*keys, F.inline("_legs")).select(
+        *keys, F.col("_acc").alias(account_col), F.lit("indicator").alias("kind"), F.col("_amt").alias("amt"))
+    return detail.unionByName(indicators)
 
 
 def company_profit(ledger: DataFrame) -> DataFrame:
