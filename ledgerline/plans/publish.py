@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.periods import month_start
@@ -20,6 +22,10 @@ def publish_months(df: DataFrame, path: str, date_col: str, months) -> list:
 
 
 def publish_statements(company: DataFrame, line: DataFrame, target: str, months) -> None:
+    """Replace ``months`` in both statement tables, written as two concurrent jobs."""
     root = target.rstrip("/")
-    publish_months(company, f"{root}/company_profit", "period", months)
-    publish_months(line, f"{root}/business_line_profit", "period", months)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(publish_months, company, f"{root}/company_profit", "period", months),
+                pool.submit(publish_months, line, f"{root}/business_line_profit", "period", months)]
+        for future in done:
+            future.result()

@@ -7,6 +7,8 @@ includes the entry date.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +81,13 @@ def publish_results(results: DataFrame, target: str, months) -> DataFrame:
     read from the checkpoint the three writes shared.
     """
     batch = reliable_checkpoint(results.withColumn("month", month_start(F.to_date("date"))))
-    for name in RESULT_TABLES:
+
+    def write(name: str) -> None:
         replace_period(batch.where(F.col("result") == name), f"{target.rstrip('/')}/{name}", months)
+
+    # The three tables are independent writes of one checkpoint: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(RESULT_TABLES)) as pool:
+        list(pool.map(write, RESULT_TABLES))
     return batch.drop("month")
 
 

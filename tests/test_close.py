@@ -54,3 +54,24 @@ def test_eav_round_trip(spark, odd):
     back = Counter((r.source_no, r.value) for r in amounts.collect())
     want = Counter((r.source_no, None if r.exp_amt is None else str(r.exp_amt)) for r in source.collect())
     assert back == want
+
+
+def test_profit_refresh_replaces_only_its_months_in_both_tables(spark, sf001, scratch):
+    from ledgerline.plans import statements
+
+    target = os.path.join(scratch, "statements")
+    statements.profit_refresh(spark, sf001, "2025-01", "2025-02", target=target)
+    statements.profit_refresh(spark, sf001, "2025-03", "2025-03", target=target)
+    for table in ("company_profit", "business_line_profit"):
+        stored = spark.read.parquet(os.path.join(target, table))
+        months = {r.month.isoformat() for r in stored.select("month").distinct().collect()}
+        assert months == {"2025-01-01", "2025-02-01", "2025-03-01"}
+
+    # A rerun of February leaves the table as a run over the three months alone would.
+    statements.profit_refresh(spark, sf001, "2025-02", "2025-02", target=target)
+    fresh = statements.business_line_profit(spark, sf001, "2025-01", "2025-03")
+    stored = spark.read.parquet(os.path.join(target, "business_line_profit")).drop("month")
+    assert Counter(tuple(r) for r in stored.select(*fresh.columns).collect()) == Counter(
+        tuple(r) for r in fresh.collect())
+    company = spark.read.parquet(os.path.join(target, "company_profit"))
+    assert company.where(F.col("kind") == "indicator").count() > 0
