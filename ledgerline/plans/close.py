@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ledgerline.operators import statements as S
 from ledgerline.operators.allocation import spread_pool
 from ledgerline.plans.publish import publish_months
 from ledgerline.plans.rates import carry_forward_rates, read_rate_table, sync_budget_rates, write_rate_table
-from ledgerline.session import reliable_checkpoint, scratch_path
+from ledgerline.session import checkpoint_root, reliable_checkpoint, scratch_path
 from ledgerline.sources.sinks import path_exists
 from ledgerline.sources.tables import Warehouse
 
@@ -36,7 +38,8 @@ def monthly_close(spark: SparkSession, root: str, start_month=None, end_month=No
     replaced for the closed months only: ``shared_rates``, ``rule_checks``,
     ``bus_revenue``, ``bus_expense``, ``bus_receivable``, ``bus_profit_bd``
     (the business-line ledger with its journals), ``company_profit`` and
-    ``business_line_profit``.  All months run in one plan.  Returns the
+    ``business_line_profit``.  All months run in one plan, and independent
+    steps run as concurrent jobs.  Returns the
     published business-line statement of the closed months.
     """
     w = Warehouse(spark, root)
@@ -51,32 +54,53 @@ def monthly_close(spark: SparkSession, root: str, start_month=None, end_month=No
     carry_forward_rates(rates_path, spark, months)
     rates = read_rate_table(spark, rates_path)
 
-    L.rate_check(w.alloc_rules).write.mode("overwrite").parquet(f"{out}/rule_checks")
-
-    revenue_lines = L.revenue_lines(w.revenue_docs, w.alloc_rules, w.org_units, months)
-    revenue = reliable_checkpoint(revenue_lines)
-    spread_revenue = spread_pool(revenue, rates, date_col="acct_period",
-                                 amounts=("mo_amt", "orig_curr_amt", "tax_amt")).select(*L.REVENUE_OUTPUT)
-    publish_months(spread_revenue, f"{out}/bus_revenue", "acct_period", months)
-
-    expense = reliable_checkpoint(L.allocate_expense(w.expense_docs, w.alloc_rules, w.org_units, rates, months))
-    publish_months(expense, f"{out}/bus_expense", "acct_period", months)
-
-    receivable = L.allocate_receivables(w.receivable_docs, w.alloc_rules, w.org_units, months)
-    publish_months(receivable, f"{out}/bus_receivable", "acct_period", months)
-
-    other = reliable_checkpoint(L.other_pnl_ledger(w.pnl_docs, w.alloc_rules, w.org_units, months, keep_flags=True))
-    in_year = E.eliminations_in_year(w.elim_balances, months, with_row_ids=False)
-    ledger = S.business_line_ledger(revenue, expense, other.select(*L.OTHER_OUTPUT), in_year)
-    journals = J.all_journals(other, w.alloc_rules, rates)
-    posted = ledger.unionByName(S.saved_ledger_rows(journals, "journal"))
-    publish_months(posted, f"{out}/bus_profit_bd", "date", months)
-
-    stored = spark.read.parquet(f"{out}/bus_profit_bd").where(in_months("date", months)).drop("month")
-    line_statement = S.line_statement(stored)
-    company = S.company_profit(S.company_ledger(w.revenue_docs, w.expense_docs, w.pnl_docs, w.elim_balances, months))
-    publish_months(company, f"{out}/company_profit", "period", months)
-    publish_months(line_statement, f"{out}/business_line_profit", "period", months)
+    checkpoint_root(spark)
+
+    def rule_checks() -> None:
+        L.rate_check(w.alloc_rules).write.mode("overwrite").parquet(f"{out}/rule_checks")
+
+    def revenue_step() -> DataFrame:
+        revenue = reliable_checkpoint(L.revenue_lines(w.revenue_docs, w.alloc_rules, w.org_units, months))
+        spread = spread_pool(revenue, rates, date_col="acct_period",
+                             amounts=("mo_amt", "orig_curr_amt", "tax_amt")).select(*L.REVENUE_OUTPUT)
+        publish_months(spread, f"{out}/bus_revenue", "acct_period", months)
+        return revenue
+
+    def expense_step() -> DataFrame:
+        expense = reliable_checkpoint(L.allocate_expense(w.expense_docs, w.alloc_rules, w.org_units, rates, months))
+        publish_months(expense, f"{out}/bus_expense", "acct_period", months)
+        return expense
+
+    def receivable_step() -> None:
+        receivable = L.allocate_receivables(w.receivable_docs, w.alloc_rules, w.org_units, months)
+        publish_months(receivable, f"{out}/bus_receivable", "acct_period", months)
+
+    def other_step() -> DataFrame:
+        return reliable_checkpoint(L.other_pnl_ledger(w.pnl_docs, w.alloc_rules, w.org_units, months,
+                                                      keep_flags=True))
+
+    def company_step() -> None:
+        company = S.company_profit(S.company_ledger(w.revenue_docs, w.expense_docs, w.pnl_docs, w.elim_balances,
+                                                    months))
+        publish_months(company, f"{out}/company_profit", "period", months)
+
+    # Allocations, rule checks and the company statement do not depend on one
+    # another: they run as concurrent jobs.  The business-line ledger waits
+    # for the three ledgers it unions, and its statement for the ledger.
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        side = [pool.submit(rule_checks), pool.submit(receivable_step), pool.submit(company_step)]
+        revenue_f, expense_f, other_f = pool.submit(revenue_step), pool.submit(expense_step), pool.submit(other_step)
+        revenue, expense, other = revenue_f.result(), expense_f.result(), other_f.result()
+        in_year = E.eliminations_in_year(w.elim_balances, months, with_row_ids=False)
+        ledger = S.business_line_ledger(revenue, expense, other.select(*L.OTHER_OUTPUT), in_year)
+        journals = J.all_journals(other, w.alloc_rules, rates)
+        posted = ledger.unionByName(S.saved_ledger_rows(journals, "journal"))
+        publish_months(posted, f"{out}/bus_profit_bd", "date", months)
+
+        stored = spark.read.parquet(f"{out}/bus_profit_bd").where(in_months("date", months)).drop("month")
+        publish_months(S.line_statement(stored), f"{out}/business_line_profit", "period", months)
+        for future in side:
+            future.result()
     return spark.read.parquet(f"{out}/business_line_profit").where(in_months("period", months)).drop("month")
 
 
