@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,16 +52,24 @@ def map_budgets(feeds: Mapping[str, DataFrame], lookups: Mapping[str, B.Lookup],
 
 def publish_budgets(budgets: Mapping[str, DataFrame], target: str, report_date: dt.date,
                     header_map: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Recode retired lines, translate headers and replace the (report date, version) batch of each table."""
+    """Recode retired lines, translate headers and replace the (report date, version) batch of each table.
+
+    The tables are independent writes, submitted as concurrent jobs.
+    """
     paths = {}
+    batches = {}
     for kind, df in budgets.items():
         batch = B.recode_retired_lines(df).withColumn("report_date", F.lit(report_date).cast("date"))
         if header_map:
             batch = conform_columns(batch, {k: v for k, v in header_map.items()
                                             if k not in ("report_date", "version")}, [])
-        path = f"{target.rstrip('/')}/{BUDGET_TABLES[kind]}"
-        replace_version(batch, path, ("report_date", "version"))
-        paths[kind] = path
+        paths[kind] = f"{target.rstrip('/')}/{BUDGET_TABLES[kind]}"
+        batches[kind] = batch
+    with ThreadPoolExecutor(max_workers=max(1, len(batches))) as pool:
+        writes = [pool.submit(replace_version, batch, paths[kind], ("report_date", "version"))
+                  for kind, batch in batches.items()]
+        for write in writes:
+            write.result()
     return paths
 
 
