@@ -9,6 +9,8 @@ goes from coarse pivots to fine ones:
   n - ceil(similarity * n) + 1 shingles of each, so no link is lost.
 * Within a cell, one document becomes the pivot and the distance of every other one to it is measured.
   Documents linked to the same pivot are in one component and are never compared with each other.
+* Only a document with enough shared pivots goes further: the cells are extended by a share of the shingles,
+  SLACK, and documents that link share so many pivots at least.
 * Cells that still hold several components are joined again around other pivots, and at last between
   components, but only where the triangle inequality allows a link: two documents whose distances to the
   pivot differ by more than the threshold cannot link.
@@ -18,109 +20,26 @@ Equal sets are one node throughout, so thousands of exact copies cost one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.set_join import describe_sets, measured, rarest_shingles, whole_sets
 from ledgerline.llm.tables import saved
-from ledgerline.llm.text_arrays import mix, shingle_sets, shingles, slices, words
 
 SIMILARITY = 0.75
-#: Shingle frequencies are counted in so many hash cells; a shingle is as common as its cell.
-RARITY_CELLS = 1 << 20
+#: The share of a document's shingles by which its pivots exceed what one common pivot needs.
+SLACK = 0.125
 #: Rounds of document pivots before what is left is joined between components.
 PIVOT_ROUNDS = 2
+#: Times that documents with too few shared pivots are taken out of the cells.
+PRUNINGS = 2
 #: Cells choose among so many document pivots, so that one outlier does not stand for a whole group.
 PIVOT_CHOICES = 2
 
 
-def _rarity(documents: DataFrame) -> np.ndarray:
-    """How often the shingles of each hash cell occur in the corpus; summed by partition, then in a tree."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(RARITY_CELLS, np.int64)
-        for batch in batches:
-            for part in slices(batch):
-                hashes, _ = shingles(words(part.column("text")))
-                total += np.bincount((hashes % np.uint64(RARITY_CELLS)).astype(np.int64), minlength=RARITY_CELLS)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
-
-    partial = documents.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], np.int64))
-    return partial.treeReduce(np.add) if partial.getNumPartitions() else np.zeros(RARITY_CELLS, np.int64)
-
-
-def _set_keys(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One 64-bit key per set, equal for equal sets."""
-    sums = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), starts) if len(starts) else np.empty(0, np.uint64)
-    return mix(sums + sizes.astype(np.uint64))
-
-
-def _nodes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Shingles and owners of a slice, and for each document with words: its row, first shingle and set size."""
-    hashes, owner = shingle_sets(words(part.column("text")))
-    rows, starts, sizes = np.unique(owner, return_index=True, return_counts=True)
-    return hashes, owner, rows, starts, sizes
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), values.view(np.int64))
-
-
-def _pivot_table(documents: DataFrame, id_type: str, similarity: float) -> DataFrame:
-    """Each document's set size, node and rarest shingles; only a node's first document in a task has these."""
-    rarity = documents.sparkSession.sparkContext.broadcast(_rarity(documents))
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            for part in slices(batch):
-                hashes, owner, rows, starts, sizes = _nodes(part)
-                keys = _set_keys(hashes, starts, sizes).view(np.int64)
-                fresh = np.array([not (k in seen or seen.add(k)) for k in keys.tolist()], bool)
-                common = rarity.value[(hashes % np.uint64(RARITY_CELLS)).astype(np.int64)]
-                order = np.lexsort((hashes, common, owner))
-                reach = np.where(fresh, sizes - -(-sizes * round(similarity * 100) // 100) + 1, 0)
-                place = np.arange(len(hashes)) - np.repeat(starts, sizes)
-                count, node = np.zeros(part.num_rows, np.int64), np.zeros(part.num_rows, np.int64)
-                kept = np.zeros(part.num_rows, np.int64)
-                count[rows], node[rows], kept[rows] = sizes, keys, reach
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc"), pa.array(count), pa.array(node, mask=count == 0),
-                    _lists(hashes[order][place < np.repeat(reach, sizes)], kept)], ["doc", "n", "node", "pivots"])
-
-    return saved(documents.mapInArrow(describe, f"doc {id_type}, n long, node long, pivots array<long>"), "pivots")
-
-
-def _sets(documents: DataFrame, nodes: DataFrame, id_type: str) -> DataFrame:
-    """The whole shingle set of each wanted node (``doc`` is a document that has it)."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                hashes, _, rows, starts, sizes = _nodes(part)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("node").take(pa.array(rows)), pa.array(_set_keys(hashes, starts, sizes).view(np.int64)),
-                    _lists(hashes, sizes)], ["node", "own", "shingles"])
-
-    wanted = documents.join(nodes, "doc").select("node", "text")
-    return saved(wanted.mapInArrow(gather, "node long, own long, shingles array<long>").where("node = own")
-                 .select("node", "shingles").dropDuplicates(["node"]), "sets")
-
-
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with the exact Jaccard distance and, in whole numbers, both counts behind it."""
-    shared = F.size(F.array_intersect("left", "right"))
-    return saved(
-        pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-        .select("a", "b", shared.alias("both"), (F.size("left") + F.size("right") - shared).alias("any"))
-        .withColumn("distance", 1 - F.col("both") / F.col("any")), "distances")
-
-
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """The near-duplicate class of every document: ``doc_id``, ``n_shingles``, ``component_id``.
@@ -133,39 +52,45 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     limit, percent = 1 - similarity, round(similarity * 100)
     id_type = documents.schema[doc_id].dataType.simpleString()
     rows = documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    table = _pivot_table(rows, id_type, similarity)
+    table, counts = describe_sets(rows, id_type)
 
     cell = Window.partitionBy("pivot")
-    cells = saved(
-        table.select("node", "n", F.explode("pivots").alias("pivot"))
-        .withColumns({"low": F.min("node").over(cell), "high": F.max("node").over(cell)})
-        .where("low < high").select("pivot", "node", "n").distinct().withColumn("component", F.col("node")), "cells")
+    cells = rarest_shingles(rows, counts, similarity, SLACK).drop("place")
+    for _ in range(PRUNINGS):
+        shared = saved(
+            cells.withColumns({"low": F.min("node").over(cell), "high": F.max("node").over(cell)})
+            .where("low < high").select("pivot", "node", "n").distinct(), "cells")
+        enough = (shared.groupBy("node", "n").agg(F.count("*").alias("held"))
+                  .where(f"held >= greatest(1, floor(ceil(n * {percent} / 100) * {SLACK}))").select("node"))
+        cells = shared.join(enough, "node", "left_semi")
+    cells = saved(cells.withColumn("component", F.col("node")), "cells")
     sample = table.join(cells.select("node").distinct(), "node").groupBy("node").agg(F.min("doc").alias("doc"))
-    sets = _sets(rows, sample, id_type)
+    sets = whole_sets(rows, sample, id_type)
 
     links: list[DataFrame] = []
     for depth in range(PIVOT_ROUNDS):
-        choice = F.struct(F.xxhash64("node", F.pmod("pivot", F.lit(PIVOT_CHOICES)), F.lit(depth)), "node", "n")
-        cells = cells.drop("centre", "distance").withColumn("chosen", F.min(choice).over(cell)).select(
-            "pivot", "node", "n", "component", F.col("chosen.node").alias("centre"), F.col("chosen.n").alias("centre_n"))
-        distances = _measured(cells.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), sets)
+        choice = F.struct(F.xxhash64("node", F.pmod("pivot", F.lit(PIVOT_CHOICES)), F.lit(depth)), "node", "component")
+        cells = cells.drop("centre", "distance").withColumn("chosen", F.min(choice).over(cell)).withColumn(
+            "centre", F.col("chosen.node"))
+        distances = measured(cells.where("component != chosen.component").select(
+            F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), sets)
         links.append(distances.where(f"100 * both >= {percent} * any").select("a", "b"))
         found = connected_components(reduce(DataFrame.unionAll, links))
-        cells = (
-            cells.drop("component", "centre_n")
-            .join(found, "node", "left")
+        cells = saved(
+            cells.drop("component", "chosen").join(found, "node", "left")
             .join(distances.select(F.col("a").alias("node"), F.col("b").alias("centre"), "distance"), ["node", "centre"], "left")
-            .withColumns({"component": F.coalesce("component", "node"), "distance": F.coalesce("distance", F.lit(0.0))})
+            .withColumn("component", F.coalesce("component", "node"))
             .withColumns({"low": F.min("component").over(cell), "high": F.max("component").over(cell)})
-            .where("low < high").drop("low", "high"))
-        cells = saved(cells, "cells")
+            .where("low < high").drop("low", "high"), "cells")
     one, other = cells.alias("one"), cells.alias("other")
+    fewer = F.least("one.n", "other.n")
     rest = one.join(other, F.expr(
         f"one.pivot = other.pivot and one.node < other.node and one.component != other.component"
         f" and 100 * least(one.n, other.n) >= {percent} * greatest(one.n, other.n)"
-        f" and abs(one.distance - other.distance) <= {limit} + 1e-9")).select(
-        F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct()
-    links.append(_measured(rest, sets).where(f"100 * both >= {percent} * any").select("a", "b"))
+        f" and (one.centre != other.centre or coalesce(abs(one.distance - other.distance) <= {limit} + 1e-9, true))")).groupBy(
+        F.col("one.node").alias("a"), F.col("other.node").alias("b")).agg(
+        F.count("*").alias("held"), F.first(F.greatest(F.lit(1), F.floor(fewer * SLACK))).alias("needed")).where("held >= needed")
+    links.append(measured(rest, sets).where(f"100 * both >= {percent} * any").select("a", "b"))
     found = connected_components(reduce(DataFrame.unionAll, links))
 
     classed = table.select("doc", "n", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
