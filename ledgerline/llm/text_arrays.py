@@ -31,7 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
 class _Powers:
@@ -50,7 +50,7 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-_POWERS = _Powers()
+POWERS = _Powers()
 
 
 @dataclass
@@ -105,8 +105,8 @@ def words(texts: pa.Array) -> Words:
     after = np.concatenate((inside[1:], [False]))
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    up, down = _POWERS.upto(len(raw))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUE[raw] * up)))
+    up, down = POWERS.upto(len(raw))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUE[raw] * up)))
     return Words(mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets))
 
 
