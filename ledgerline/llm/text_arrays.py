@@ -55,10 +55,14 @@ POWERS = _Powers()
 
 @dataclass
 class Words:
-    """Word hashes of consecutive documents; document ``d`` has ``hashes[bounds[d]:bounds[d + 1]]``."""
+    """Word hashes of consecutive documents; document ``d`` has ``hashes[bounds[d]:bounds[d + 1]]``.
+
+    ``endings`` has a number below 256 for each word that depends on its last two bytes alone.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    endings: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -96,7 +100,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
 def words(texts: pa.Array) -> Words:
     raw, offsets = text_bytes(texts)
     if not len(raw):
-        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
+        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), np.empty(0, np.uint8))
     raw = _LOWER[raw]
     inside = ~_SPACE[raw]
     edge = np.zeros(len(raw) + 1, bool)
@@ -107,7 +111,8 @@ def words(texts: pa.Array) -> Words:
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     up, down = POWERS.upto(len(raw))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUE[raw] * up)))
-    return Words(mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets))
+    endings = raw[ends - 1] + np.uint8(31) * np.where(ends - starts > 1, raw[ends - 2], 0).astype(np.uint8)
+    return Words(mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets), endings)
 
 
 def shingles(found: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
