@@ -63,7 +63,12 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         enough = (shared.groupBy("node", "n").agg(F.count("*").alias("held"))
                   .where(f"held >= greatest(1, floor(ceil(n * {percent} / 100) * {SLACK}))").select("node"))
         cells = shared.join(enough, "node", "left_semi")
-    cells = saved(cells.withColumn("component", F.col("node")), "cells")
+    # Shingles that the same documents hold make equal cells: one stands for all, with their number.
+    members = cells.groupBy("pivot").agg(
+        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.xxhash64("node")).alias("xor"),
+        F.count("*").alias("size"))
+    distinct = members.where("size > 1").groupBy("sum", "xor", "size").agg(F.min("pivot").alias("pivot"), F.count("*").alias("times"))
+    cells = saved(cells.join(distinct.select("pivot", "times"), "pivot").withColumn("component", F.col("node")), "cells")
     sample = table.join(cells.select("node").distinct(), "node").groupBy("node").agg(F.min("doc").alias("doc"))
     sets = whole_sets(rows, sample, id_type)
 
@@ -89,7 +94,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         f" and 100 * least(one.n, other.n) >= {percent} * greatest(one.n, other.n)"
         f" and (one.centre != other.centre or coalesce(abs(one.distance - other.distance) <= {limit} + 1e-9, true))")).groupBy(
         F.col("one.node").alias("a"), F.col("other.node").alias("b")).agg(
-        F.count("*").alias("held"), F.first(F.greatest(F.lit(1), F.floor(fewer * SLACK))).alias("needed")).where("held >= needed")
+        F.sum("one.times").alias("held"), F.first(F.greatest(F.lit(1), F.floor(fewer * SLACK))).alias("needed")).where("held >= needed")
     links.append(measured(rest, sets).where(f"100 * both >= {percent} * any").select("a", "b"))
     found = connected_components(reduce(DataFrame.unionAll, links))
 
