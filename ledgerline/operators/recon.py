@@ -166,19 +166,22 @@ def attach_explanations(results: DataFrame, notes: DataFrame, keys: Sequence[str
                         reason_col: str = "diff_reason") -> DataFrame:
     """Attach a recorded reason where every shared column, amounts included, matches a note.
 
-    Note names are trimmed of Unicode white space and a null becomes empty
-    text; one reason is kept per note key, so duplicate notes never multiply
+    Names of both sides are compared without surrounding Unicode white space,
+    and a null as empty text; results keep their names as they are.  One reason is kept per note key, so duplicate notes never multiply
     result rows.  A result whose amount changed since the note loses it.
     """
     shared = [k for k in keys if k in notes.columns and k in results.columns]
+
+    def compared(df: DataFrame, k: str) -> Column:
+        return F.coalesce(unicode_trim(df[k]), F.lit("")) if dict(df.dtypes)[k] == "string" else df[k]
+
     cleaned = notes.select(
-        *[(F.coalesce(unicode_trim(F.col(k)), F.lit("")) if dict(notes.dtypes)[k] == "string" else F.col(k))
-          .alias(f"_n_{k}") for k in shared],
+        *[compared(notes, k).alias(f"_n_{k}") for k in shared],
         F.col(reason_col).alias("_reason"))
     one = cleaned.groupBy(*[f"_n_{k}" for k in shared]).agg(F.min("_reason").alias("_reason"))
     cond = None
     for k in shared:
-        part = F.col(k).eqNullSafe(F.col(f"_n_{k}"))
+        part = compared(results, k).eqNullSafe(F.col(f"_n_{k}"))
         cond = part if cond is None else cond & part
     joined = results.join(bounded_broadcast(one), cond, "left")
     return joined.select(*results.columns, F.col("_reason").alias(reason_col))

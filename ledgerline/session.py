@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="ledgerline-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -68,8 +68,11 @@ def replace_period(batch: DataFrame, path: str, months: Sequence, month_col: str
     scoped = batch.where(F.col(month_col).isin(*requested)) if requested else batch.limit(0)
     present = {r[0] for r in scoped.select(month_col).distinct().collect()}
     exists = path_exists(spark, path)
-    if present or not exists:
+    if present:
         _write_partitioned(scoped, path, [month_col], "overwrite" if exists else "errorifexists")
+    elif requested and not exists:
+        # A partitioned write without rows leaves no file; one empty partition keeps the schema readable.
+        batch.drop(month_col).limit(0).write.parquet(f"{path.rstrip('/')}/{month_col}={requested[0].isoformat()}")
     emptied = [m for m in requested if m not in present]
     if exists:
         _clear_partitions(spark, path, batch, month_col, emptied)

@@ -9,6 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.recon import attach_explanations
 from ledgerline.sources import sinks
 
 SCHEMA = "doc string, amount decimal(24,6), month date"
@@ -101,3 +102,20 @@ def test_stopped_run_then_rerun_equals_clean_run(spark, target, scratch):
     spark.read.parquet(target).limit(0).write.partitionBy("month").parquet(clean)
     sinks.replace_period(batch, clean, [JAN, FEB, MAR])
     assert table(spark, target) == table(spark, clean) == [("a2", D(10), JAN), ("b2", D(20), FEB)]
+
+
+def test_replace_period_with_an_empty_first_month(spark, scratch):
+    """A table whose first batch is empty can be read, and the month loaded again."""
+    path = f"{scratch}/empty-first"
+    rows = spark.createDataFrame([(dt.date(2025, 1, 1), 5)], "month date, amount int")
+    assert sinks.replace_period(rows.limit(0), path, ["2025-01"]) == [dt.date(2025, 1, 1)]
+    assert spark.read.parquet(path).count() == 0
+    sinks.replace_period(rows, path, ["2025-01"])
+    assert [(r.month, r.amount) for r in spark.read.parquet(path).collect()] == [(dt.date(2025, 1, 1), 5)]
+
+
+def test_explanations_match_padded_names(spark):
+    results = spark.createDataFrame([("A ", 1), ("B", 2)], "company string, difference int")
+    notes = spark.createDataFrame([(" A", 1, "timing"), ("B", 3, "old")], "company string, difference int, diff_reason string")
+    found = attach_explanations(results, notes, ["company", "difference"]).collect()
+    assert {(r.company, r.diff_reason) for r in found} == {("A ", "timing"), ("B", None)}
