@@ -7,13 +7,15 @@ goes from coarse pivots to fine ones:
   from all others, so its cell is tied among its own shingles; ties go to the rarest.  A document on a
   boundary is copied to its next cells: two documents that link share one at least of the first
   n - ceil(similarity * n) + 1 shingles of each, so no link is lost.
-* Within a cell, one document becomes the pivot and the distance of every other one to it is measured.
-  Documents linked to the same pivot are in one component and are never compared with each other.
+* Within a cell, the document that shares most of its shingles with others, so the middle of a group of near
+  copies, becomes the pivot, and the distance of every other one to it is measured.  Documents linked to the
+  same pivot are in one component and are never compared with each other.
 * Only a document with enough shared pivots goes further: the cells are extended by a share of the shingles,
   SLACK, and documents that link share so many pivots at least.
 * Cells that still hold several components are joined again around other pivots, and at last between
-  components, but only where the triangle inequality allows a link: two documents whose distances to the
-  pivot differ by more than the threshold cannot link.
+  components, but only where the triangle inequality allows a link (two documents whose distances to the
+  pivot differ by more than the threshold cannot link) and where enough shingles follow the shared one: a
+  copy with many changes of its own has too few left in the common cells to link to anything there.
 
 Equal sets are one node throughout, so thousands of exact copies cost one.
 """
@@ -36,8 +38,8 @@ SLACK = 0.125
 PIVOT_ROUNDS = 2
 #: Times that documents with too few shared pivots are taken out of the cells.
 PRUNINGS = 2
-#: Cells choose among so many document pivots, so that one outlier does not stand for a whole group.
-PIVOT_CHOICES = 2
+#: Pivots that two documents must share in the last join, at the places where shared ones of linked sets can stand.
+SHARED = 3
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -55,27 +57,31 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     table, counts = describe_sets(rows, id_type)
 
     cell = Window.partitionBy("pivot")
-    cells = rarest_shingles(rows, counts, similarity, SLACK).drop("place")
+    cells = rarest_shingles(rows, counts, similarity, SLACK)
     for _ in range(PRUNINGS):
         shared = saved(
             cells.withColumns({"low": F.min("node").over(cell), "high": F.max("node").over(cell)})
-            .where("low < high").select("pivot", "node", "n").distinct(), "cells")
+            .where("low < high").select("pivot", "node", "n", "place").distinct(), "cells")
         enough = (shared.groupBy("node", "n").agg(F.count("*").alias("held"))
-                  .where(f"held >= greatest(1, floor(ceil(n * {percent} / 100) * {SLACK}))").select("node"))
-        cells = shared.join(enough, "node", "left_semi")
-    # Shingles that the same documents hold make equal cells: one stands for all, with their number.
+                  .where(f"held >= greatest(1, floor(ceil(n * {percent} / 100) * {SLACK}))")
+                  .select("node", (F.col("held") / F.col("n")).alias("central")))
+        cells = shared.join(enough, "node")
+    # Shingles that the same documents hold make equal cells: the first in their order stands for all, with their number.
     members = cells.groupBy("pivot").agg(
         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.xxhash64("node")).alias("xor"),
-        F.count("*").alias("size"))
-    distinct = members.where("size > 1").groupBy("sum", "xor", "size").agg(F.min("pivot").alias("pivot"), F.count("*").alias("times"))
+        F.count("*").alias("size"), F.min("place").alias("place"))
+    distinct = members.where("size > 1").groupBy("sum", "xor", "size").agg(
+        F.min_by("pivot", F.struct("place", "pivot")).alias("pivot"), F.count("*").alias("times"))
     cells = saved(cells.join(distinct.select("pivot", "times"), "pivot").withColumn("component", F.col("node")), "cells")
     sample = table.join(cells.select("node").distinct(), "node").groupBy("node").agg(F.min("doc").alias("doc"))
     sets = whole_sets(rows, sample, id_type)
 
     links: list[DataFrame] = []
     for depth in range(PIVOT_ROUNDS):
-        choice = F.struct(F.xxhash64("node", F.pmod("pivot", F.lit(PIVOT_CHOICES)), F.lit(depth)), "node", "component")
-        cells = cells.drop("centre", "distance").withColumn("chosen", F.min(choice).over(cell)).withColumn(
+        # A later pivot is the most central document among those that did not link to the one before.
+        linked = F.coalesce(F.col("distance") <= limit, F.lit(True)) if depth else F.lit(False)
+        choice = F.struct(linked, -F.col("central"), "node", "component")
+        cells = cells.withColumn("chosen", F.min(choice).over(cell)).drop("centre", "distance").withColumn(
             "centre", F.col("chosen.node"))
         distances = measured(cells.where("component != chosen.component").select(
             F.col("node").alias("a"), F.col("centre").alias("b")).distinct(), sets)
@@ -88,13 +94,14 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
             .withColumns({"low": F.min("component").over(cell), "high": F.max("component").over(cell)})
             .where("low < high").drop("low", "high"), "cells")
     one, other = cells.alias("one"), cells.alias("other")
-    fewer = F.least("one.n", "other.n")
+    common = f"greatest(1, least({SHARED}, floor(least(one.n, other.n) * {SLACK})))"
     rest = one.join(other, F.expr(
         f"one.pivot = other.pivot and one.node < other.node and one.component != other.component"
         f" and 100 * least(one.n, other.n) >= {percent} * greatest(one.n, other.n)"
+        f" and {100 + percent} * ({common} - 1 + least(one.n - one.place, other.n - other.place)) >= {percent} * (one.n + other.n)"
         f" and (one.centre != other.centre or coalesce(abs(one.distance - other.distance) <= {limit} + 1e-9, true))")).groupBy(
         F.col("one.node").alias("a"), F.col("other.node").alias("b")).agg(
-        F.sum("one.times").alias("held"), F.first(F.greatest(F.lit(1), F.floor(fewer * SLACK))).alias("needed")).where("held >= needed")
+        F.sum("one.times").alias("held"), F.first(F.expr(common)).alias("needed")).where("held >= needed")
     links.append(measured(rest, sets).where(f"100 * both >= {percent} * any").select("a", "b"))
     found = connected_components(reduce(DataFrame.unionAll, links))
 

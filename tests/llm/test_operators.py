@@ -72,6 +72,25 @@ def test_near_duplicates_match_brute_force(documents, nothing, texts):
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_a_group_of_changed_copies_matches_brute_force(spark):
+    """Copies of one made-up text with up to eight words changed: some link to each other, others to none."""
+    rng, base = random.Random(8), word_text(50, 150).split()
+    copies = {}
+    for k in range(80):
+        copy = list(base)
+        for at in rng.sample(range(150), k * 7 % 9):
+            copy[at] = f"changed{rng.randrange(3)}"
+        copies[100 - k] = " ".join(copy)
+    sets, name = {k: shingles(t) for k, t in copies.items()}, {k: k for k in copies}
+    for a, b in ((a, b) for a in copies for b in copies if a < b):
+        if name[a] != name[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((name[a], name[b]))
+            name = {k: low if v == high else v for k, v in name.items()}
+    found = jaccard_join.near_duplicates(spark.createDataFrame(list(copies.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == name
+    assert 1 < len(set(name.values())) < 60
+
+
 def test_repeated_passages_match_brute_force(documents, nothing, texts):
     seen, want = set(), {}
     for k, text in sorted(texts.items()):
