@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from ledgerline import config as C
 from ledgerline.functions.amounts import money, ratio
-from ledgerline.functions.dims import bounded_broadcast
 
 _RULE_COLUMNS = ("_rule_unit", "_rule_line", "_rule_category", "_rule_rate", "_residual")
 
@@ -87,8 +86,8 @@ def document_rules(rules: DataFrame, classes: Sequence[str], *, with_residual: b
 
 
 def _org_lines(org: DataFrame) -> DataFrame:
-    return bounded_broadcast(org.select(
-        F.col("unique_lvl").alias("_org_unit"), F.col("bus_line").alias("_org_line")))
+    return org.select(
+        F.col("unique_lvl").alias("_org_unit"), F.col("bus_line").alias("_org_line"))
 
 
 def _default_category(line: Column, pool_category: str) -> Column:
@@ -212,9 +211,9 @@ def spread_pool(df: DataFrame, rates: DataFrame, *, date_col: str, amounts: Sequ
     other lines, and rows with a null line, pass through.  The rate table
     has one row per line and month, so it is broadcast.
     """
-    r = bounded_broadcast(rates.select(
+    r = rates.select(
         F.col("date").alias("_rate_date"), F.col("bus_line").alias("_rate_line"),
-        F.col("rate").alias("_rate")))
+        F.col("rate").alias("_rate"))
     cond = (F.col("bus_line") == F.lit(C.POOL_LINE)) & (F.col(date_col) == F.col("_rate_date"))
     joined = df.join(r, cond, "left")
     hit = F.col("_rate_line").isNotNull()

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import config as C
-from ledgerline.functions.dims import bounded_broadcast
 from ledgerline.operators.transforms import recode
 
 PENDING_LINE = "待分摊业务线"  # plan line for amounts still to be spread; published as eliminations
@@ -143,8 +142,8 @@ def strict_mapping(df: DataFrame, lookups: Sequence[Lookup], reject_dir: str | N
     for lookup in lookups:
         _reject_duplicate_keys(lookup)
         probe = F.lit(True).alias("_found")
-        table = bounded_broadcast(lookup.table.select(
-            F.col(lookup.key).alias("_lookup_key"), *[F.col(v) for v in lookup.values], probe))
+        table = lookup.table.select(
+            F.col(lookup.key).alias("_lookup_key"), *[F.col(v) for v in lookup.values], probe)
         joined = out.join(table, F.col(lookup.column) == F.col("_lookup_key"), "left")
         missing = F.col("_found").isNull()
         if lookup.test_value is not None:
@@ -212,7 +211,7 @@ def volume_budget(extracted: DataFrame, version: str, reject_dir: str | None = N
 def profit_budget(extracted: DataFrame, lookups: Mapping[str, Lookup], version: str,
                   reject_dir: str | None = None) -> DataFrame:
     """Profit plan with indicators mapped to accounts and orgs to units."""
-    mapped = strict_mapping(extracted, [lookups["org"], lookups["indicator"]], reject_dir)
+    mapped = strict_mapping(extracted, [lookups["indicator"], lookups["org"]], reject_dir)
     return mapped.select(
         "org_code", "unique_lvl", "line_code", F.col("line_name").alias("bus_line"), "account", "date",
         F.col("value").cast(C.MONEY).alias("amount"), F.lit(version).alias("version"))
@@ -231,14 +230,14 @@ def recode_retired_lines(df: DataFrame) -> DataFrame:
 
 
 def splice_midyear(plan: DataFrame, actuals: DataFrame, first_plan_month) -> DataFrame:
-    """Actual rows before ``first_plan_month`` and plan rows from it on, on the plan's columns.
+    """Actual rows of the plan year before ``first_plan_month`` and plan rows from it on, on the plan's columns.
 
     Actual columns the plan lacks are dropped and plan columns the actuals
     lack are null.
     """
     start = F.lit(first_plan_month).cast("date")
     planned = plan.where(F.col("date") >= start)
-    actual = actuals.where(F.col("date") < start)
+    actual = actuals.where((F.col("date") >= F.trunc(start, "year")) & (F.col("date") < start))
     for name, dtype in plan.dtypes:
         if name not in actual.columns:
             actual = actual.withColumn(name, F.lit(None).cast(dtype))

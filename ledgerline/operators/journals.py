@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerline import config as C
 from ledgerline.functions.amounts import money
-from ledgerline.functions.dims import bounded_broadcast
 from ledgerline.operators.allocation import rules_of
 from ledgerline.operators.transforms import recode_deferred_unit
 
@@ -58,8 +57,8 @@ def _post(spread: DataFrame, allocation_tag: str, reversal_tag: str, category: s
 
 
 def _spread_at_shared_rate(sums: DataFrame, rates: DataFrame) -> DataFrame:
-    r = bounded_broadcast(rates.select(
-        F.col("date").alias("_rate_date"), F.col("bus_line").alias("_line"), F.col("rate").alias("_rate")))
+    r = rates.select(
+        F.col("date").alias("_rate_date"), F.col("bus_line").alias("_line"), F.col("rate").alias("_rate"))
     joined = sums.join(r, F.col("date") == F.col("_rate_date"))
     return joined.withColumn("_amt", money(F.col("_pool_sum") * F.col("_rate")))
 

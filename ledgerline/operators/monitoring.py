@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerline import config as C
 from ledgerline.functions.amounts import safe_ratio
-from ledgerline.functions.dims import bounded_broadcast
 from ledgerline.functions.periods import month_start
 from ledgerline.operators.allocation import rules_of
 
@@ -75,7 +74,7 @@ def unattributed_exposure(revenue: DataFrame, expense: DataFrame, org: DataFrame
     Reasons, in order: a null unit, a unit marked unattributed, a unit
     unknown to the org table.
     """
-    known = bounded_broadcast(org.select(F.col("unique_lvl").alias("_known")))
+    known = org.select(F.col("unique_lvl").alias("_known"))
 
     def reasons(facts: DataFrame, rev: Column, exp: Column) -> DataFrame:
         unit = F.col("unique_lvl")
@@ -133,7 +132,7 @@ def receivable_ageing_by_line(allocated: DataFrame) -> DataFrame:
 
 def expense_by_nature_line(allocated: DataFrame, items: DataFrame) -> DataFrame:
     """Allocated expense per month, business line and expense nature."""
-    natures = bounded_broadcast(items.select(F.col("encoding").alias("_code"), "exp_nature"))
+    natures = items.select(F.col("encoding").alias("_code"), "exp_nature")
     joined = allocated.join(natures, F.col("exp_item_code") == F.col("_code"), "left")
     return joined.groupBy("acct_period", "bus_line", "exp_nature").agg(_wide_sum(F.col("exp_amt")).alias("exp_amt"))
 
@@ -154,7 +153,7 @@ def approx_expense_quantiles(expense: DataFrame, org: DataFrame, accuracy: int =
 
     The rank error is at most 1/``accuracy`` of the group's rows.
     """
-    lines = bounded_broadcast(org.select(F.col("unique_lvl").alias("_unit"), "bus_line"))
+    lines = org.select(F.col("unique_lvl").alias("_unit"), "bus_line")
     rows = expense.where(F.col("exp_amt").isNotNull()).join(lines, F.col("unique_lvl") == F.col("_unit"))
     q = F.percentile_approx("exp_amt", [0.5, 0.95], accuracy)
     agg = rows.groupBy("bus_line").agg(q.alias("_q"), F.count(F.lit(1)).alias("n_rows"))

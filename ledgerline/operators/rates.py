@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerline import config as C
 from ledgerline.functions.amounts import ratio, safe_ratio
-from ledgerline.functions.dims import bounded_broadcast
 from ledgerline.functions.periods import in_months, month_start
 
 DRIVERS = ("revenue", "gross_profit", "net_profit", "personnel_count")
@@ -26,8 +25,8 @@ SHARES = ("revenue_share", "gross_share", "net_share", "headcount_share")
 
 def driver_units(org: DataFrame) -> DataFrame:
     """Front- and middle-office units, with their org line."""
-    return bounded_broadcast(org.where(F.col("category").isin(*C.DRIVER_OFFICES)).select(
-        F.col("unique_lvl").alias("_unit"), F.col("bus_line").alias("_org_line")))
+    return org.where(F.col("category").isin(*C.DRIVER_OFFICES)).select(
+        F.col("unique_lvl").alias("_unit"), F.col("bus_line").alias("_org_line"))
 
 
 def payroll_headcount(payroll: DataFrame, org: DataFrame, months=None) -> DataFrame:
@@ -42,8 +41,8 @@ def labour_cost_share(allocated_expense: DataFrame, items: DataFrame, org: DataF
 
     A zero unit total gives no share; null and zero shares are dropped.
     """
-    labour = bounded_broadcast(items.where(F.col("exp_nature") == C.LABOUR_NATURE).select(
-        F.col("encoding").alias("_code")))
+    labour = items.where(F.col("exp_nature") == C.LABOUR_NATURE).select(
+        F.col("encoding").alias("_code"))
     rows = allocated_expense.join(labour, F.col("exp_item_code") == F.col("_code"), "left_semi")
     rows = rows.join(driver_units(org), F.col("unique_lvl") == F.col("_unit"), "left_semi")
     lines = rows.groupBy(F.col("acct_period").alias("date"), "unique_lvl", "bus_line").agg(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerline import config as C
 from ledgerline.functions.amounts import parse_amount_text, parse_date_text
-from ledgerline.functions.dims import bounded_broadcast
 from ledgerline.functions.periods import in_months
 from ledgerline.functions.ranking import sequence_numbers
 from ledgerline.functions.text import is_blank, missing_to_empty, unicode_trim
@@ -43,7 +42,7 @@ def cleanse_entries(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.select(*keep, *text, amount, date)
 
 
-def _first_of_months(date: Column, months) -> Column:
+def first_of_months(date: Column, months) -> Column:
     """Dated on the 1st of one of the months; with no selection, the 1st of any real month."""
     first = F.dayofmonth(date) == 1
     if months is None:
@@ -54,7 +53,7 @@ def _first_of_months(date: Column, months) -> Column:
 def stage_entries(entries: DataFrame, months=None) -> DataFrame:
     """Cleansed entries dated on the 1st of the selected months (default: every month)."""
     staged = cleanse_entries(entries)
-    return staged.where(_first_of_months(F.col("date"), months))
+    return staged.where(first_of_months(F.col("date"), months))
 
 
 def read_feed(entries: DataFrame, months=None, fail_when_empty: bool = True) -> DataFrame:
@@ -64,7 +63,7 @@ def read_feed(entries: DataFrame, months=None, fail_when_empty: bool = True) ->
     raises instead of returning nothing.
     """
     parsed = parse_date_text(F.col("date"))
-    rows = entries.where(parsed.isNotNull() & _first_of_months(parsed, months))
+    rows = entries.where(parsed.isNotNull() & first_of_months(parsed, months))
     cols = [F.lit(None).cast("string").alias(c) if c == "note_cat" else F.col(c)
             for c in entries.columns if c != "id"]
     out = rows.select(*cols)
@@ -79,8 +78,8 @@ def alias_table(aliases: DataFrame) -> DataFrame:
 
 
 def _with_alias(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    lookup = bounded_broadcast(alias_table(aliases).select(
-        F.col("account").alias("_account"), F.col("alias").alias("_alias")))
+    lookup = alias_table(aliases).select(
+        F.col("account").alias("_account"), F.col("alias").alias("_alias"))
     joined = rows.join(lookup, F.col("prim_subj") == F.col("_account"), "left")
     return joined.withColumn("alias", F.coalesce(F.col("_alias"), F.lit(""))).drop("_account", "_alias")
 
@@ -183,7 +182,7 @@ def attach_explanations(results: DataFrame, notes: DataFrame, keys: Sequence[str
     for k in shared:
         part = compared(results, k).eqNullSafe(F.col(f"_n_{k}"))
         cond = part if cond is None else cond & part
-    joined = results.join(bounded_broadcast(one), cond, "left")
+    joined = results.join(one, cond, "left")
     return joined.select(*results.columns, F.col("_reason").alias(reason_col))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import config as C
-from ledgerline.functions.dims import bounded_broadcast
 from ledgerline.functions.periods import resolve_months
 from ledgerline.operators import allocation as A
 from ledgerline.operators import ledgers as L
@@ -75,7 +74,7 @@ def pool_spread(spark: SparkSession, root: str) -> DataFrame:
     org = w.org_units
     pool_units = org.where(F.col("bus_line") == C.POOL_LINE).select("unique_lvl")
     facts = w.expense_docs.select("source_no", "unique_lvl", "acct_period", "prim_subj", "exp_amt") \
-        .join(bounded_broadcast(pool_units), "unique_lvl", "left_semi")
+        .join(pool_units, "unique_lvl", "left_semi")
     pool = facts.select("source_no", "unique_lvl", "acct_period", "prim_subj",
                         F.lit(C.POOL_LINE).alias("bus_line"), F.lit(C.CAT_SHARED).alias("category"),
                         F.lit(1).cast(C.RATIO).alias("rate"), "exp_amt")
@@ -96,7 +95,7 @@ def dated_reclass(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     org = w.org_units.select("unique_lvl", "bus_line")
     rows = w.revenue_docs.select("source_no", "unique_lvl", "acct_period", C.REVENUE_AMOUNT) \
-        .join(bounded_broadcast(org), "unique_lvl", "left")
+        .join(org, "unique_lvl", "left")
     out = A.rename_lines(rows, "acct_period")
     return out.select("source_no", "unique_lvl", "acct_period", "bus_line", C.REVENUE_AMOUNT)
 

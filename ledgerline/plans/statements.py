@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerline import config as C
-from ledgerline.functions.dims import bounded_broadcast
 from ledgerline.functions.periods import in_months, resolve_months, select_months
 from ledgerline.operators import eliminations as E
 from ledgerline.operators import journals as J
@@ -69,7 +68,7 @@ def conform_columns(spark: SparkSession, root: str) -> DataFrame:
 def recode_values(spark: SparkSession, root: str) -> DataFrame:
     """Other-P&L rows with the deferred-items unit booked to head office and the unit's attribution."""
     w = Warehouse(spark, root)
-    org = bounded_broadcast(w.org_units.select(F.col("unique_lvl").alias("_unit"), "category"))
+    org = w.org_units.select(F.col("unique_lvl").alias("_unit"), "category")
     rows = w.pnl_docs.join(org, F.col("unique_lvl") == F.col("_unit"), "left")
     return rows.select(
         "source_no", T.recode_deferred_unit(F.col("unique_lvl")).alias("unique_lvl"), "prim_subj", "date",

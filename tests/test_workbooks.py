@@ -17,6 +17,7 @@ from xml.sax.saxutils import escape
 from pyspark.sql import functions as F
 
 from ledgerline.operators import imports as I
+from ledgerline.operators.budget import splice_midyear
 from ledgerline.plans import imports as jobs
 from ledgerline.sources.workbooks import map_headers, read_workbooks, sheet_table, table_columns, text_table
 
@@ -153,3 +154,23 @@ def test_reshaping_steps_on_made_up_rows(spark):
         "`3月` decimal(24,6)")
     rows = I.labour_hours_unpivot(hours).collect()
     assert [(r.date, r.hours) for r in rows] == [(dt.date(2025, 1, 1), Decimal("4"))]
+
+
+def test_submissions_take_serial_dates_and_drop_unreadable_ones(spark, scratch):
+    """Made-up submission rows: a date cell holds a serial number, a text date, or no date at all."""
+    header = ["co_abbr", "cp_abbr", "major_cat", "amt", "date"]
+    folder = _folder(os.path.join(scratch, "submitted"), {"a.xlsx": xlsx({jobs.RECON_SHEET: [
+        header, ["A", "B", "trade", 1, 45658], ["A", "B", "trade", 2, "2025-02-01"], ["A", "B", "trade", 3, "soon"],
+        ["A", "B", "trade", 4, "2025-02-03"]]})})
+    records = read_workbooks(spark, folder, [jobs.RECON_SHEET])
+    assert {(r.date, int(r.amt)) for r in jobs.submission_collect(records).collect()} == {
+        (dt.date(2025, 1, 1), 1), (dt.date(2025, 2, 1), 2)}
+    assert [int(r.amt) for r in jobs.submission_collect(records, ["2025-02"]).collect()] == [2]
+
+
+def test_midyear_actuals_stay_within_the_plan_year(spark):
+    plan = spark.createDataFrame([(dt.date(2025, 3, 1), 1), (dt.date(2025, 7, 1), 2)], "date date, amount int")
+    actuals = spark.createDataFrame([(dt.date(2023, 3, 1), 3), (dt.date(2025, 3, 1), 4), (dt.date(2025, 8, 1), 5)],
+                                    "date date, amount int")
+    spliced = splice_midyear(plan, actuals, dt.date(2025, 7, 1)).collect()
+    assert sorted(r.amount for r in spliced) == [2, 4]
