@@ -1,10 +1,12 @@
 """A Katz back-off language model of whole texts, and the scores it gives them.
 
-Tokens are words, and one end for each text.  The most frequent words are classes of their own and all others
-are classed by their ending, so the bigram table has a fixed size whatever the corpus; word counts have not,
-and stay in a partitioned table.  A token's probability is that of its class after the class before it, times
-its share of the class.  Class bigrams have Good-Turing discounted counts; the mass that discounting frees in
-each context goes to the classes not seen there by their own probabilities, so each context sums to one.
+Tokens are words, and one end for each text.  A word is predicted from the word before it.  Pairs of words that
+occur often enough have Good-Turing discounted counts; the mass that this frees after each word goes to all other
+words by their own probabilities, so the chances after any word sum to one exactly.
+
+Every pair of the corpus is counted.  Those with at least ``COMMON_SHARE`` of all tokens make the model, as its
+tables must fit where texts are scored; rarer pairs back off to the word alone.  Word counts have no such cut: they
+stay in a table, and what a text holds of rare words is joined with it.
 """
 
 from __future__ import annotations
@@ -14,116 +16,131 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import saved
-from ledgerline.llm.text_arrays import Words, slices, words
+from ledgerline.llm.text_arrays import Words, mix, slices, words
 
-#: Words with a class of their own.
-FREQUENT = 1022
-ENDINGS = 256
-END, START = FREQUENT, FREQUENT + 1
-CLASSES = FREQUENT + 2 + ENDINGS
-END_WORD = 0
-#: Counts up to this one are discounted.
-DISCOUNTED = 5
-#: Words with at least this share of all tokens, so 2 ** 20 at most, are looked up where the texts are read.
-COMMON_SHARE = 2.0 ** -20
+#: Stand-ins for the hashes of a text's end and of what comes before its first word.
+END_WORD, START_WORD = np.uint64(0), np.uint64(1)
+#: Words and pairs with at least this share of all tokens, so 2 ** 22 of each at most, are looked up where texts are read.
+COMMON_SHARE = 2.0 ** -22
+#: How many pairs occur once, twice and so on up to this count shapes the discounts.
+COUNTS_FITTED = 6
+#: Bits of a pair's key that hold the place of its second word among the common ones.
+PLACE_BITS = 32
 
 
 @dataclass
-class Vocabulary:
-    """Frequent words and common word counts, both sorted by hash."""
+class Model:
+    """Common words (by hash) and pairs (by key), sorted, with all that scoring needs of them.
+
+    ``gains`` has the log10 chance of each pair over that of its second word alone, and ``backoff`` the log10
+    weight of words not seen after each common word; its last one is for the start of a text.
+    """
 
-    frequent: np.ndarray
-    common: np.ndarray
+    words: np.ndarray
     counts: np.ndarray
+    pairs: np.ndarray
+    gains: np.ndarray
+    backoff: np.ndarray
+
 
-    def classes(self, found: Words) -> np.ndarray:
-        if not len(self.frequent):
-            return FREQUENT + 2 + found.endings.astype(np.int64)
-        at = np.minimum(np.searchsorted(self.frequent, found.hashes), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == found.hashes, at, FREQUENT + 2 + found.endings.astype(np.int64))
-
-    def sequences(self, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Class before, class and text of every token, ends included."""
-        n = len(found.counts)
-        last = found.bounds[1:] + np.arange(n)
-        tokens = np.full(len(found.hashes) + n, END, np.int64)
-        inner = np.ones(len(tokens), bool)
-        inner[last] = False
-        tokens[inner] = self.classes(found)
-        before = np.concatenate(([START], tokens[:-1]))
-        before[last[:-1] + 1] = START
-        return before[: len(tokens)], tokens, np.repeat(np.arange(n), found.counts + 1)
+def places(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands in a sorted table, -1 if it does not."""
+    if not len(table):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return np.where(table[at] == values, at, -1)
+
+
+def token_pairs(found: Words, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's hash, text, place among the ``common`` words, that of the word before it, and the key of both.
+
+    The start of a text has the place after the last common word.  A pair with a rare word has a negative key.
+    """
+    texts = np.arange(len(found.counts))
+    firsts = found.bounds[:-1] + texts
+    tokens = np.insert(found.hashes, found.bounds[1:], END_WORD)
+    before = np.roll(tokens, 1)
+    before[firsts] = START_WORD
+    at = places(common, tokens)
+    at_before = np.roll(at, 1)
+    at_before[firsts] = len(common)
+    hashed = -1 - (mix(mix(before) + tokens) >> np.uint64(1)).astype(np.int64)
+    keys = np.where((at >= 0) & (at_before >= 0), at_before << PLACE_BITS | at, hashed)
+    return tokens, np.repeat(texts, found.counts + 1), at, at_before, keys
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word of ``text`` occurs (``word``: its hash, ``ending``, ``n``), saved by hash."""
+    """How often each token of ``text`` occurs (``word``: its hash, ``n``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, size=1 << 22):
-                found = words(part.column("text"))
-                unique, first, n = np.unique(found.hashes, return_index=True, return_counts=True)
+                unique, n = np.unique(words(part.column("text")).hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(unique, np.uint64(END_WORD)).view(np.int64)),
-                    pa.array(np.append(found.endings[first].astype(np.int32), np.int32(-1))),
-                    pa.array(np.append(n, part.num_rows).astype(np.int64))], ["word", "ending", "n"])
+                    pa.array(np.append(unique, END_WORD).view(np.int64)), pa.array(np.append(n, part.num_rows))], ["word", "n"])
 
-    return saved(texts.select("text").mapInArrow(count, "word long, ending int, n long").groupBy("word").agg(
-        F.first("ending").alias("ending"), F.sum("n").alias("n")), "word-counts")
+    return saved(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def transitions(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Counts of each class after each other, summed by partition and saved; the table has a fixed size."""
-    shipped = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def pair_counts(texts: DataFrame, common: np.ndarray, least: float) -> tuple[DataFrame, np.ndarray]:
+    """Pairs of common words that occur ``least`` times or more, and how many of all pairs occur once, twice and so on."""
+    shipped = texts.sparkSession.sparkContext.broadcast(common)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, np.int64)
         for batch in batches:
-            for part in slices(batch):
-                before, tokens, _ = shipped.value.sequences(words(part.column("text")))
-                total += np.bincount(before * CLASSES + tokens, minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
-
-    table = saved(texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")), "bigrams")
-    counts = np.zeros(CLASSES * CLASSES, np.int64)
-    rows = table.toPandas()
-    counts[rows["cell"]] = rows["n"]
-    return counts.reshape(CLASSES, CLASSES)
-
-
-def good_turing(counts: np.ndarray) -> np.ndarray:
-    """Factors for counts 0 to ``DISCOUNTED``; where too few counts occur to estimate one, half a count is freed."""
-    seen = np.bincount(counts[(counts > 0) & (counts <= DISCOUNTED + 1)].ravel(), minlength=DISCOUNTED + 2).astype(float)
-    factors = np.ones(DISCOUNTED + 1)
-    rest = (DISCOUNTED + 1) * seen[-1] / seen[1] if seen[1] else 1.0
-    for r in range(1, DISCOUNTED + 1):
-        ratio = (r + 1) * seen[r + 1] / (r * seen[r]) if seen[r] else 0.0
-        factor = (ratio - rest) / (1 - rest) if rest < 1 else 0.0
-        factors[r] = factor if 0 < factor < 1 else (r - 0.5) / r
-    return factors
-
-
-def katz(counts: np.ndarray) -> np.ndarray:
-    """The probability of each class (column) after each class (row); every row sums to one."""
-    single = counts.sum(axis=0) + 1.0
-    single[START] = 0
-    single /= single.sum()
-    total = counts.sum(axis=1, keepdims=True)
-    factors = np.append(good_turing(counts), 1.0)[np.minimum(counts, DISCOUNTED + 1)]
-    seen = counts > 0
-    high = counts * factors / np.maximum(total, 1)
-    # A context without small counts still leaves one count's share to what it has not seen.
-    most = total / (total + 1.0)
-    high *= np.minimum(1, most / np.maximum(high.sum(axis=1, keepdims=True), 1e-300))
-    unseen = np.where(seen, 0, single)
-    left = unseen.sum(axis=1, keepdims=True)
-    back = unseen * (1 - high.sum(axis=1, keepdims=True)) / np.maximum(left, 1e-300)
-    return np.where(left > 0, high + back, high / np.maximum(high.sum(axis=1, keepdims=True), 1e-300))
+            for part in slices(batch, size=1 << 22):
+                unique, n = np.unique(token_pairs(words(part.column("text")), shipped.value)[-1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(unique), pa.array(n)], ["pair", "n"])
+
+    rarities = Observation()
+    counted = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).observe(
+        rarities, *[F.count_if(F.col("n") == r).alias(str(r)) for r in range(1, COUNTS_FITTED + 1)])
+    kept = saved(counted.where((F.col("pair") >= 0) & (F.col("n") >= least)), "word-pairs")
+    return kept, np.array([rarities.get[str(r)] for r in range(1, COUNTS_FITTED + 1)])
+
+
+def good_turing(n: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Discounted counts, from a line through the logarithms of how many pairs (``seen``) occur once, twice and so on.
+
+    Each is below its count: a line too flat for that, or through fewer than two points, is replaced by a steeper one.
+    """
+    r = np.flatnonzero(seen) + 1
+    slope = np.polyfit(np.log(r), np.log(seen[r - 1]), 1)[0] if len(r) > 1 else -2.0
+    return n * (1 + 1 / n) ** (min(slope, -1.1) + 1)
+
+
+def back_off(before: np.ndarray, after: np.ndarray, discounted: np.ndarray, totals: np.ndarray,
+             chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chance of each pair's second word after its first, and the weight of all other words after each first word.
+
+    ``totals`` counts the tokens after each first word and ``chances`` are those of the second words alone.
+    """
+    paired = discounted / totals[before]
+    free = 1 - np.bincount(before, paired, minlength=len(totals))
+    return paired, free / (1 - np.bincount(before, chances[after], minlength=len(totals)))
+
+
+def fit_model(texts: DataFrame, table: DataFrame, total: int, distinct: int) -> Model:
+    """The model of ``texts``, whose word counts are in ``table``; without texts it knows no words."""
+    least = max(1.0, total * COMMON_SHARE)
+    common = table.where(F.col("n") >= least).toPandas()
+    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    hashes, counts = hashes[order], common["n"].to_numpy(np.int64)[order]
+    if not total:
+        return Model(hashes, counts, np.empty(0, np.int64), np.empty(0), np.zeros(1))
+    kept, seen = pair_counts(texts, hashes, least)
+    pairs = kept.toPandas().sort_values("pair")
+    keys, n = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
+    before, after = keys >> PLACE_BITS, keys & ((1 << PLACE_BITS) - 1)
+    chances = (counts + 1) / (total + distinct + 1)
+    ends = counts[hashes == END_WORD].sum()
+    paired, weights = back_off(before, after, good_turing(n, seen), np.append(counts, ends), chances)
+    return Model(hashes, counts, keys, np.log10(paired / chances[after]), np.log10(weights))
 
 
 def language_scores(documents: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,64 +148,42 @@ def language_scores(documents: DataFrame, training: Column, doc_id: str = "doc_i
 
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (log10 probability by add-one word counts) and ``score`` (by the Katz model).  A null or empty
-    text is an end alone.  Without training texts every word is unknown and all classes are equally likely.
+    text is an end alone.  Without training texts every word is unknown, and unknown words have probability one.
     """
     rows = documents.select(F.col(doc_id).alias("doc"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     learnt = rows.where("training")
     table = word_counts(learnt)
     total, distinct = (x or 0 for x in table.agg(F.sum("n"), F.count("*")).first())
-    frequent = table.where(F.col("word") != END_WORD).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").toPandas()
-    common = table.where(F.col("n") >= max(1, total * COMMON_SHARE)).select("word", "n").toPandas()
-    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    vocabulary = Vocabulary(np.sort(frequent["word"].to_numpy(np.int64).view(np.uint64)), hashes[order], common["n"].to_numpy(float)[order])
-    with np.errstate(divide="ignore"):
-        chances = np.log10(katz(transitions(learnt, vocabulary))).astype(np.float32)
-    # Each ending's tokens and distinct words, without the words that have their own class.
-    inside = table.join(F.broadcast(table.sparkSession.createDataFrame(frequent, "word long")), "word", "left_anti")
-    sizes = np.zeros(ENDINGS)
-    for ending, size in inside.where("ending >= 0").groupBy("ending").agg(F.sum("n") + F.count("*")).collect():
-        sizes[ending] = size
-    shares = np.concatenate((np.zeros(FREQUENT + 2), np.log10(sizes + 1)))
-    shipped = documents.sparkSession.sparkContext.broadcast((vocabulary, chances, shares))
+    shipped = documents.sparkSession.sparkContext.broadcast(fit_model(learnt, table, total, distinct))
     id_type = documents.schema[doc_id].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, chances, shares = shipped.value
+        model = shipped.value
         for batch in batches:
             for part in slices(batch):
                 found, n = words(part.column("text")), part.num_rows
-                before, tokens, owner = vocabulary.sequences(found)
-                model = np.bincount(owner, chances[before, tokens] - shares[tokens], minlength=n)
-                hashes, of = np.append(found.hashes, np.zeros(n, np.uint64)), np.append(found.documents(), np.arange(n))
-                classed = np.append(vocabulary.classes(found), np.full(n, END)) >= FREQUENT + 2
-                if len(vocabulary.common):
-                    at = np.minimum(np.searchsorted(vocabulary.common, hashes), len(vocabulary.common) - 1)
-                    hit = vocabulary.common[at] == hashes
-                    logs = np.where(hit, np.log10(vocabulary.counts[at] + 1), 0)
-                else:
-                    hit, logs = hashes == END_WORD, np.zeros(len(hashes))
-                rare = np.flatnonzero(~hit)
-                rare = rare[np.argsort(of[rare], kind="stable")]
+                tokens, owner, at, before, keys = token_pairs(found, model.words)
+                pair, common = places(model.pairs, keys), at >= 0
+                gains = np.where(before >= 0, model.backoff[before], 0.0)
+                gains[pair >= 0] = model.gains[pair[pair >= 0]]
+                logs = np.log10(model.counts[at[common]] + 1)
                 lists = pa.ListArray.from_arrays(
-                    np.searchsorted(of[rare], np.arange(n + 1)).astype(np.int32), hashes[rare].view(np.int64))
+                    np.searchsorted(owner[~common], np.arange(n + 1)).astype(np.int32), tokens[~common].view(np.int64))
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc"), part.column("training"), pa.array(found.counts + 1),
-                    pa.array(np.bincount(of[hit], minlength=n)), pa.array(np.bincount(of, logs, minlength=n)),
-                    pa.array(model + np.bincount(of, logs * classed, minlength=n)), lists],
-                    ["doc", "training", "n_tokens", "known", "base", "model", "rare"])
+                    pa.array(np.bincount(owner[common], minlength=n)), pa.array(np.bincount(owner[common], logs, minlength=n), pa.float64()),
+                    pa.array(np.bincount(owner, gains, minlength=n), pa.float64()), lists],
+                    ["doc", "training", "n_tokens", "known", "base", "gain", "rare"])
 
-    parts = saved(rows.mapInArrow(score, f"doc {id_type}, training boolean, n_tokens long, known long, base double, model double, "
+    parts = saved(rows.mapInArrow(score, f"doc {id_type}, training boolean, n_tokens long, known long, base double, gain double, "
                                   "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
     looked_up = (parts.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-                 .join(table.select("word", "n"), "word").groupBy("row")
+                 .join(table, "word").groupBy("row")
                  .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs")))
-    more = F.coalesce("logs", F.lit(0.0))
+    base = F.col("base") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return parts.drop("rare").join(looked_up, "row", "left").select(
         F.col("doc").alias("doc_id"), "training", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + more - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("model") + more).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -186,16 +188,44 @@ def test_license_labels(spark, documents, nothing):
     assert licenses.license_labels(documents).count() == documents.count() and licenses.license_labels(nothing).count() == 0
 
 
-def test_katz_contexts_sum_to_one_and_scores_are_finite(documents, nothing, texts):
-    counts = np.random.default_rng(3).poisson(0.01, (katz.CLASSES, katz.CLASSES))
-    counts[:, katz.START] = 0
-    assert np.allclose(katz.katz(counts).sum(axis=1), 1) and np.allclose(katz.katz(counts * 0).sum(axis=1), 1)
+def test_chances_after_each_word_sum_to_one():
+    counts = np.random.default_rng(3).poisson(0.4, (50, 50)) + np.eye(50, dtype=int) * 900
+    before, after = np.nonzero(counts)
+    n, alone = counts[before, after], (counts.sum(axis=0) + 1) / (counts.sum() + 51)
+    seen = np.array([(n == r).sum() for r in range(1, katz.COUNTS_FITTED + 1)])
+    discounted = katz.good_turing(n, seen)
+    assert (discounted < n).all() and (discounted > 0).all()
+    paired, weights = katz.back_off(before, after, discounted, counts.sum(axis=1), alone)
+    chances = weights[:, None] * np.append(alone, 1 / (counts.sum() + 51))
+    chances[before, after] = paired
+    assert np.allclose(chances.sum(axis=1), 1) and (chances > 0).all()
+
+
+def test_scores_match_a_plain_model(documents, nothing, texts):
     scores = {r.doc_id: r for r in katz.language_scores(documents, documents["doc_id"] != 9).collect()}
     assert len(scores) == len(texts) and all(np.isfinite(r.score) and r.score < 0 for r in scores.values())
     assert scores[4].n_tokens == scores[5].n_tokens == 1
     learnt = {w for k, t in texts.items() if k != 9 for w in (t or "").lower().split()}
     assert scores[9].n_known == 1 + sum(w in learnt for w in texts[9].split())
+    tokens = {k: ["<s>", *(t or "").lower().split(), "</s>"] for k, t in texts.items()}
+    pairs = Counter(p for k, t in tokens.items() if k != 9 for p in pairwise(t))
+    single, first = Counter(), Counter()
+    for (before, after), n in pairs.items():
+        single[after] += n
+        first[before] += n
+    size = sum(single.values()) + len(single) + 1
+    seen = np.array([sum(n == r for n in pairs.values()) for r in range(1, katz.COUNTS_FITTED + 1)])
+    paired = {p: katz.good_turing(np.array([n]), seen)[0] / first[p[0]] for p, n in pairs.items()}
+    free, lower = dict.fromkeys(first, 1.0), dict.fromkeys(first, 1.0)
+    for (before, after), chance in paired.items():
+        free[before] -= chance
+        lower[before] -= (single[after] + 1) / size
+    for k, t in tokens.items():
+        base = [(single[w] + 1) / size for w in t[1:]]
+        full = [paired.get(p, free.get(p[0], 1.0) / lower.get(p[0], 1.0) * b) for p, b in zip(pairwise(t), base, strict=True)]
+        assert np.isclose(scores[k].base_score, np.log10(base).sum()) and np.isclose(scores[k].score, np.log10(full).sum())
     assert katz.language_scores(nothing, nothing["doc_id"] > 0).count() == 0
+    assert katz.language_scores(documents, documents["doc_id"] < 0).count() == len(texts)
 
 
 def test_quality_separates_held_out_texts(spark, nothing):
