@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline import config as C
@@ -24,6 +24,7 @@ from ledgerline.operators.allocation import (
     spread_pool,
     unpivot_revenue,
 )
+from ledgerline.session import scratch_path
 
 REVENUE_OUTPUT = ("source_no", "fin_con", "fin_ind", "unique_lvl", "source_lvl", "bus_line", "category",
                   "acct_period", "year", "prim_subj", "mo_amt", "rate")
@@ -164,16 +165,17 @@ def rate_check(rules: DataFrame, keys: Sequence[str] = ("source_no", "class")) -
 
 
 class RateCheckError(ValueError):
-    """Raised when split rules do not total 1; carries the offending rule sets."""
+    """Raised when split rules do not total 1; ``path`` is the table that lists every such rule set."""
 
-    def __init__(self, violations: list):
-        self.violations = violations
-        super().__init__(f"{len(violations)} rule sets do not total 1, e.g. {violations[:5]}")
+    def __init__(self, count: int, path: str):
+        self.count, self.path = count, path
+        super().__init__(f"{count} rule sets do not total 1; they are listed in {path}")
 
 
-def enforce_rate_check(rules: DataFrame, classes: Sequence[str], sample: int = 100) -> None:
-    """Fail an allocation run when any rule set of the classes misses 1, listing some of them."""
-    bad = rate_check(rules_of(rules, classes))
-    found = bad.limit(sample).collect()
-    if found:
-        raise RateCheckError([r.asDict() for r in found])
+def enforce_rate_check(rules: DataFrame, classes: Sequence[str]) -> None:
+    """Fail an allocation run when any rule set of the classes misses 1, after saving all of them as a table."""
+    path = scratch_path(rules.sparkSession, "failed-rules")
+    found = Observation()
+    rate_check(rules_of(rules, classes)).observe(found, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    if found.get["rows"]:
+        raise RateCheckError(found.get["rows"], path)

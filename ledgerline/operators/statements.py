@@ -98,9 +98,9 @@ BUSINESS_LEDGER_COLUMNS = ("source_no", "fin_con", "fin_ind", "unique_lvl", "sec
 def saved_ledger_rows(rows: DataFrame, ledger: str) -> DataFrame:
     """Allocated rows in the stored business-line ledger layout.
 
-    The allocated unit is kept as ``sec_dist_lvl`` and ``unique_lvl`` takes
-    the row's ``source_lvl``; the deferred-items unit is booked to head
-    office.  ``ledger`` tags the row's origin.
+    The allocated unit is kept as ``sec_dist_lvl``, where the deferred-items
+    unit becomes head office, and ``unique_lvl`` takes the row's posting unit
+    (``source_lvl``) as it is.  ``ledger`` tags the row's origin.
     """
     cols = set(rows.columns)
 
@@ -109,8 +109,8 @@ def saved_ledger_rows(rows: DataFrame, ledger: str) -> DataFrame:
 
     return rows.select(
         pick("source_no").alias("source_no"), pick("fin_con").alias("fin_con"), pick("fin_ind").alias("fin_ind"),
-        recode_deferred_unit(pick("source_lvl")).alias("unique_lvl"),
-        pick("unique_lvl").alias("sec_dist_lvl"),
+        pick("source_lvl").alias("unique_lvl"),
+        recode_deferred_unit(pick("unique_lvl")).alias("sec_dist_lvl"),
         pick("bus_line").alias("bus_line"), pick("category").alias("category"),
         pick("prim_subj").alias("prim_subj"), F.col("date"),
         pick("year", "int").cast("int").alias("year"),

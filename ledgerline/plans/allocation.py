@@ -12,17 +12,29 @@ from ledgerline.operators import ledgers as L
 from ledgerline.sources.tables import Warehouse
 
 
-def revenue_allocation(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:
-    """Revenue and cost-of-sales rows per business line for a month range (default: all months)."""
+def revenue_allocation(spark: SparkSession, root: str, start_month=None, end_month=None,
+                       strict: bool = False) -> DataFrame:
+    """Revenue and cost-of-sales rows per business line for a month range (default: all months).
+
+    A ``strict`` run fails before it allocates anything if any split rules of this class do not total 1.
+    """
     w = Warehouse(spark, root)
     months = resolve_months(start_month, end_month)
+    if strict:
+        L.enforce_rate_check(w.alloc_rules, [C.CLASS_REVENUE])
     return L.allocate_revenue(w.revenue_docs, w.alloc_rules, w.org_units, w.line_rates, months)
 
 
-def expense_allocation(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:
-    """Expense per business line: rules, residual to the pool, unit defaults, then the shared-rate spread."""
+def expense_allocation(spark: SparkSession, root: str, start_month=None, end_month=None,
+                       strict: bool = False) -> DataFrame:
+    """Expense per business line: rules, residual to the pool, unit defaults, then the shared-rate spread.
+
+    A ``strict`` run fails before it allocates anything if any split rules of this class do not total 1.
+    """
     w = Warehouse(spark, root)
     months = resolve_months(start_month, end_month)
+    if strict:
+        L.enforce_rate_check(w.alloc_rules, [C.CLASS_EXPENSE])
     return L.allocate_expense(w.expense_docs, w.alloc_rules, w.org_units, w.line_rates, months)
 
 
@@ -33,10 +45,16 @@ def other_pnl_allocation(spark: SparkSession, root: str, start_month=None, end_m
     return L.other_pnl_ledger(w.pnl_docs, w.alloc_rules, w.org_units, months)
 
 
-def receivable_allocation(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:
-    """Receivable balances, overdue buckets and ageing per business line."""
+def receivable_allocation(spark: SparkSession, root: str, start_month=None, end_month=None,
+                          strict: bool = False) -> DataFrame:
+    """Receivable balances, overdue buckets and ageing per business line.
+
+    A ``strict`` run fails before it allocates anything if any split rules of this class do not total 1.
+    """
     w = Warehouse(spark, root)
     months = resolve_months(start_month, end_month)
+    if strict:
+        L.enforce_rate_check(w.alloc_rules, [C.CLASS_RECEIVABLE])
     return L.allocate_receivables(w.receivable_docs, w.alloc_rules, w.org_units, months)
 
 

@@ -114,12 +114,14 @@ def profit_actuals(line_statement: DataFrame) -> DataFrame:
 def budget_update(feeds: Mapping[str, DataFrame], lookups: Mapping[str, B.Lookup], *, year: str,
                   source_version: str, version: str, budget_type: str, report_date: dt.date, target: str,
                   reject_dir: str | None = None, actuals: Mapping[str, DataFrame] | None = None,
-                  first_plan_month: dt.date | None = None) -> dict[str, str]:
+                  first_plan_month: dt.date | None = None,
+                  header_map: Mapping[str, str] | None = None) -> dict[str, str]:
     """Map all six budgets, splice actuals for a mid-year forecast, and publish one batch.
 
     ``budget_type`` is ``annual`` or ``midyear``; mid-year takes actual rows
     before ``first_plan_month`` (July by default) and plan rows from it on,
     for every budget given in ``actuals``; rate plans are written whole.
+    ``header_map`` renames columns of the published tables.
     """
     if budget_type not in BUDGET_TYPES:
         raise ValueError(f"budget_type must be one of {BUDGET_TYPES}, not {budget_type!r}")
@@ -130,4 +132,4 @@ def budget_update(feeds: Mapping[str, DataFrame], lookups: Mapping[str, B.Lookup
         for kind, actual in (actuals or {}).items():
             if kind in budgets and kind != "rate":
                 budgets[kind] = B.splice_midyear(budgets[kind], actual.withColumn("version", F.lit(version)), first)
-    return publish_budgets(budgets, target, report_date)
+    return publish_budgets(budgets, target, report_date, header_map)

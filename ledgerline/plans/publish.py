@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.periods import month_start
+from ledgerline.functions.periods import in_months, month_start
 from ledgerline.sources.sinks import replace_period
 
 
@@ -15,10 +15,13 @@ def publish_months(df: DataFrame, path: str, date_col: str, months) -> list:
 
     With ``months`` of None, every month the frame holds is replaced.
     """
-    batch = df.withColumn("month", month_start(date_col))
-    if months is None:
-        months = [r[0] for r in batch.select("month").distinct().collect()]
-    return replace_period(batch, path, months)
+    return replace_period(df.withColumn("month", month_start(date_col)), path, months)
+
+
+def published_months(like: DataFrame, path: str, date_col: str, months) -> DataFrame:
+    """The rows of ``months`` in the table at ``path``, with the columns of the frame that was published there."""
+    saved = like.sparkSession.read.schema(like.withColumn("month", month_start(date_col)).schema).parquet(path)
+    return saved.where(in_months("month", months)).select(*like.columns)
 
 
 def publish_statements(company: DataFrame, line: DataFrame, target: str, months) -> None:

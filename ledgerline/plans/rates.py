@@ -9,7 +9,7 @@ from ledgerline.operators import ledgers as L
 from ledgerline.operators import rates as R
 from ledgerline.plans import statements as statement_jobs
 from ledgerline.sources.sinks import append_rows, path_exists, replace_period
-from ledgerline.session import reliable_checkpoint
+from ledgerline.session import reliable_checkpoint, scratch_path
 from ledgerline.sources.tables import Warehouse
 
 
@@ -107,7 +107,10 @@ def carry_forward_rates(path: str, spark: SparkSession, target_months=None) -> D
 
 def rate_refresh(spark: SparkSession, root: str, start_month=None, end_month=None,
                  target: str | None = None) -> DataFrame:
-    """Recompute composite rates from actuals; with ``target``, replace those months in the rate table.
+    """Recompute composite rates from actuals and replace those months in the rate table at ``target``.
+
+    A new table starts from the warehouse's rates; without ``target`` it goes to a new folder under the
+    session's checkpoint root.  Returns the whole table.
 
     Drivers come from the business-line statement: each row's own line,
     front- and middle-office units only.
@@ -118,8 +121,7 @@ def rate_refresh(spark: SparkSession, root: str, start_month=None, end_month=Non
     financial = R.financial_drivers(statement, w.org_units, line_from_org=False)
     heads = headcount_allocation(spark, root, start_month, end_month)
     rates = R.composite_rate(financial, heads)
-    if target is None:
-        return rates
+    target = target or scratch_path(spark, "line-rates")
     if not path_exists(spark, target):
         write_rate_table(w.line_rates, target)
     if months is None:

@@ -97,7 +97,9 @@ def recon_publish(spark: SparkSession, root: str, target_months=None, target: st
     Without ``target`` the tables go to a new folder under the session's
     checkpoint root.  Returns the published rows.
     """
-    w, staged = _staged(spark, root, target_months)
+    w, entries = _staged(spark, root, target_months)
+    # The three reconciliations and the list of months read the entries: cleanse them once.
+    staged = reliable_checkpoint(entries)
     results = RC.published_results(
         RC.reconcile_balances(staged, w.account_aliases), RC.reconcile_trade(staged),
         RC.reconcile_cashflow(staged, w.account_aliases))
@@ -107,19 +109,29 @@ def recon_publish(spark: SparkSession, root: str, target_months=None, target: st
     return publish_results(results, target or scratch_path(spark, "recon-results"), months)
 
 
-def intercompany_recon(spark: SparkSession, root: str, target_months=None, target: str | None = None) -> DataFrame:
+NOTE_KEYS = ("result", "company", "counterparty", "alias", "date", "left_amt", "right_amt", "difference")
+
+
+def intercompany_recon(spark: SparkSession, root: str, target_months=None, target: str | None = None,
+                       submissions: DataFrame | None = None, notes: DataFrame | None = None) -> DataFrame:
     """Stage the entries, reconcile balances, trade and cash flow, and publish the three results.
 
-    The staged entries are written to ``<target>/staging`` by month before
-    reconciling; a month without entries stops the run.
+    ``submissions`` are entries that companies sent in themselves, in the
+    layout of the feed; they are reconciled together with it.  ``notes`` hold
+    recorded reasons (``diff_reason``) for earlier results; a result that
+    still matches its note gets the reason.  The staged entries are written
+    to ``<target>/staging`` by month before reconciling; any requested month
+    without entries stops the run before anything is written.
     """
     w = Warehouse(spark, root)
     months = _months(target_months)
     out = target or scratch_path(spark, "intercompany-recon")
-    staged = RC.stage_entries(w.ic_entries, months)
-    if staged.isEmpty():
-        raise RC.EmptyFeedError("no intercompany entries for the requested months")
+    entries = w.ic_entries if submissions is None else RC.union_common(w.ic_entries, submissions)
+    staged = reliable_checkpoint(RC.stage_entries(entries, months))
     present = [r[0] for r in staged.select(month_start("date")).distinct().collect()]
+    empty = sorted(set(months or ()) - set(present))
+    if empty or not present:
+        raise RC.EmptyFeedError(f"no intercompany entries for {', '.join(map(str, empty)) or 'any month'}")
     replace_period(staged.withColumn("month", month_start("date")), f"{out.rstrip('/')}/staging",
                    months or present)
     staged = spark.read.parquet(f"{out.rstrip('/')}/staging").drop("month")
@@ -128,4 +140,6 @@ def intercompany_recon(spark: SparkSession, root: str, target_months=None, targe
     results = RC.published_results(
         RC.reconcile_balances(staged, w.account_aliases), RC.reconcile_trade(staged),
         RC.reconcile_cashflow(staged, w.account_aliases))
+    if notes is not None:
+        results = RC.attach_explanations(results, notes, NOTE_KEYS)
     return publish_results(results, out, months or present)

@@ -16,7 +16,8 @@ from ledgerline.operators import ledgers as L
 from ledgerline.operators import statements as S
 from ledgerline.operators import transforms as T
 from ledgerline.operators.allocation import attributable, office_to_category
-from ledgerline.session import reliable_checkpoint
+from ledgerline.plans.publish import publish_statements, published_months
+from ledgerline.session import reliable_checkpoint, scratch_path
 from ledgerline.sources.tables import Warehouse
 
 
@@ -123,11 +124,8 @@ def company_profit(spark: SparkSession, root: str, start_month=None, end_month=N
 
 
 def business_line_ledger(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:
-    """The business-line P&L ledger with its shared and accrual journals appended."""
-    w = Warehouse(spark, root)
-    months = resolve_months(start_month, end_month)
-    ledger, journals = _line_ledger_and_journals(w, months)
-    return ledger.unionByName(S.saved_ledger_rows(journals, "journal"))
+    """Pre-spread revenue, post-spread expense, other P&L and in-year eliminations as one ledger."""
+    return _line_ledger_and_journals(Warehouse(spark, root), resolve_months(start_month, end_month))[0]
 
 
 def _line_ledger_and_journals(w: Warehouse, months):
@@ -151,15 +149,17 @@ def business_line_profit(spark: SparkSession, root: str, start_month=None, end_m
 
 def profit_refresh(spark: SparkSession, root: str, start_month=None, end_month=None,
                    target: str | None = None) -> DataFrame:
-    """Both statements for a month range; with ``target``, those months are replaced in both tables.
+    """Rebuild both statements for a month range and replace those months in both tables under ``target``.
 
-    Returns the two statements as one frame tagged by ``statement``.
+    Without ``target`` the tables go to a new folder under the session's checkpoint root.  Returns the
+    published rows of both tables as one frame tagged by ``statement``.
     """
-    from ledgerline.plans.publish import publish_statements
-
+    months = resolve_months(start_month, end_month)
+    target = (target or scratch_path(spark, "statements")).rstrip("/")
     company = company_profit(spark, root, start_month, end_month)
     line = business_line_profit(spark, root, start_month, end_month)
-    if target is not None:
-        publish_statements(company, line, target, resolve_months(start_month, end_month))
+    publish_statements(company, line, target, months)
+    company = published_months(company, f"{target}/company_profit", "period", months)
+    line = published_months(line, f"{target}/business_line_profit", "period", months)
     return (company.withColumn("bus_line", F.lit(None).cast("string")).withColumn("statement", F.lit("company"))
             .unionByName(line.withColumn("statement", F.lit("business_line"))))

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.periods import parse_month
@@ -56,21 +56,26 @@ def _clear_partitions(spark: SparkSession, path: str, schema_df: DataFrame, mont
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def replace_period(batch: DataFrame, path: str, months: Sequence, month_col: str = "month") -> list[dt.date]:
+def replace_period(batch: DataFrame, path: str, months: Sequence | None, month_col: str = "month") -> list[dt.date]:
     """Replace the requested months of a month-partitioned table with ``batch``.
 
     Batch rows outside the requested months are not written.  Months the
     batch leaves empty end with no rows; all other months are untouched.
-    The table is created when absent.  Returns the months that were cleared.
+    The table is created when absent.  With ``months`` of None, every month of
+    the batch is replaced.  The batch is computed once: the write itself
+    counts the rows of each requested month.  Returns the months that were cleared.
     """
     spark = batch.sparkSession
-    requested = sorted({parse_month(m) for m in months})
-    scoped = batch.where(F.col(month_col).isin(*requested)) if requested else batch.limit(0)
-    present = {r[0] for r in scoped.select(month_col).distinct().collect()}
+    requested = sorted({parse_month(m) for m in months or ()})
+    scoped = batch if months is None else batch.where(F.col(month_col).isin(*requested))
     exists = path_exists(spark, path)
-    if present:
-        _write_partitioned(scoped, path, [month_col], "overwrite" if exists else "errorifexists")
-    elif requested and not exists:
+    rows = Observation()
+    _write_partitioned(
+        scoped.observe(rows, F.count(F.lit(1)).alias("all"),
+                       *[F.count_if(F.col(month_col) == F.lit(m)).alias(m.isoformat()) for m in requested]),
+        path, [month_col], "overwrite" if exists else "errorifexists")
+    present = {m for m in requested if rows.get[m.isoformat()]}
+    if requested and not exists and not present:
         # A partitioned write without rows leaves no file; one empty partition keeps the schema readable.
         batch.drop(month_col).limit(0).write.parquet(f"{path.rstrip('/')}/{month_col}={requested[0].isoformat()}")
     emptied = [m for m in requested if m not in present]
