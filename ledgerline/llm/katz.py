@@ -1,12 +1,12 @@
 """A Katz back-off language model of whole texts, and the scores it gives them.
 
 Tokens are words, and one end for each text.  A word is predicted from the word before it.  Pairs of words that
-occur often enough have Good-Turing discounted counts; the mass that this frees after each word goes to all other
-words by their own probabilities, so the chances after any word sum to one exactly.
+occur have Good-Turing discounted counts; the mass that this frees after each word goes to all other words by
+their own probabilities, so the chances after any word sum to one exactly.
 
-Every pair of the corpus is counted.  Those with at least ``COMMON_SHARE`` of all tokens make the model, as its
-tables must fit where texts are scored; rarer pairs back off to the word alone.  Word counts have no such cut: they
-stay in a table, and what a text holds of rare words is joined with it.
+The model holds every word and pair of the corpus, in tables that grow with it.  Words and pairs with at least
+``COMMON_SHARE`` of all tokens are also looked up where texts are read, which spares the join most rows and all
+of its hot keys; what a text holds of the others is joined with the tables.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import saved
-from ledgerline.llm.text_arrays import Words, mix, slices, words
+from ledgerline.llm.text_arrays import Words, slices, words
 
 #: Stand-ins for the hashes of a text's end and of what comes before its first word.
 END_WORD, START_WORD = np.uint64(0), np.uint64(1)
@@ -28,23 +28,22 @@ END_WORD, START_WORD = np.uint64(0), np.uint64(1)
 COMMON_SHARE = 2.0 ** -22
 #: How many pairs occur once, twice and so on up to this count shapes the discounts.
 COUNTS_FITTED = 6
-#: Bits of a pair's key that hold the place of its second word among the common ones.
-PLACE_BITS = 32
 
 
 @dataclass
-class Model:
+class Common:
     """Common words (by hash) and pairs (by key), sorted, with all that scoring needs of them.
 
-    ``gains`` has the log10 chance of each pair over that of its second word alone, and ``backoff`` the log10
-    weight of words not seen after each common word; its last one is for the start of a text.
+    ``backoff`` has the log10 weight of words not seen after each word, and ``start`` that at the start of a text.
+    ``gains`` has the log10 chance of each pair over what backing off would give it.
     """
 
     words: np.ndarray
     counts: np.ndarray
+    backoff: np.ndarray
+    start: float
     pairs: np.ndarray
     gains: np.ndarray
-    backoff: np.ndarray
 
 
 def places(table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -55,22 +54,18 @@ def places(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, -1)
 
 
-def token_pairs(found: Words, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's hash, text, place among the ``common`` words, that of the word before it, and the key of both.
-
-    The start of a text has the place after the last common word.  A pair with a rare word has a negative key.
-    """
+def token_pairs(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's text, the hash of the word before it, its own hash, and the key of both (as ``pair_key``)."""
     texts = np.arange(len(found.counts))
-    firsts = found.bounds[:-1] + texts
     tokens = np.insert(found.hashes, found.bounds[1:], END_WORD)
     before = np.roll(tokens, 1)
-    before[firsts] = START_WORD
-    at = places(common, tokens)
-    at_before = np.roll(at, 1)
-    at_before[firsts] = len(common)
-    hashed = -1 - (mix(mix(before) + tokens) >> np.uint64(1)).astype(np.int64)
-    keys = np.where((at >= 0) & (at_before >= 0), at_before << PLACE_BITS | at, hashed)
-    return tokens, np.repeat(texts, found.counts + 1), at, at_before, keys
+    before[found.bounds[:-1] + texts] = START_WORD
+    return np.repeat(texts, found.counts + 1), before, tokens, (before << np.uint64(1) | before >> np.uint64(63)) ^ tokens
+
+
+def pair_key(before: str, word: str) -> Column:
+    """One hash for two: the first is rotated by a bit, so the order of the words counts."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.col(word))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -86,24 +81,22 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return saved(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def pair_counts(texts: DataFrame, common: np.ndarray, least: float) -> tuple[DataFrame, np.ndarray]:
-    """Pairs of common words that occur ``least`` times or more, and how many of all pairs occur once, twice and so on."""
-    shipped = texts.sparkSession.sparkContext.broadcast(common)
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """How often each token (``word``) follows each other one (``before``) in ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, size=1 << 22):
-                unique, n = np.unique(token_pairs(words(part.column("text")), shipped.value)[-1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(unique), pa.array(n)], ["pair", "n"])
+                _, before, tokens, keys = token_pairs(words(part.column("text")))
+                _, at, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before[at].view(np.int64)), pa.array(tokens[at].view(np.int64)), pa.array(n)], ["before", "word", "n"])
 
-    rarities = Observation()
-    counted = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).observe(
-        rarities, *[F.count_if(F.col("n") == r).alias(str(r)) for r in range(1, COUNTS_FITTED + 1)])
-    kept = saved(counted.where((F.col("pair") >= 0) & (F.col("n") >= least)), "word-pairs")
-    return kept, np.array([rarities.get[str(r)] for r in range(1, COUNTS_FITTED + 1)])
+    counted = texts.select("text").mapInArrow(count, "before long, word long, n long")
+    return saved(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "word-pairs")
 
 
-def good_turing(n: np.ndarray, seen: np.ndarray) -> np.ndarray:
+def good_turing(n: np.ndarray | Column, seen: np.ndarray) -> np.ndarray | Column:
     """Discounted counts, from a line through the logarithms of how many pairs (``seen``) occur once, twice and so on.
 
     Each is below its count: a line too flat for that, or through fewer than two points, is replaced by a steeper one.
@@ -113,34 +106,55 @@ def good_turing(n: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return n * (1 + 1 / n) ** (min(slope, -1.1) + 1)
 
 
-def back_off(before: np.ndarray, after: np.ndarray, discounted: np.ndarray, totals: np.ndarray,
-             chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chance of each pair's second word after its first, and the weight of all other words after each first word.
+def with_facts(rows: DataFrame, facts: DataFrame, key: str, common: Column) -> DataFrame:
+    """``rows`` joined with the ``facts`` of a word; common ones are broadcast, so no task gets all rows of one word."""
+    near = F.broadcast(facts.where(common))
+    return rows.join(near, key).unionByName(rows.join(near, key, "left_anti").join(facts.where(~common), key))
 
-    ``totals`` counts the tokens after each first word and ``chances`` are those of the second words alone.
-    """
-    paired = discounted / totals[before]
-    free = 1 - np.bincount(before, paired, minlength=len(totals))
-    return paired, free / (1 - np.bincount(before, chances[after], minlength=len(totals)))
 
+def fit_model(texts: DataFrame, table: DataFrame, total: int, distinct: int) -> tuple[Common, DataFrame]:
+    """The model of ``texts``, whose word counts are in ``table``: its common part, and all other words and pairs.
 
-def fit_model(texts: DataFrame, table: DataFrame, total: int, distinct: int) -> Model:
-    """The model of ``texts``, whose word counts are in ``table``; without texts it knows no words."""
+    The latter have a ``key`` and what each occurrence adds: ``more`` known tokens, ``logs`` (log10 of the word's count
+    and one) and ``gain``.
+    """
     least = max(1.0, total * COMMON_SHARE)
-    common = table.where(F.col("n") >= least).toPandas()
-    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], common["n"].to_numpy(np.int64)[order]
-    if not total:
-        return Model(hashes, counts, np.empty(0, np.int64), np.empty(0), np.zeros(1))
-    kept, seen = pair_counts(texts, hashes, least)
-    pairs = kept.toPandas().sort_values("pair")
-    keys, n = pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-    before, after = keys >> PLACE_BITS, keys & ((1 << PLACE_BITS) - 1)
-    chances = (counts + 1) / (total + distinct + 1)
-    ends = counts[hashes == END_WORD].sum()
-    paired, weights = back_off(before, after, good_turing(n, seen), np.append(counts, ends), chances)
-    return Model(hashes, counts, keys, np.log10(paired / chances[after]), np.log10(weights))
+    pairs = pair_counts(texts)
+    rarities = dict(pairs.where(F.col("n") <= COUNTS_FITTED).groupBy("n").count().collect())
+    discounted = good_turing(F.col("n"), np.array([rarities.get(r, 0) for r in range(1, COUNTS_FITTED + 1)]))
+    alone = (F.col("times") + 1) / F.lit(float(total + distinct + 1))
+    paired = with_facts(pairs, table.select("word", F.col("n").alias("times")), "word", F.col("times") >= least)
+    weights = saved(
+        paired.groupBy("before").agg(F.sum("n").alias("followed"), F.sum(discounted).alias("used"), F.sum(alone).alias("lower"))
+        .select("before", "followed", F.log10((1 - F.col("used") / F.col("followed")) / (1 - F.col("lower"))).alias("weight")), "back-off")
+    gains = saved(
+        with_facts(paired, weights, "before", F.col("followed") >= least)
+        .select(pair_key("before", "word").alias("key"), "n", (F.log10(discounted / F.col("followed") / alone) - F.col("weight")).alias("gain")),
+        "pair-gains")
+    vocabulary = table.join(weights.select(F.col("before").alias("word"), "weight"), "word", "left").select(
+        "word", "n", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+
+    is_common = F.col("n") >= least
+    known = vocabulary.where(is_common).toPandas()
+    known = known.set_index(known["word"].to_numpy(np.int64).view(np.uint64)).sort_index()
+    close = gains.where(is_common).toPandas()
+    close = close.set_index(close["key"].to_numpy(np.int64).view(np.uint64)).sort_index()
+    start = weights.where(F.col("before") == int(START_WORD)).first()
+    common = Common(known.index.to_numpy(np.uint64), known["n"].to_numpy(np.int64), known["weight"].to_numpy(float),
+                    start["weight"] if start else 0.0, close.index.to_numpy(np.uint64), close["gain"].to_numpy(float))
+    others = vocabulary.where(~is_common).select(
+        F.col("word").alias("key"), F.lit(1).alias("more"), F.log10(F.col("n") + 1).alias("logs"), F.col("weight").alias("gain"))
+    return common, others.unionAll(gains.where(~is_common).select("key", F.lit(0), F.lit(0.0), "gain"))
+
+
+def in_each_text(owner: np.ndarray, keys: np.ndarray, texts: int) -> pa.ListArray:
+    """The distinct ``keys`` of each text and how many ``times`` it has them."""
+    order = np.lexsort((keys, owner))
+    owner, keys = owner[order], keys[order]
+    first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))[: len(keys)])
+    counted = pa.StructArray.from_arrays(
+        [pa.array(keys[first].view(np.int64)), pa.array(np.diff(first, append=len(keys)).astype(np.int64))], ["key", "times"])
+    return pa.ListArray.from_arrays(np.searchsorted(owner[first], np.arange(texts + 1)).astype(np.int32), counted)
 
 
 def language_scores(documents: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -154,7 +168,8 @@ def language_scores(documents: DataFrame, training: Column, doc_id: str = "doc_i
     learnt = rows.where("training")
     table = word_counts(learnt)
     total, distinct = (x or 0 for x in table.agg(F.sum("n"), F.count("*")).first())
-    shipped = documents.sparkSession.sparkContext.broadcast(fit_model(learnt, table, total, distinct))
+    common, others = fit_model(learnt, table, total, distinct)
+    shipped = documents.sparkSession.sparkContext.broadcast(common)
     id_type = documents.schema[doc_id].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,28 +177,26 @@ def language_scores(documents: DataFrame, training: Column, doc_id: str = "doc_i
         for batch in batches:
             for part in slices(batch):
                 found, n = words(part.column("text")), part.num_rows
-                tokens, owner, at, before, keys = token_pairs(found, model.words)
-                pair, common = places(model.pairs, keys), at >= 0
-                gains = np.where(before >= 0, model.backoff[before], 0.0)
-                gains[pair >= 0] = model.gains[pair[pair >= 0]]
-                logs = np.log10(model.counts[at[common]] + 1)
-                lists = pa.ListArray.from_arrays(
-                    np.searchsorted(owner[~common], np.arange(n + 1)).astype(np.int32), tokens[~common].view(np.int64))
+                owner, _, tokens, keys = token_pairs(found)
+                at, pair = places(model.words, tokens), places(model.pairs, keys)
+                known, close = at >= 0, pair >= 0
+                logs, backoff = np.log10(model.counts[at[known]] + 1), model.backoff[at[known]]
+                gains = np.bincount(owner[known], backoff, minlength=n) + np.bincount(owner[close], model.gains[pair[close]], minlength=n)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc"), part.column("training"), pa.array(found.counts + 1),
-                    pa.array(np.bincount(owner[common], minlength=n)), pa.array(np.bincount(owner[common], logs, minlength=n), pa.float64()),
-                    pa.array(np.bincount(owner, gains, minlength=n), pa.float64()), lists],
+                    pa.array(np.bincount(owner[known], minlength=n)), pa.array(np.bincount(owner[known], logs, minlength=n), pa.float64()),
+                    pa.array(gains + model.start, pa.float64()),
+                    in_each_text(np.append(owner[~known], owner[~close]), np.append(tokens[~known], keys[~close]), n)],
                     ["doc", "training", "n_tokens", "known", "base", "gain", "rare"])
 
     parts = saved(rows.mapInArrow(score, f"doc {id_type}, training boolean, n_tokens long, known long, base double, gain double, "
-                                  "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
-    looked_up = (parts.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-                 .join(table, "word").groupBy("row")
-                 .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("logs")))
+                                  "rare array<struct<key:long,times:long>>").withColumn("row", F.monotonically_increasing_id()), "scores")
+    looked_up = (parts.select("row", F.inline("rare")).join(others, "key").groupBy("row")
+                 .agg(*[F.sum(F.col("times") * F.col(x)).alias(y) for x, y in (("more", "more"), ("logs", "logs"), ("gain", "gains"))]))
     base = F.col("base") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return parts.drop("rare").join(looked_up, "row", "left").select(
         F.col("doc").alias("doc_id"), "training", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain") + F.coalesce("gains", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -188,20 +188,29 @@ def test_license_labels(spark, documents, nothing):
     assert licenses.license_labels(documents).count() == documents.count() and licenses.license_labels(nothing).count() == 0
 
 
-def test_chances_after_each_word_sum_to_one():
-    counts = np.random.default_rng(3).poisson(0.4, (50, 50)) + np.eye(50, dtype=int) * 900
-    before, after = np.nonzero(counts)
-    n, alone = counts[before, after], (counts.sum(axis=0) + 1) / (counts.sum() + 51)
-    seen = np.array([(n == r).sum() for r in range(1, katz.COUNTS_FITTED + 1)])
-    discounted = katz.good_turing(n, seen)
+def test_discounts_are_below_the_counts():
+    n = np.random.default_rng(3).poisson(0.4, 2500) + 1
+    discounted = katz.good_turing(n, np.array([(n == r).sum() for r in range(1, katz.COUNTS_FITTED + 1)]))
     assert (discounted < n).all() and (discounted > 0).all()
-    paired, weights = katz.back_off(before, after, discounted, counts.sum(axis=1), alone)
-    chances = weights[:, None] * np.append(alone, 1 / (counts.sum() + 51))
-    chances[before, after] = paired
-    assert np.allclose(chances.sum(axis=1), 1) and (chances > 0).all()
 
 
-def test_scores_match_a_plain_model(documents, nothing, texts):
+@pytest.mark.parametrize("common_share", [katz.COMMON_SHARE, 0.02])
+def test_chances_of_all_texts_sum_to_one(spark, monkeypatch, common_share):
+    """From texts of up to two words follow the chances of all longer ones; "new" stands for every unknown word."""
+    monkeypatch.setattr(katz, "COMMON_SHARE", common_share)
+    rng, known = random.Random(3), "abcdefgh"
+    learnt = [" ".join(rng.choices(known, range(1, 9), k=rng.randrange(12))) for _ in range(60)]
+    asked = ["", *known, "new", *(f"{a} {b}" for a in [*known, "new"] for b in [*known, "new"])]
+    frame = spark.createDataFrame([*((k, t) for k, t in enumerate(learnt, 1000)), *enumerate(asked)], "doc_id long, text string")
+    scores = {r.doc_id: 10 ** r.score for r in katz.language_scores(frame, frame["doc_id"] >= 1000).collect()}
+    chances = np.array([scores[k] for k in range(len(asked))])
+    single, double = chances[1:10], chances[10:].reshape(9, 9)
+    assert np.isclose(chances[0] + single @ np.linalg.solve(np.eye(9) - double / single[:, None], np.ones(9)), 1)
+
+
+@pytest.mark.parametrize("common_share", [katz.COMMON_SHARE, 0.002, 0.5])
+def test_scores_match_a_plain_model(documents, nothing, texts, monkeypatch, common_share):
+    monkeypatch.setattr(katz, "COMMON_SHARE", common_share)
     scores = {r.doc_id: r for r in katz.language_scores(documents, documents["doc_id"] != 9).collect()}
     assert len(scores) == len(texts) and all(np.isfinite(r.score) and r.score < 0 for r in scores.values())
     assert scores[4].n_tokens == scores[5].n_tokens == 1
