@@ -6,8 +6,8 @@ phrase.  Equal passages therefore lie in phrases with equal triggers, wherever t
 
 * The dictionary holds each phrase with the bytes that its passages reach.  A phrase that occurred before in
   corpus order (document, then place) is repeated as a whole; highly repetitive text ends here.
-* Phrases that differ but share a trigger may still share passages.  Their suffixes, cut to the length of a
-  passage, are ranked together for each trigger, and of equal ones all but the first in corpus order repeat.
+* Phrases that differ but share a trigger may still share passages.  Each of their passages is hashed, and of equal
+  ones all but the first in corpus order repeat.  They are gathered by passage, so a frequent trigger is split.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import saved
@@ -26,8 +26,6 @@ PASSAGE = 100
 TRIGGER = 32
 #: Texts are parsed in stretches of so many starts, so memory does not grow with the text.
 STRETCH = 1 << 20
-#: Passages that a task ranks at a time, whole triggers each.
-RANKED = 2_000_000
 
 
 def _prefix_sums(raw: np.ndarray) -> np.ndarray:
@@ -81,27 +79,19 @@ def _parsed(documents: DataFrame, id_type: str) -> DataFrame:
                 row = np.repeat(np.arange(len(each)), [len(x[0]) for x in each])
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc").take(pa.array(row)), pa.array(trigger.view(np.int64)), pa.array(content.view(np.int64)),
-                    pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))], ["doc", "trigger", "phrase", "first", "last"])
+                    pa.array(first.astype(np.int32)), pa.array((last - first).astype(np.int32))], ["doc", "trigger", "phrase", "first", "more"])
 
-    return documents.mapInArrow(parse, f"doc {id_type}, trigger long, phrase long, first int, last int")
+    return documents.mapInArrow(parse, f"doc {id_type}, trigger long, phrase long, first int, more int")
 
 
-def _repeated_in(group: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray]:
-    """Phrase and offset of each passage that an earlier phrase of ``group`` (in corpus order) has too."""
-    hashes, owner, offset = [], [], []
-    for number, raw in enumerate(group):
-        starts = np.arange(len(raw) - PASSAGE + 1)
-        hashes.append(_hashes(_prefix_sums(raw), starts, starts + PASSAGE))
-        owner.append(np.full(len(starts), number))
-        offset.append(starts)
-    hashes, owner, offset = np.concatenate(hashes), np.concatenate(owner), np.concatenate(offset)
-    order = np.argsort(hashes, kind="stable")
-    again = np.flatnonzero(hashes[order][1:] == hashes[order][:-1]) + 1
-    return owner[order[again]], offset[order[again]]
+def _with_lists(documents: DataFrame, by_doc: DataFrame, how: str) -> DataFrame:
+    """Texts with what was gathered for their ids; null is an id like others."""
+    by_doc = by_doc.withColumnRenamed("doc", "of")
+    return documents.join(by_doc, documents["doc"].eqNullSafe(by_doc["of"]), how).drop("of")
 
 
-def _shared_passages(documents: DataFrame, edges: DataFrame, id_type: str) -> DataFrame:
-    """Starts of repeated passages in first occurrences of phrases that share a trigger with others."""
+def _new_passages(documents: DataFrame, edges: DataFrame, id_type: str) -> DataFrame:
+    """Where each passage of the phrases in ``edges`` starts for the first time."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,42 +99,24 @@ def _shared_passages(documents: DataFrame, edges: DataFrame, id_type: str) -> Da
                 raw, offsets = text_bytes(part.column("text"))
                 found = part.column("edges")
                 row = np.repeat(np.arange(len(part)), found.value_lengths().to_numpy())
-                flat = found.flatten()
-                trigger, first, last = (flat.field(k) for k in range(3))
-                a, b = offsets[row] + first.to_numpy(), offsets[row] + last.to_numpy() + PASSAGE
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc").take(pa.array(row)), trigger, first,
-                    pa.array([raw[x:y].tobytes() for x, y in zip(a, b, strict=True)], pa.binary())], ["doc", "trigger", "first", "bytes"])
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def ranked(rows: pa.Table) -> pa.RecordBatch:
-            rows = rows.combine_chunks()
-            group = [np.frombuffer(x, np.uint8) for x in rows.column("bytes").to_pylist()]
-            owner, offset = _repeated_in(group)
-            start = rows.column("first").to_numpy()[owner] + offset
-            ids = rows.column("doc").take(pa.array(owner)).combine_chunks()
-            return pa.RecordBatch.from_arrays([ids, pa.array(start.astype(np.int32)), pa.array(start.astype(np.int32))],
-                                              ["doc", "first", "last"])
-
-        for batch in batches:
-            held.append(batch)
-            if sum(x.num_rows for x in held) * (PASSAGE - TRIGGER) < RANKED:
-                continue
-            rows = pa.Table.from_batches(held)
-            trigger = rows.column("trigger").to_numpy()
-            whole = int(np.searchsorted(trigger, trigger[-1]))
-            if whole:
-                yield ranked(rows.slice(0, whole))
-                held = rows.slice(whole).to_batches()
-        if held:
-            yield ranked(pa.Table.from_batches(held))
-
-    by_doc = edges.groupBy("doc").agg(F.collect_list(F.struct("trigger", "first", "last")).alias("edges"))
-    return (documents.join(by_doc, "doc").mapInArrow(cut, f"doc {id_type}, trigger long, first int, bytes binary")
-            .repartition("trigger").sortWithinPartitions("trigger", "doc", "first")
-            .mapInArrow(rank, f"doc {id_type}, first int, last int"))
+                first, more = (found.flatten().field(k).to_numpy() for k in range(2))
+                begun = offsets[row] + first
+                count = np.maximum(np.minimum(begun + more, offsets[row + 1] - PASSAGE) - begun + 1, 0)
+                order = np.argsort(begun, kind="stable")
+                row, begun, count = row[order], begun[order], count[order]
+                for begin in range(0, len(raw), STRETCH):
+                    here = slice(*np.searchsorted(begun, [begin, begin + STRETCH]))
+                    n = count[here]
+                    sums = _prefix_sums(raw[begin: begin + STRETCH + 2 * PASSAGE])
+                    at = np.repeat(begun[here] - begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    owner = np.repeat(row[here], n)
+                    yield pa.RecordBatch.from_arrays([
+                        part.column("doc").take(pa.array(owner)), pa.array(_hashes(sums, at, at + PASSAGE).view(np.int64)),
+                        pa.array((at + begin - offsets[owner]).astype(np.int32))], ["doc", "passage", "first"])
+
+    by_doc = edges.groupBy("doc").agg(F.collect_list(F.struct("first", "more")).alias("edges"))
+    return (_with_lists(documents, by_doc, "inner").mapInArrow(cut, f"doc {id_type}, passage long, first int")
+            .groupBy("passage").agg(F.min(F.struct("doc", "first")).alias("at")).select("at.doc", "at.first"))
 
 
 def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -153,20 +125,19 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
     Earlier is a smaller id, or the same document and a smaller place; overlaps count, and passages are judged
     on the input.  Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (start and end of each maximal
     removed run) and ``kept`` (the remaining bytes, which may split a character).  Null and short texts keep
-    all they have.  Ids should be unique: rows that share one share its spans.
+    all they have.  Ids should be unique: rows that share one keep what is new in any of them.
     """
     id_type = documents.schema[doc_id].dataType.simpleString()
     rows = documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    same = Window.partitionBy("trigger", "phrase").orderBy("doc", "first")
-    near = Window.partitionBy("trigger")
-    judged = saved(
-        _parsed(rows, id_type)
-        .withColumn("again", F.row_number().over(same) > 1)
-        .withColumn("alone", F.min("phrase").over(near) == F.max("phrase").over(near))
-        .where("again or not alone").select("doc", "trigger", "first", "last", "again"), "phrases")
-    shared = _shared_passages(rows, judged.where("not again"), id_type)
-    starts = judged.where("again").select("doc", "first", "last").unionAll(shared)
-    spans = starts.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    firsts = saved(
+        _parsed(rows, id_type).groupBy("trigger", "phrase").agg(F.min(F.struct("doc", "first", "more")).alias("at"))
+        .select("trigger", "at.*"), "phrases", "zstd")
+    common = firsts.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
+    edges = saved(firsts.join(common, "trigger", "left_semi").select("doc", "first", "more"), "shared-phrases", "zstd")
+    # What is new: first phrases, but of those that share a trigger only their new passages.
+    new = (firsts.select("doc", "first", "more", F.lit(1).alias("step")).unionAll(edges.withColumn("step", F.lit(-1)))
+           .unionAll(_new_passages(rows, edges, id_type).select("doc", "first", F.lit(0), F.lit(1))))
+    spans = new.groupBy("doc").agg(F.collect_list(F.struct("first", "more", "step")).alias("starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,11 +145,17 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
                 raw, offsets = text_bytes(part.column("text"))
                 removed, runs, kept = [], [], []
                 for a, b, found in zip(offsets[:-1], offsets[1:], part.column("starts"), strict=True):
-                    own, change = raw[a:b], np.zeros(b - a + 1, np.int64)
+                    own, size = raw[a:b], max(b - a - PASSAGE + 1, 0)
+                    change = np.zeros(size + 1, np.int64)
                     if found.is_valid:
-                        np.add.at(change, found.values.field(0).to_numpy(), 1)
-                        np.add.at(change, np.minimum(found.values.field(1).to_numpy() + PASSAGE, b - a), -1)
-                    gone = np.cumsum(change)[:-1] > 0
+                        first, more, step = (found.values.field(k).to_numpy() for k in range(3))
+                        np.add.at(change, np.minimum(first, size), step)
+                        np.add.at(change, np.minimum(first + more + 1, size), -step)
+                    # A byte is gone if any of the PASSAGE starts up to it repeats.
+                    repeats = np.zeros(b - a + PASSAGE, np.int64)
+                    repeats[PASSAGE: PASSAGE + size] = np.cumsum(change)[:-1] <= 0
+                    repeats = np.cumsum(repeats)
+                    gone = repeats[PASSAGE:] > repeats[:-PASSAGE]
                     edge = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
                     removed.append(int(gone.sum()))
                     runs.append([{"start": x, "end": y} for x, y in edge.tolist()])
@@ -188,7 +165,7 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
                     pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
                     ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
-    return rows.join(spans, "doc", "left").mapInArrow(
+    return _with_lists(rows, spans, "left").mapInArrow(
         remove, f"doc_id {id_type}, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary")
 
 

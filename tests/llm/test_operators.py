@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import (
@@ -106,6 +107,24 @@ def test_repeated_passages_match_brute_force(documents, nothing, texts):
     found = repeated_passages.without_repeated_passages(documents).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, hashlib.sha256(r.kept).digest()) for r in found} == want
     assert repeated_passages.without_repeated_passages(nothing).count() == 0
+    no_id = documents.where("doc_id = 9").withColumn("doc_id", F.lit(None).cast("long"))
+    assert repeated_passages.without_repeated_passages(no_id).first().n_removed == 0
+
+
+def test_passages_around_a_frequent_string_are_spread_over_tasks(spark):
+    """Phrases with one trigger: the passages to compare must not all meet in one task."""
+    trigger = "x" * repeated_passages.TRIGGER
+    rows = spark.createDataFrame([(k, word_text(k, 12)[:68] + trigger + word_text(k + 500, 12)[:68]) for k in range(100)], "doc long, text string")
+    edges = rows.select("doc", F.lit(0).alias("first"), F.lit(68).alias("more"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        new = repeated_passages._new_passages(rows, edges, "bigint")
+        sizes = [r["count"] for r in new.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sum(sizes) == 100 * 69 and max(sizes) < 0.3 * sum(sizes)
 
 
 def test_repeated_lines_keep_the_first(documents, nothing):
