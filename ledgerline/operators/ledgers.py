@@ -143,6 +143,14 @@ def allocate_receivables(receivables, rules, org, months=None) -> DataFrame:
     return allocate_balances(receivables, rules, org, C.CLASS_RECEIVABLE, C.RECEIVABLE_MEASURES, months)
 
 
+def stock_rules(stock: DataFrame) -> DataFrame:
+    """Split rules that stock documents carry themselves, in the layout of the rule table.
+
+    A document entered twice has its rules once.
+    """
+    return stock.select("source_no", "class", "rules").distinct().select("source_no", "class", F.inline("rules"))
+
+
 def allocate_inventory(inventory, rules, org, months=None) -> DataFrame:
     return allocate_balances(inventory, rules, org, C.CLASS_INVENTORY, C.INVENTORY_MEASURES, months)
 

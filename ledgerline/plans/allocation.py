@@ -58,6 +58,34 @@ def receivable_allocation(spark: SparkSession, root: str, start_month=None, end_
     return L.allocate_receivables(w.receivable_docs, w.alloc_rules, w.org_units, months)
 
 
+def _stock(spark: SparkSession, root: str, stock_class: str, strict: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stock balances of one class, their own split rules, and the units."""
+    w = Warehouse(spark, root)
+    stock = w.stock_docs.where(F.col("class") == stock_class)
+    rules = L.stock_rules(stock)
+    if strict:
+        L.enforce_rate_check(rules, [stock_class])
+    return stock.drop("class", "rules"), rules, w.org_units
+
+
+def inventory_allocation(spark: SparkSession, root: str, start_month=None, end_month=None,
+                         strict: bool = False) -> DataFrame:
+    """Inventory quantities and amounts, with their ageing, per business line.
+
+    A ``strict`` run fails before it allocates anything if any split rules of this class do not total 1.
+    """
+    return L.allocate_inventory(*_stock(spark, root, C.CLASS_INVENTORY, strict), resolve_months(start_month, end_month))
+
+
+def in_transit_allocation(spark: SparkSession, root: str, start_month=None, end_month=None,
+                          strict: bool = False) -> DataFrame:
+    """Ordered, paid and received stock in transit per business line.
+
+    A ``strict`` run fails before it allocates anything if any split rules of this class do not total 1.
+    """
+    return L.allocate_in_transit(*_stock(spark, root, C.CLASS_IN_TRANSIT, strict), resolve_months(start_month, end_month))
+
+
 def rule_split(spark: SparkSession, root: str) -> DataFrame:
     """Every revenue row of a document with revenue rules, once per rule, scaled by its rate."""
     w = Warehouse(spark, root)
