@@ -11,6 +11,15 @@ from ledgerline.llm import decontamination, jaccard_join, line_dedup, packing, q
 from ledgerline.llm.tables import saved
 
 
+#: Column with a row's own key.
+ROW_KEY = "__row_key"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, saved with it, as ids may be missing or repeated.  Keys are in the order of the ids."""
+    return saved(docs.withColumn(ROW_KEY, F.struct("doc_id", F.monotonically_increasing_id().alias("row"))), "keyed")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -19,19 +28,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that repeat an earlier line; a document that only had such lines goes."""
-    cleaned = line_dedup.without_repeated_lines(docs)
+    cleaned = line_dedup.without_repeated_lines(keyed(docs), ROW_KEY)
     return cleaned.where(F.length(F.trim("text")) > 0).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class."""
-    classes = jaccard_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = keyed(docs)
+    firsts = jaccard_join.near_duplicates(rows, ROW_KEY).where("doc_id = component_id").select(F.col("doc_id").alias(ROW_KEY))
+    return rows.join(firsts, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    return decontamination.without_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(docs.columns)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return decontamination.without_items(keyed(docs), items, ROW_KEY).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
