@@ -5,8 +5,8 @@ inverse document frequency among the templates, are looked up in a text; each pl
 the word's position in the template implies.  Starts that several words agree on are compared word by word,
 and a label is given when enough words agree and the template's key phrase stands in the text.
 
-Everything is a column expression: texts are never shuffled, and only texts that hold one of a template's
-rare words are split into words at all.
+Everything is a column expression: texts are never shuffled, and only texts that hold one of the key phrases
+are split into words at all.
 """
 
 from __future__ import annotations
@@ -35,6 +35,15 @@ TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
+    # The usual headers of source files under GNU licenses.
+    ("agpl-3", "under the terms of the gnu affero general public license as published by the free software foundation either version 3",
+     "affero general public license as published by the free software foundation either version 3"),
+    ("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2",
+     "gnu general public license as published by the free software foundation either version 2"),
+    ("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3",
+     "gnu general public license as published by the free software foundation either version 3"),
+    ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation",
+     "lesser general public license as published"),
 ]
 RARE_WORDS = 3
 MATCHED = 0.8
@@ -96,11 +105,11 @@ def license_labels(files: DataFrame, text: str = "text") -> DataFrame:
     rare = rare_words(TEMPLATES)
     lower = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     plain = F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
-    telling = sorted({w for words in rare for w, _ in words} | {p.split()[0] for p in PHRASES})
+    telling = sorted({phrase for _, _, phrase in TEMPLATES} | set(PHRASES))
     added = ["n_words", "phrase_starts", "base_labels", "labels", "score"]
     kept = [c for c in files.columns if c not in added]
     split = files.withColumn("plain", plain).withColumn(
-        "words", F.when(reduce(or_, [_holds(w) for w in telling]), F.split(F.trim("plain"), " ")))
+        "words", F.when(reduce(or_, [_holds(phrase) for phrase in telling]), F.split(F.trim("plain"), " ")))
     found = split.withColumns(
         {f"starts_{k}": F.when(_holds(phrase), _starts(words))
          for k, ((_, _, phrase), words) in enumerate(zip(TEMPLATES, rare, strict=True))}

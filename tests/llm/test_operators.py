@@ -204,6 +204,12 @@ def test_license_labels(spark, documents, nothing):
     found = {r.id: (r.n_words, r.phrase_starts, r.labels) for r in licenses.license_labels(files).collect()}
     assert found[1] == (10, [2, 6], ["mit"]) and found[2][2] == ["apache-2"] and found[3][2] == ["cc-by-nc"]
     assert found[4][2] == ["gpl-3"] and found[5] == (0, [], []) and found[6] == (6, [], [])
+    header = ("you can redistribute it and/or modify\n# it under the terms of the GNU {} as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    headers = {("General Public License", "2"): "gpl-2", ("General Public License", "3"): "gpl-3",
+               ("Lesser General Public License", "2.1"): "lgpl", ("Affero General Public License", "3"): "agpl-3"}
+    sources = spark.createDataFrame([(label, header.format(*names)) for names, label in headers.items()], "id string, text string")
+    assert all(r.labels == [r.id] for r in licenses.license_labels(sources).collect())
     assert licenses.license_labels(documents).count() == documents.count() and licenses.license_labels(nothing).count() == 0
 
 
