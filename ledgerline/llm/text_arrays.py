@@ -16,8 +16,8 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 SLICE_BYTES = 1 << 20
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -93,21 +93,29 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         first = last
 
 
-def words(texts: pa.Array) -> Words:
-    raw, offsets = text_bytes(texts)
-    if not len(raw):
-        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
-    raw = _LOWER[raw]
-    inside = ~_SPACE[raw]
-    edge = np.zeros(len(raw) + 1, bool)
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes and ends of the maximal runs of ``inside``, none of which crosses from one text to the next."""
+    edge = np.zeros(len(inside) + 1, bool)
     edge[offsets] = True
     before = np.concatenate(([False], inside[:-1]))
     after = np.concatenate((inside[1:], [False]))
-    starts = np.flatnonzero(inside & (~before | edge[:-1]))
-    ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
+    return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
+
+
+def run_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each run, whatever its place."""
     up, down = POWERS.upto(len(raw))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_VALUE[raw] * up)))
-    return Words(mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets))
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
+def words(texts: pa.Array) -> Words:
+    raw, offsets = text_bytes(texts)
+    if not len(raw):
+        return Words(np.empty(0, np.uint64), np.zeros(len(offsets), np.int64))
+    raw = LOWER[raw]
+    starts, ends = runs(~_SPACE[raw], offsets)
+    return Words(run_hashes(raw, starts, ends), np.searchsorted(starts, offsets))
 
 
 def shingles(found: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
