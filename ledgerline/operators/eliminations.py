@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline import config as C
 from ledgerline.functions.periods import add_months, in_months
 from ledgerline.functions.ranking import sequence_numbers
+from ledgerline.operators.transforms import account_scope
 
 IN_YEAR_COLUMNS = ("unique_lvl", "prim_subj", "date", "year", "bus_line", "category", "rate", "mo_amt", "row_id")
 
@@ -29,12 +30,13 @@ def _series_values(elim: DataFrame) -> DataFrame:
 def eliminations_in_year(elim: DataFrame, months=None, with_row_ids: bool = True) -> DataFrame:
     """Monthly amounts within each year for the selected months, tagged as eliminations.
 
-    The first observation of a year keeps its value, whatever its month; a
-    later one subtracts the previous observation of the same year.  Zero
-    amounts are dropped.  Only dates from January of the first selected
-    year up to the last selected month can matter, so the scan is pruned to
-    them.
+    January keeps its value; a later observation subtracts the previous one
+    of the same year.  A year's first observation after January has nothing
+    to subtract from and gives no row.  Subtotal accounts and zero amounts
+    are dropped.  Only dates from January of the first selected year up to
+    the last selected month can matter, so the scan is pruned to them.
     """
+    elim = account_scope(elim, "eliminations", "subj_name")
     source = elim
     if months is not None and months:
         first = min(months)
@@ -42,12 +44,12 @@ def eliminations_in_year(elim: DataFrame, months=None, with_row_ids: bool = True
         source = elim.where((F.col("date") >= F.lit(dt.date(first.year, 1, 1))) & (F.col("date") < F.lit(after)))
     values = _series_values(source)
     w = Window.partitionBy("unique_lvl", "subj_name", F.year("date")).orderBy("date")
-    monthly = values.withColumn(
-        "mo_amt", (F.col("_value") - F.coalesce(F.lag("_value").over(w), F.lit(0))).cast(C.MONEY))
+    change = F.when(F.month("date") == 1, F.col("_value")).otherwise(F.col("_value") - F.lag("_value").over(w))
+    monthly = values.withColumn("mo_amt", change.cast(C.MONEY))
     kept = monthly.where(in_months("date", months) & (F.col("mo_amt") != 0))
     out = kept.select(
         "unique_lvl", F.col("subj_name").alias("prim_subj"), "date", F.year("date").alias("year"),
-        F.lit(C.ELIMINATION_LINE).alias("bus_line"), F.lit(C.CAT_DIRECT).alias("category"),
+        F.lit(C.ELIMINATION_LINE).alias("bus_line"), F.lit(C.ELIMINATION_LINE).alias("category"),
         F.lit(1).cast(C.RATIO).alias("rate"), "mo_amt")
     if not with_row_ids:
         return out

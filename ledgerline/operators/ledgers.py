@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline import config as C
+from ledgerline.functions.amounts import scaled
 from ledgerline.functions.periods import in_months
 from ledgerline.operators.allocation import (
+    _default_category,
     _rule_rows,
     allocate,
     attributable,
     document_rules,
+    office_to_category,
     rename_lines,
     rules_of,
     spread_pool,
@@ -124,7 +127,7 @@ def other_pnl_ledger(pnl: DataFrame, rules: DataFrame, org: DataFrame, months=No
 
 def allocate_balances(facts: DataFrame, rules: DataFrame, org: DataFrame, rule_class: str,
                       measures: Sequence[str], months=None) -> DataFrame:
-    """Balance ledgers (receivables, inventory, in transit): rule split or the unit's line.
+    """Balance ledgers: rule split or the unit's line.
 
     Rule categories name office tiers and are read as direct or indirect
     attribution.  No residual and no pool spread.  Every measure column is
@@ -151,12 +154,33 @@ def stock_rules(stock: DataFrame) -> DataFrame:
     return stock.select("source_no", "class", "rules").distinct().select("source_no", "class", F.inline("rules"))
 
 
-def allocate_inventory(inventory, rules, org, months=None) -> DataFrame:
-    return allocate_balances(inventory, rules, org, C.CLASS_INVENTORY, C.INVENTORY_MEASURES, months)
+def allocate_stock(stock: DataFrame, org: DataFrame, measures: Sequence[str], months=None) -> DataFrame:
+    """Stock balances split by the rules each row carries, or at its unit's line where it has none.
 
-
-def allocate_in_transit(in_transit, rules, org, months=None) -> DataFrame:
-    return allocate_balances(in_transit, rules, org, C.CLASS_IN_TRANSIT, C.IN_TRANSIT_MEASURES, months)
+    A number that returns in another month with other rules follows those there.  Rules stay in their
+    row, so nothing is shuffled.
+    """
+    scoped = attributable(stock.where(in_months("acct_period", months)))
+    joined = scoped.join(org.select(F.col("unique_lvl").alias("_org_unit"), F.col("bus_line").alias("_org_line")),
+                         F.col("unique_lvl") == F.col("_org_unit"), "left")
+    own = F.transform("rules", lambda rule: F.struct(
+        rule["unique_lvl"].alias("_unit"), rule["bus_line"].alias("bus_line"),
+        office_to_category(rule["category"]).alias("category"), rule["rate"].cast(C.RATIO).alias("rate")))
+    default = F.array(F.struct(
+        F.col("unique_lvl").alias("_unit"), F.col("_org_line").alias("bus_line"),
+        _default_category(F.col("_org_line"), C.POOL_LINE).alias("category"), F.lit(1).cast(C.RATIO).alias("rate")))
+    split = joined.select("*", F.inline(F.when(F.size("rules") > 0, own).otherwise(default)))
+    return split.select(
+        "source_no", F.col("_unit").alias("unique_lvl"), F.col("unique_lvl").alias("source_lvl"), "bus_line", "category",
+        "acct_period", "rate", *[scaled(F.col(m), F.col("rate")).alias(m) for m in measures])
+
+
+def allocate_inventory(stock: DataFrame, org: DataFrame, months=None) -> DataFrame:
+    return allocate_stock(stock.where(F.col("class") == C.CLASS_INVENTORY), org, C.INVENTORY_MEASURES, months)
+
+
+def allocate_in_transit(stock: DataFrame, org: DataFrame, months=None) -> DataFrame:
+    return allocate_stock(stock.where(F.col("class") == C.CLASS_IN_TRANSIT), org, C.IN_TRANSIT_MEASURES, months)
 
 
 def rate_totals(rules: DataFrame, keys: Sequence[str] = ("source_no", "class")) -> DataFrame:

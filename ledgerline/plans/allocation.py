@@ -58,14 +58,12 @@ def receivable_allocation(spark: SparkSession, root: str, start_month=None, end_
     return L.allocate_receivables(w.receivable_docs, w.alloc_rules, w.org_units, months)
 
 
-def _stock(spark: SparkSession, root: str, stock_class: str, strict: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Stock balances of one class, their own split rules, and the units."""
+def _stock(spark: SparkSession, root: str, stock_class: str, strict: bool) -> tuple[DataFrame, DataFrame]:
+    """Stock balances, whose rules of one class are checked first in a strict run, and the units."""
     w = Warehouse(spark, root)
-    stock = w.stock_docs.where(F.col("class") == stock_class)
-    rules = L.stock_rules(stock)
     if strict:
-        L.enforce_rate_check(rules, [stock_class])
-    return stock.drop("class", "rules"), rules, w.org_units
+        L.enforce_rate_check(L.stock_rules(w.stock_docs), [stock_class])
+    return w.stock_docs, w.org_units
 
 
 def inventory_allocation(spark: SparkSession, root: str, start_month=None, end_month=None,

@@ -159,10 +159,11 @@ def test_eliminations_monthly_amounts(spark):
 
 
 def test_eliminations_missing_january(spark):
-    elim = elim_frame(spark, [(dt.date(2024, 12, 1), 900), (dt.date(2025, 2, 1), 50), (dt.date(2025, 2, 1), None)])
+    elim = elim_frame(spark, [(dt.date(2024, 12, 1), 900), (dt.date(2025, 2, 1), 50), (dt.date(2025, 2, 1), None),
+                              (dt.date(2025, 3, 1), 80)])
     in_year = {r.date: r.mo_amt for r in E.eliminations_in_year(elim).collect()}
     history = {r.date: r.offset_num for r in E.eliminations_history(elim).collect()}
-    assert in_year[dt.date(2025, 2, 1)] == D(50)
+    assert in_year == {dt.date(2025, 3, 1): D(30)}
     assert history[dt.date(2025, 2, 1)] == D(-850)
 
 
