@@ -67,9 +67,9 @@ class Lookup:
 
 
 def plan_date(year: Column, period: Column) -> Column:
-    """The 1st of the plan month from a year and a month label such as ``7月份``."""
+    """The 1st of the plan month from a year and a month label such as ``7月份``; null for anything else."""
     month = F.regexp_extract(period, r"^\s*(\d{1,2})\s*月份\s*$", 1)
-    return F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+    return F.try_to_date(F.concat_ws("-", year, F.nullif(month, F.lit("")), F.lit("1")), "y-M-d")
 
 
 def _for_year_version(feed: DataFrame, year: str, version: str) -> DataFrame:

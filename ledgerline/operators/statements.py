@@ -119,9 +119,8 @@ def saved_ledger_rows(rows: DataFrame, ledger: str) -> DataFrame:
     ).where(F.col("mo_amt").isNotNull())
 
 
-def business_line_ledger(revenue_lines: DataFrame, expense: DataFrame, other: DataFrame,
-                         in_year_eliminations: DataFrame) -> DataFrame:
-    """Pre-spread revenue, post-spread expense, other P&L and in-year eliminations in one ledger.
+def allocated_postings(revenue_lines: DataFrame, expense: DataFrame) -> DataFrame:
+    """Pre-spread revenue and post-spread expense in the stored ledger layout.
 
     Revenue enters before the pool spread: its pool rows reach business
     lines through the shared-P&L journals instead.
@@ -130,23 +129,28 @@ def business_line_ledger(revenue_lines: DataFrame, expense: DataFrame, other: Da
     exp = saved_ledger_rows(
         expense.drop("date").withColumnRenamed("acct_period", "date").withColumnRenamed("exp_amt", "mo_amt"),
         C.LEDGER_EXPENSE)
+    return rev.unionByName(exp)
+
+
+def business_line_ledger(revenue_lines: DataFrame, expense: DataFrame, other: DataFrame,
+                         in_year_eliminations: DataFrame) -> DataFrame:
+    """Revenue, expense, other P&L and in-year eliminations of all business lines in one ledger."""
     oth = saved_ledger_rows(other, C.LEDGER_OTHER)
     elim = saved_ledger_rows(in_year_eliminations.withColumn("source_lvl", F.col("unique_lvl")),
                              C.LEDGER_ELIMINATION)
-    return rev.unionByName(exp).unionByName(oth).unionByName(elim)
+    return allocated_postings(revenue_lines, expense).unionByName(oth).unionByName(elim)
 
 
-def line_statement(stored: DataFrame) -> DataFrame:
-    """The business-line statement from rows in the stored ledger layout, journals included.
+def line_rows(stored: DataFrame) -> DataFrame:
+    """Rows of the business-line statement from rows in the stored ledger layout, journals included.
 
     Subtotal and memo accounts are left out, as are null and zero amounts.
     """
     scoped = nonzero_amounts(account_scope(stored, "line_statement"), "mo_amt")
-    rows = scoped.select(*[c for c in LINE_KEYS if c != "period"], month_start("date").alias("period"),
+    return scoped.select(*[c for c in LINE_KEYS if c != "period"], month_start("date").alias("period"),
                          "prim_subj", F.col("mo_amt").alias("amt"))
-    return profit_statement(rows, LINE_KEYS).select(*LINE_KEYS, "prim_subj", "kind", "amt")
 
 
-def business_line_profit(ledger: DataFrame, journals: DataFrame) -> DataFrame:
-    """The business-line statement from the ledger and its journals (in the other-P&L layout)."""
-    return line_statement(saved_ledger_rows(journals, "journal").unionByName(ledger))
+def line_statement(stored: DataFrame) -> DataFrame:
+    """The business-line statement from rows in the stored ledger layout, journals included."""
+    return profit_statement(line_rows(stored), LINE_KEYS).select(*LINE_KEYS, "prim_subj", "kind", "amt")

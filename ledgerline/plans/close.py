@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+import zlib
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +17,9 @@ from ledgerline.operators import journals as J
 from ledgerline.operators import ledgers as L
 from ledgerline.operators import statements as S
 from ledgerline.operators.allocation import spread_pool
-from ledgerline.plans.publish import publish_months
+from ledgerline.plans.publish import RecordedSteps, publish_months
 from ledgerline.plans.rates import carry_forward_rates, read_rate_table, sync_budget_rates, write_rate_table
-from ledgerline.session import checkpoint_root, reliable_checkpoint, scratch_path
+from ledgerline.session import scratch_path
 from ledgerline.sources.sinks import path_exists
 from ledgerline.sources.tables import Warehouse
 
@@ -31,74 +34,87 @@ def _close_months(w: Warehouse, months):
 
 
 def monthly_close(spark: SparkSession, root: str, start_month=None, end_month=None, target: str | None = None,
-                  budget: DataFrame | None = None) -> DataFrame:
-    """Close a month range: sync rates, allocate, post journals, refresh both statements.
+                  budget: DataFrame | None = None, months: Sequence | None = None, run: str | None = None) -> DataFrame:
+    """Close months: sync rates, allocate six ledgers, post journals, refresh both statements.
 
     Tables written under ``target`` (a new scratch folder when omitted), each
     replaced for the closed months only: ``shared_rates``, ``rule_checks``,
-    ``bus_revenue``, ``bus_expense``, ``bus_receivable``, ``bus_profit_bd``
-    (the business-line ledger with its journals), ``company_profit`` and
-    ``business_line_profit``.  All months run in one plan, and independent
-    steps run as concurrent jobs.  Returns the
-    published business-line statement of the closed months.
+    ``bus_revenue``, ``bus_expense``, ``bus_receivable``, ``bus_inventory``,
+    ``bus_in_transit``, ``bus_profit_bd`` (the business-line ledger with its
+    journals), ``company_profit`` and ``business_line_profit``.  The months are
+    a range or a list.  All months run in one plan, and independent steps run
+    as concurrent jobs.
+
+    Finished steps are recorded under the name of the ``run``.  A close that was
+    stopped goes on from there when it is started again with the same name,
+    months and target.  Returns the published business-line statement of the
+    closed months.
     """
     w = Warehouse(spark, root)
     out = (target or scratch_path(spark, "monthly-close")).rstrip("/")
-    months = _close_months(w, resolve_months(start_month, end_month))
+    months = _close_months(w, resolve_months(start_month, end_month, months))
+    covered = zlib.crc32(",".join(map(str, months)).encode())
+    steps = RecordedSteps(spark, f"{out}/_runs/{run or uuid.uuid4().hex[:12]}-{covered:08x}")
 
     rates_path = f"{out}/shared_rates"
-    if not path_exists(spark, rates_path):
-        write_rate_table(w.line_rates, rates_path)
-    if budget is not None:
-        sync_budget_rates(budget, rates_path, min(months), max(months))
-    carry_forward_rates(rates_path, spark, months)
-    rates = read_rate_table(spark, rates_path)
 
-    checkpoint_root(spark)
+    def rates_step() -> None:
+        if not path_exists(spark, rates_path):
+            write_rate_table(w.line_rates, rates_path)
+        if budget is not None:
+            sync_budget_rates(budget, rates_path, min(months), max(months))
+        carry_forward_rates(rates_path, spark, months)
+
+    steps.once("rates_synced", rates_step)
+    rates = read_rate_table(spark, rates_path)
 
     def rule_checks() -> None:
-        L.rate_check(w.alloc_rules).write.mode("overwrite").parquet(f"{out}/rule_checks")
+        checked = L.rate_check(w.alloc_rules.unionByName(L.stock_rules(w.stock_docs)))
+        checked.write.mode("overwrite").parquet(f"{out}/rule_checks")
+
+    def publish(name: str, build: Callable[[], DataFrame], date_col: str = "acct_period") -> None:
+        steps.once(f"{name}_published", lambda: publish_months(build(), f"{out}/{name}", date_col, months))
 
     def revenue_step() -> DataFrame:
-        revenue = reliable_checkpoint(L.revenue_lines(w.revenue_docs, w.alloc_rules, w.org_units, months))
-        spread = spread_pool(revenue, rates, date_col="acct_period",
-                             amounts=("mo_amt", "orig_curr_amt", "tax_amt")).select(*L.REVENUE_OUTPUT)
-        publish_months(spread, f"{out}/bus_revenue", "acct_period", months)
+        revenue = steps.table("revenue", lambda: L.revenue_lines(w.revenue_docs, w.alloc_rules, w.org_units, months))
+        publish("bus_revenue", lambda: spread_pool(
+            revenue, rates, date_col="acct_period", amounts=("mo_amt", "orig_curr_amt", "tax_amt")).select(*L.REVENUE_OUTPUT))
         return revenue
 
     def expense_step() -> DataFrame:
-        expense = reliable_checkpoint(L.allocate_expense(w.expense_docs, w.alloc_rules, w.org_units, rates, months))
-        publish_months(expense, f"{out}/bus_expense", "acct_period", months)
+        expense = steps.table("expense", lambda: L.allocate_expense(
+            w.expense_docs, w.alloc_rules, w.org_units, rates, months))
+        publish("bus_expense", lambda: expense)
         return expense
 
-    def receivable_step() -> None:
-        receivable = L.allocate_receivables(w.receivable_docs, w.alloc_rules, w.org_units, months)
-        publish_months(receivable, f"{out}/bus_receivable", "acct_period", months)
-
     def other_step() -> DataFrame:
-        return reliable_checkpoint(L.other_pnl_ledger(w.pnl_docs, w.alloc_rules, w.org_units, months,
-                                                      keep_flags=True))
+        return steps.table("other", lambda: L.other_pnl_ledger(
+            w.pnl_docs, w.alloc_rules, w.org_units, months, keep_flags=True))
 
-    def company_step() -> None:
-        company = S.company_profit(S.company_ledger(w.revenue_docs, w.expense_docs, w.pnl_docs, w.elim_balances,
-                                                    months))
-        publish_months(company, f"{out}/company_profit", "period", months)
+    def company_statement() -> DataFrame:
+        return S.company_profit(S.company_ledger(w.revenue_docs, w.expense_docs, w.pnl_docs, w.elim_balances, months))
+
+    def line_ledger() -> DataFrame:
+        in_year = E.eliminations_in_year(w.elim_balances, months, with_row_ids=False)
+        ledger = S.business_line_ledger(revenue, expense, other.select(*L.OTHER_OUTPUT), in_year)
+        return ledger.unionByName(S.saved_ledger_rows(J.all_journals(other, w.alloc_rules, rates), "journal"))
 
     # Allocations, rule checks and the company statement do not depend on one
     # another: they run as concurrent jobs.  The business-line ledger waits
     # for the three ledgers it unions, and its statement for the ledger.
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        side = [pool.submit(rule_checks), pool.submit(receivable_step), pool.submit(company_step)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
         revenue_f, expense_f, other_f = pool.submit(revenue_step), pool.submit(expense_step), pool.submit(other_step)
+        side = [
+            pool.submit(steps.once, "rules_checked", rule_checks),
+            pool.submit(publish, "company_profit", company_statement, "period"),
+            pool.submit(publish, "bus_receivable", lambda: L.allocate_receivables(
+                w.receivable_docs, w.alloc_rules, w.org_units, months)),
+            pool.submit(publish, "bus_inventory", lambda: L.allocate_inventory(w.stock_docs, w.org_units, months)),
+            pool.submit(publish, "bus_in_transit", lambda: L.allocate_in_transit(w.stock_docs, w.org_units, months))]
         revenue, expense, other = revenue_f.result(), expense_f.result(), other_f.result()
-        in_year = E.eliminations_in_year(w.elim_balances, months, with_row_ids=False)
-        ledger = S.business_line_ledger(revenue, expense, other.select(*L.OTHER_OUTPUT), in_year)
-        journals = J.all_journals(other, w.alloc_rules, rates)
-        posted = ledger.unionByName(S.saved_ledger_rows(journals, "journal"))
-        publish_months(posted, f"{out}/bus_profit_bd", "date", months)
-
-        stored = spark.read.parquet(f"{out}/bus_profit_bd").where(in_months("date", months)).drop("month")
-        publish_months(S.line_statement(stored), f"{out}/business_line_profit", "period", months)
+        publish("bus_profit_bd", line_ledger, "date")
+        publish("business_line_profit", lambda: S.line_statement(
+            spark.read.parquet(f"{out}/bus_profit_bd").where(in_months("date", months)).drop("month")), "period")
         for future in side:
             future.result()
     return spark.read.parquet(f"{out}/business_line_profit").where(in_months("period", months)).drop("month")

@@ -140,11 +140,15 @@ def _line_ledger_and_journals(w: Warehouse, months):
     return ledger, journals
 
 
+def posted_line_ledger(w: Warehouse, months) -> DataFrame:
+    """The business-line ledger with its journals, in the stored layout."""
+    ledger, journals = _line_ledger_and_journals(w, months)
+    return S.saved_ledger_rows(journals, "journal").unionByName(ledger)
+
+
 def business_line_profit(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:
     """Business-line statement: account totals and profit indicators per line, entity, unit and month."""
-    w = Warehouse(spark, root)
-    ledger, journals = _line_ledger_and_journals(w, resolve_months(start_month, end_month))
-    return S.business_line_profit(ledger, journals)
+    return S.line_statement(posted_line_ledger(Warehouse(spark, root), resolve_months(start_month, end_month)))
 
 
 def profit_refresh(spark: SparkSession, root: str, start_month=None, end_month=None,

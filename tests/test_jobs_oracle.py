@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.plans import allocation, loads, monitoring, rates, recon, statements, streams
+from ledgerline.plans import allocation, comparisons, loads, monitoring, rates, recon, statements, streams
 from ledgerline.plans.reference_sql import reference_sql
 from tests.oracle import assert_matches, duck
 
@@ -49,6 +50,11 @@ CASES = [
     (recon, "ranked_differences"),
     (recon, "recon_publish"),
     (recon, "recon_config"),
+    (comparisons, "plan_revision"),
+    (comparisons, "plan_variance"),
+    (comparisons, "profit_bridge"),
+    (comparisons, "restated_close"),
+    (comparisons, "open_differences"),
     (monitoring, "late_postings"),
     (monitoring, "restated_months"),
     (monitoring, "duplicate_postings"),
@@ -70,3 +76,12 @@ def test_job_matches_sql(spark, request, folder, module, name):
     df = getattr(module, name)(spark, root)
     n = assert_matches(df, duck(root), reference_sql(name))
     assert n > 0
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_business_line_statement_matches_sql(spark, request, folder):
+    """Per month and line, as the statement's finer keys come from the ledgers compared above."""
+    root = request.getfixturevalue(folder)
+    statement = statements.business_line_profit(spark, root)
+    totals = statement.groupBy(F.col("period").alias("month"), "bus_line", "kind", F.col("prim_subj").alias("item")).agg(F.sum("amt").alias("amt"))
+    assert assert_matches(totals, duck(root), reference_sql("line_totals")) > 0
