@@ -99,9 +99,15 @@ class LoadReport:
 
 
 def loaded_months(spark: SparkSession, path: str, month_col: str = "month") -> set:
+    """Months that a partitioned table holds, from the names of its partition folders."""
     if not path_exists(spark, path):
         return set()
-    return {r[0] for r in spark.read.parquet(path).select(month_col).distinct().collect()}
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [entry.getPath().getName() for entry in found]
+    values = [name.removeprefix(f"{month_col}=") for name in names if name.startswith(f"{month_col}=")]
+    return {dt.date.fromisoformat(value) for value in values if value != "__HIVE_DEFAULT_PARTITION__"}
 
 
 def guarded_load(batch: DataFrame, path: str, months: Sequence, *, replace_existing: bool,
@@ -111,29 +117,31 @@ def guarded_load(batch: DataFrame, path: str, months: Sequence, *, replace_exist
     Nothing is written when the batch has no row in the requested months.
     With ``replace_existing`` false, months already in the target are
     skipped; otherwise they are replaced.  Only months present in the batch
-    are written, so an empty month keeps its earlier contents.
+    are written, so an empty month keeps its earlier contents.  The batch is
+    computed once: the write counts the rows of each month as they pass.
     """
     spark = batch.sparkSession
     report = LoadReport(table=table or path)
     requested = sorted({parse_month(m) for m in months})
+    exists = path_exists(spark, path)
     scoped = batch.where(F.col(month_col).isin(*requested))
-    present = sorted(r[0] for r in scoped.select(month_col).distinct().collect())
-    if not present:
-        report.skipped = requested
-        report.reason = "no rows in the requested months"
+    if not requested or not exists and scoped.isEmpty():
+        report.skipped, report.reason = requested, "no rows in the requested months"
         return report
-    existing = loaded_months(spark, path, month_col)
-    if not replace_existing:
-        to_load = [m for m in present if m not in existing]
-    else:
-        to_load = present
-    report.skipped = [m for m in requested if m not in to_load]
-    if not to_load:
-        report.reason = "every month is already loaded"
+    kept = set() if replace_existing else loaded_months(spark, path, month_col)
+    wanted = [month for month in requested if month not in kept]
+    if not wanted:
+        report.skipped, report.reason = requested, "every month is already loaded"
         return report
-    _write_partitioned(scoped.where(F.col(month_col).isin(*to_load)), path, [month_col],
-                       "overwrite" if existing else "append")
-    report.loaded = to_load
+    rows = Observation()
+    _write_partitioned(
+        scoped.where(F.col(month_col).isin(*wanted)).observe(
+            rows, F.count(F.lit(1)).alias("all"), *[F.count_if(F.col(month_col) == F.lit(m)).alias(m.isoformat()) for m in wanted]),
+        path, [month_col], "overwrite" if exists else "append")
+    report.loaded = [month for month in wanted if rows.get[month.isoformat()]]
+    report.skipped = [month for month in requested if month not in report.loaded]
+    if not report.loaded:
+        report.reason = "no rows in the requested months" if len(wanted) == len(requested) else "no rows in the months not yet loaded"
     return report
 
 

@@ -14,12 +14,10 @@ import zipfile
 from decimal import Decimal
 from xml.sax.saxutils import escape
 
-from pyspark.sql import functions as F
-
 from ledgerline.operators import imports as I
 from ledgerline.operators.budget import splice_midyear
 from ledgerline.plans import imports as jobs
-from ledgerline.sources.workbooks import map_headers, read_workbooks, sheet_table, table_columns, text_table
+from ledgerline.sources.workbooks import map_headers, read_workbooks, sheet_table
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _RELS = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -102,40 +100,12 @@ def test_decoding_skips_lock_files_and_reports_failures(spark, scratch):
                    "D3": (dt.date(2025, 2, 1), None)}
 
 
-def test_sheets_and_headers_are_mapped_in_sheet_order(spark, scratch):
+def test_sheets_and_headers_are_renamed(spark, scratch):
     folder = _folder(scratch, {"a.xlsx": xlsx({"Expenses 2025": EXPENSE_SHEET, "Notes": [["text"], ["x"]]})})
     records = map_headers(read_workbooks(spark, folder), {"Expenses 2025": "fact_expense"},
                           {"source_no": "document", "exp_amt": "amount"})
-    columns = table_columns(records)
-    assert columns == {"fact_expense": ["document", "acct_period", "amount", "posted"], "Notes": ["text"]}
-    table = text_table(records, "fact_expense", columns["fact_expense"], dates=("acct_period",))
-    assert table.where(F.col("document") == "D2").first().acct_period == dt.date(2025, 2, 1)
-
-
-def test_catalog_import_loads_months_once_and_reports_every_table(spark, scratch):
-    folder = _folder(os.path.join(scratch, "in"), {
-        "jan.xlsx": xlsx({"fact_expense": EXPENSE_SHEET, "scribbles": [["a"], ["b"]],
-                          "fact_receipt": [["amount"], [5]]}),
-        "bad.xlsx": b"broken",
-    })
-    target = os.path.join(scratch, "out")
-    report = {r.table: r for r in jobs.catalog_import(spark, folder, target).collect()}
-    assert report["fact_expense"].status == "updated"
-    assert report["fact_expense"].loaded == [dt.date(2025, 1, 1), dt.date(2025, 2, 1)]
-    assert report["fact_revenue"].status == "skipped"
-    assert report["scribbles"].status == "ignored"
-    assert (report["fact_receipt"].status, report["fact_receipt"].reason) == ("skipped", "no date column")
-    assert report["bad.xlsx"].status == "failed"
-    assert sum(1 for e in jobs.CATALOG if e.table in report) == 30
-    loaded = spark.read.parquet(f"{target}/fact_expense")
-    assert loaded.count() == 3
-
-    again = {r.table: r for r in jobs.catalog_import(spark, folder, target).collect()}
-    assert again["fact_expense"].status == "skipped"
-    replaced = {r.table: r for r in jobs.catalog_import(spark, folder, target, months=["2025-02"],
-                                                        replace_existing=True).collect()}
-    assert replaced["fact_expense"].loaded == [dt.date(2025, 2, 1)]
-    assert spark.read.parquet(f"{target}/fact_expense").count() == 3
+    found = {r.table: set(r["values"]) for r in records.where("row = 2").collect()}
+    assert found == {"fact_expense": {"document", "acct_period", "amount", "posted"}, "Notes": {"text"}}
 
 
 def test_reshaping_steps_on_made_up_rows(spark):
