@@ -1,226 +1,166 @@
-"""Budgets: extract planning feeds, map every dimension strictly, publish annual or mid-year batches.
-
-Feeds are wide planning exports keyed by year, a month label such as
-``7月份`` and a source version.  Every dimension code must be found in its
-lookup; the first lookup with misses writes the unmapped rows to a CSV
-folder and stops the job, so nothing is published with holes.  Lookups are
-small dimension tables, joined by broadcast after a size check, and a
-lookup with a repeated key is rejected instead of multiplying rows.
+"""Budgets: extract planning feeds, map every code strictly, and shape six budgets.
+
+All feeds are rows of one planning table.  Each feed uses codes of some dimensions, and every code must have a
+target.  All dimensions are looked up in one pass, which marks the codes it misses; the rows are saved while the
+misses are counted, so nothing is computed twice.  With misses, the rows of the first failing dimension are exported
+and the job stops before anything is published.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline import config as C
 from ledgerline.operators.transforms import recode
+from ledgerline.session import scratch_path
 
 PENDING_LINE = "待分摊业务线"  # plan line for amounts still to be spread; published as eliminations
 DEFAULT_ASSET_TYPE = "默认成员"  # asset type of expense plan rows that leave it blank
 VOLUME_ACCOUNT = "BA0116"  # the transaction-volume account kept from the volume feed
-PROFIT_EXCLUDED_ACCOUNT = "ARPT0122"  # profit-plan account left out of the profit budget
+PROFIT_EXCLUDED_ACCOUNT = "ARPT0122"  # check figure left out of the profit budget
 NEGATED_COST_ACCOUNTS = ("BA01050302", "BA01051404")  # income-plan accounts booked as negative cost
 VOLUME_UNIT = 10000  # volume plans are in units of ten thousand
 # Retired business-line names and the names they are published under.
 RETIRED_LINES = {"能源硬件（禁用）": "能源硬件", "政府消费券（禁用）": "政府消费券"}
-# Product names of the volume plan and their product codes.
-VOLUME_PRODUCT_CODES = {
-    "POS+": "1001",
-    "立刷": "2001",
-    "立刷电签版": "2101",
-    "立刷商户版": "2004",
-    "立刷微电签": "2103",
-    "全球收单业务": "3001",
-    "全球收款业务": "3002",
-}
 REVENUE_MARK = "收入"
 
+#: Dimensions in the order in which misses are reported: name in the lookup table, and the plan column with the code.
+DIMENSIONS = {
+    "customer": ("客户", "cust_code"), "expense": ("费用", "expense_key"), "indicator": ("指标", "ind_code"),
+    "org": ("组织", "org_code"), "product": ("产品", "prod_code"), "volume_product": ("流水产品", "prod_name"),
+}
+#: The dimensions whose codes each feed uses.
+FEED_DIMENSIONS = {
+    "expense": ("expense", "org"), "income": ("customer", "indicator", "org", "product"), "headcount": ("org",),
+    "volume": ("volume_product",), "profit": ("indicator", "org"), "rates": (),
+}
+
 
 class UnmappedCodesError(ValueError):
-    """A dimension lookup missed codes; the misses were exported before stopping."""
+    """A dimension lookup missed codes; the rows that hold them were exported before stopping."""
 
-    def __init__(self, dimension: str, path: str | None):
+    def __init__(self, dimension: str, path: str):
         self.dimension = dimension
         self.path = path
         super().__init__(f"unmapped {dimension} codes; rows exported to {path}")
 
 
-@dataclass(frozen=True)
-class Lookup:
-    """One strict dimension lookup.
-
-    ``values`` are the lookup columns added to matching rows.  A row misses
-    when no lookup key matches, or, with ``test_value``, when that mapped
-    column is null.
-    """
-
-    dimension: str
-    column: str
-    table: DataFrame
-    key: str
-    values: tuple[str, ...]
-    test_value: str | None = None
-
-
 def plan_date(year: Column, period: Column) -> Column:
     """The 1st of the plan month from a year and a month label such as ``7月份``; null for anything else."""
     month = F.regexp_extract(period, r"^\s*(\d{1,2})\s*月份\s*$", 1)
     return F.try_to_date(F.concat_ws("-", year, F.nullif(month, F.lit("")), F.lit("1")), "y-M-d")
 
 
-def _for_year_version(feed: DataFrame, year: str, version: str) -> DataFrame:
-    return feed.where((F.col("year") == F.lit(str(year))) & (F.col("version") == F.lit(version)))
-
+def extract_plan(plan_lines: DataFrame, year: str, source_version: str, feeds: Sequence[str] = tuple(FEED_DIMENSIONS)) -> DataFrame:
+    """Planning rows of a year and source version with their date and expense key.
 
-def extract_feeds(feeds: Mapping[str, DataFrame], year: str, source_version: str) -> dict[str, DataFrame]:
-    """Filter the six planning feeds to a year and source version and derive their keys.
-
-    Dates come from year and month label; the expense key is department
-    attribute, asset type (blank as the default member) and account code;
-    the pending line becomes eliminations in expense, income and profit; the
-    volume feed keeps only its volume account and the profit feed drops its
-    excluded account.  Rate plans turn their line columns into rows.
+    The expense key is department attribute, asset type (blank is the default member) and account code.  The pending
+    line becomes eliminations in expense, income and profit.  The volume feed keeps only its volume account, and the
+    profit feed leaves out its check figure.
+    """
+    feed, blank = F.col("feed"), F.col("asset_type").isNull() | (F.col("asset_type") == "")
+    rows = plan_lines.where(
+        feed.isin(*feeds) & (F.col("year") == str(year)) & (F.col("version") == source_version)
+        & ((feed != "volume") | F.col("subj_code").eqNullSafe(VOLUME_ACCOUNT))
+        & ((feed != "profit") | ~F.col("ind_code").eqNullSafe(PROFIT_EXCLUDED_ACCOUNT)))
+    key = F.concat("dept_attr", F.lit("-"), F.when(blank, F.lit(DEFAULT_ASSET_TYPE)).otherwise(F.col("asset_type")), F.lit("-"), "subj_code")
+    return rows.withColumns({
+        "date": plan_date(F.col("year"), F.col("period")), "expense_key": F.when(feed == "expense", key),
+        "bus_line": F.when(feed.isin("expense", "income", "profit"), recode(F.col("bus_line"), {PENDING_LINE: C.ELIMINATION_LINE}))
+        .otherwise(F.col("bus_line"))})
+
+
+def map_codes(plan: DataFrame, code_maps: DataFrame) -> DataFrame:
+    """``plan`` with one struct column for each dimension, and ``missed``, the dimensions whose code has no entry.
+
+    An org must also have a target.  Dimensions that a feed does not use stay null.
     """
-    out: dict[str, DataFrame] = {}
-    pending = {PENDING_LINE: C.ELIMINATION_LINE}
-    if "expense" in feeds:
-        f = _for_year_version(feeds["expense"], year, source_version)
-        asset = F.when(F.col("asset_type").isNull() | (F.col("asset_type") == ""), F.lit(DEFAULT_ASSET_TYPE)) \
-            .otherwise(F.col("asset_type"))
-        out["expense"] = f.withColumn("asset_type", asset).withColumn(
-            "expense_key", F.concat(F.col("dept_attr"), F.lit("-"), asset, F.lit("-"), F.col("account_code"))
-        ).withColumn("date", plan_date(F.col("year"), F.col("period"))) \
-            .withColumn("line_name", recode(F.col("line_name"), pending))
-    if "headcount" in feeds:
-        f = _for_year_version(feeds["headcount"], year, source_version)
-        out["headcount"] = f.withColumn("date", plan_date(F.col("year"), F.col("period")))
-    if "income" in feeds:
-        f = _for_year_version(feeds["income"], year, source_version)
-        out["income"] = f.withColumn("date", plan_date(F.col("year"), F.col("period"))) \
-            .withColumn("line_name", recode(F.col("line_name"), pending))
-    if "volume" in feeds:
-        f = _for_year_version(feeds["volume"], year, source_version)
-        codes = F.create_map(*[F.lit(x) for kv in VOLUME_PRODUCT_CODES.items() for x in kv])
-        out["volume"] = f.where(F.col("account_code") == VOLUME_ACCOUNT) \
-            .withColumn("date", plan_date(F.col("year"), F.col("period"))) \
-            .withColumn("product_code", F.try_element_at(codes, F.col("product_name")))
-    if "profit" in feeds:
-        f = _for_year_version(feeds["profit"], year, source_version)
-        out["profit"] = f.where(F.col("account_code") != PROFIT_EXCLUDED_ACCOUNT) \
-            .withColumn("date", plan_date(F.col("year"), F.col("period"))) \
-            .withColumn("line_name", recode(F.col("line_name"), pending))
-    if "rate" in feeds:
-        f = _for_year_version(feeds["rate"], year, source_version)
-        lines = [c for c in f.columns if c not in ("year", "version", "indicator")]
-        out["rate"] = f.select("indicator", *[F.col(c).cast(C.RATIO).alias(c) for c in lines]) \
-            .unpivot(["indicator"], lines, "bus_line", "amt")
-    return out
-
-
-def _reject_duplicate_keys(lookup: Lookup) -> None:
-    repeated = lookup.table.groupBy(lookup.key).count().where(F.col("count") > 1)
-    if not repeated.isEmpty():
-        raise ValueError(f"the {lookup.dimension} lookup repeats keys, e.g. {repeated.limit(5).collect()}")
-
-
-def export_rejects(rows: DataFrame, reject_dir: str | None, dimension: str) -> str | None:
-    """Write unmapped rows as one header CSV folder per dimension; returns its path."""
-    if reject_dir is None:
-        return None
-    path = f"{reject_dir.rstrip('/')}/unmapped_{dimension}"
-    rows.write.mode("overwrite").option("header", True).csv(path)
-    return path
-
-
-def strict_mapping(df: DataFrame, lookups: Sequence[Lookup], reject_dir: str | None = None) -> DataFrame:
-    """Join each lookup in order; the first with misses exports them and raises."""
-    out = df
-    for lookup in lookups:
-        _reject_duplicate_keys(lookup)
-        probe = F.lit(True).alias("_found")
-        table = lookup.table.select(
-            F.col(lookup.key).alias("_lookup_key"), *[F.col(v) for v in lookup.values], probe)
-        joined = out.join(table, F.col(lookup.column) == F.col("_lookup_key"), "left")
-        missing = F.col("_found").isNull()
-        if lookup.test_value is not None:
-            missing = missing | F.col(lookup.test_value).isNull()
-        misses = joined.where(missing)
-        if not misses.isEmpty():
-            path = export_rejects(misses.select(*out.columns), reject_dir, lookup.dimension)
-            raise UnmappedCodesError(lookup.dimension, path)
-        out = joined.drop("_lookup_key", "_found")
-    return out
-
-
-def expense_budget(extracted: DataFrame, lookups: Mapping[str, Lookup], version: str,
-                   reject_dir: str | None = None) -> DataFrame:
-    """Expense plan mapped to expense items, P&L accounts and org units; account names cut to four characters.
-
-    The expense lookup adds ``item_code``, ``item_name``, ``pnl_code`` and ``pnl_name``.
+    out, missed = plan, []
+    for name, (dimension, column) in DIMENSIONS.items():
+        used = F.col("feed").isin(*[feed for feed, dimensions in FEED_DIMENSIONS.items() if name in dimensions])
+        lookup = code_maps.where(F.col("dimension") == dimension).select(
+            F.col("code").alias("_code"), F.struct("target", "class_1", "class_2").alias(name))
+        out = out.join(lookup, used & (F.col(column) == F.col("_code")), "left").drop("_code")
+        found = F.col(name)["target"] if name == "org" else F.col(name)
+        missed.append(F.when(used & found.isNull(), F.lit(name)))
+    return out.withColumn("missed", F.array_compact(F.array(*missed)))
+
+
+def strict_mapping(plan: DataFrame, code_maps: DataFrame, reject_dir: str | None = None) -> DataFrame:
+    """``map_codes``, saved; if codes are missed, the rows of the first failing dimension are exported and the job stops.
+
+    Rows are exported as text with a header, in a folder named after the dimension under ``reject_dir`` (a new scratch
+    folder if none is given).
     """
-    mapped = strict_mapping(extracted, [lookups["expense"], lookups["org"]], reject_dir)
-    return mapped.select(
-        "org_code", "unique_lvl", "line_code", F.col("line_name").alias("bus_line"),
-        F.col("pnl_code").alias("account_code"), F.substring("pnl_name", 1, 4).alias("account_name"),
-        "item_code", "item_name", "project", "note",
-        "date", F.col("value").cast(C.MONEY).alias("amount"), F.lit(version).alias("version"))
+    spark, misses = plan.sparkSession, Observation()
+    path = scratch_path(spark, "mapped-plan")
+    map_codes(plan, code_maps).observe(
+        misses, *[F.count_if(F.array_contains("missed", name)).alias(name) for name in DIMENSIONS]).write.parquet(path)
+    mapped = spark.read.parquet(path)
+    for name in DIMENSIONS:
+        if misses.get[name]:
+            rejected = f"{(reject_dir or scratch_path(spark, 'rejects')).rstrip('/')}/unmapped_{name}"
+            rows = mapped.where(F.array_contains("missed", name)).select(*plan.columns)
+            rows.write.mode("overwrite").option("header", True).csv(rejected)
+            raise UnmappedCodesError(name, rejected)
+    return mapped.drop("missed")
+
 
+def _budget(mapped: DataFrame, feed: str, version: str, *columns: str | Column) -> DataFrame:
+    return mapped.where(F.col("feed") == feed).select(*columns, F.lit(version).alias("version"))
 
-def income_budget(extracted: DataFrame, lookups: Mapping[str, Lookup], version: str,
-                  reject_dir: str | None = None) -> DataFrame:
-    """Income plan mapped to customer, indicator, org and product; revenue or cost by indicator name.
+
+def expense_budget(mapped: DataFrame, version: str) -> DataFrame:
+    """Expense plan by unit, account (the first four characters of its name) and expense item."""
+    return _budget(mapped, "expense", version, "org_code", F.col("org.target").alias("unique_lvl"), "bus_line",
+                   F.substring("expense.target", 1, 4).alias("account_name"), F.col("expense.class_1").alias("item_code"),
+                   "note", "date", F.col("amt").alias("amount"))
+
+
+def income_budget(mapped: DataFrame, version: str) -> DataFrame:
+    """Income plan by customer, indicator, unit and product; revenue or cost by the indicator's name.
 
     Two fixed accounts are negated and booked as cost.
     """
-    order = [lookups["customer"], lookups["indicator"], lookups["org"], lookups["product"]]
-    mapped = strict_mapping(extracted, order, reject_dir)
-    negated = F.col("account_code").isin(*NEGATED_COST_ACCOUNTS)
-    account = F.when(negated, F.lit(C.ACC_COST)).when(F.col("account_name").contains(REVENUE_MARK),
-                                                       F.lit(C.ACC_REVENUE)).otherwise(F.lit(C.ACC_COST))
-    amount = F.when(negated, -F.col("value")).otherwise(F.col("value")).cast(C.MONEY)
-    return mapped.select(
-        "org_code", "org_name", "unique_lvl", "cust_code", "cust_name", "cust_category", "region", "product_code",
-        "product_name", "product_group", F.col("account_code").alias("indicator_code"),
-        F.col("account_name").alias("indicator_name"), "revenue_major", account.alias("account"), "line_code",
-        F.col("line_name").alias("bus_line"), "date", amount.alias("amount"), F.lit(version).alias("version"))
-
-
-def headcount_budget(extracted: DataFrame, lookups: Mapping[str, Lookup], version: str,
-                     reject_dir: str | None = None) -> DataFrame:
-    """Headcount plan mapped to org units, month-end heads per org and line."""
-    mapped = strict_mapping(extracted, [lookups["org"]], reject_dir)
-    return mapped.select(
-        "org_code", "org_name", "dept_name", "unique_lvl", "line_code", F.col("line_name").alias("bus_line"), "date",
-        F.col("month_end_heads").cast(C.MONEY).alias("heads"), F.lit(version).alias("version"))
-
-
-def volume_budget(extracted: DataFrame, version: str, reject_dir: str | None = None) -> DataFrame:
-    """Volume plan with product names mapped strictly to codes, converted from units of ten thousand."""
-    misses = extracted.where(F.col("product_code").isNull())
-    if not misses.isEmpty():
-        raise UnmappedCodesError("volume_product", export_rejects(misses, reject_dir, "volume_product"))
-    return extracted.select(
-        "org_name", "product_name", "product_code", "note", "date",
-        (F.col("value") * VOLUME_UNIT).cast(C.MONEY).alias("amount"), F.lit(version).alias("version"))
-
-
-def profit_budget(extracted: DataFrame, lookups: Mapping[str, Lookup], version: str,
-                  reject_dir: str | None = None) -> DataFrame:
-    """Profit plan with indicators mapped to accounts and orgs to units."""
-    mapped = strict_mapping(extracted, [lookups["indicator"], lookups["org"]], reject_dir)
-    return mapped.select(
-        "org_code", "unique_lvl", "line_code", F.col("line_name").alias("bus_line"), "account", "date",
-        F.col("value").cast(C.MONEY).alias("amount"), F.lit(version).alias("version"))
-
-
-def rate_budget(extracted: DataFrame, version: str) -> DataFrame:
-    """Rate plan rows (indicator, line, amount), nulls kept; no mapping."""
-    return extracted.select("indicator", "bus_line", F.col("amt").cast(C.RATIO).alias("amt"),
-                            F.lit(version).alias("version"))
+    negated = F.col("ind_code").isin(*NEGATED_COST_ACCOUNTS)
+    revenue = ~negated & F.col("indicator.class_1").contains(REVENUE_MARK)
+    return _budget(
+        mapped, "income", version, "org_code", F.col("org.target").alias("unique_lvl"), "cust_code", F.col("customer.target").alias("cust_name"),
+        F.col("customer.class_1").alias("cust_category"), F.col("customer.class_2").alias("region"), F.col("prod_code").alias("product_code"),
+        F.col("product.target").alias("product_name"), F.col("ind_code").alias("indicator_code"), F.col("indicator.class_1").alias("indicator_name"),
+        F.when(revenue, F.lit(C.ACC_REVENUE)).otherwise(F.lit(C.ACC_COST)).alias("account"), "bus_line", "date",
+        F.when(negated, -F.col("amt")).otherwise(F.col("amt")).cast(C.MONEY).alias("amount"))
+
+
+def headcount_budget(mapped: DataFrame, version: str) -> DataFrame:
+    """People at month end by unit, department and line."""
+    return _budget(mapped, "headcount", version, "org_code", F.col("org.target").alias("unique_lvl"), "dept_name", "bus_line", "date",
+                   F.col("amt").alias("heads"))
+
+
+def volume_budget(mapped: DataFrame, version: str) -> DataFrame:
+    """Transaction volume by org and product code, converted from units of ten thousand."""
+    return _budget(mapped, "volume", version, "org_name", F.col("prod_name").alias("product_name"),
+                   F.col("volume_product.target").alias("product_code"), "date", (F.col("amt") * VOLUME_UNIT).cast(C.MONEY).alias("amount"))
+
+
+def profit_budget(mapped: DataFrame, version: str) -> DataFrame:
+    """Profit plan by unit, line and account or indicator."""
+    return _budget(mapped, "profit", version, "org_code", F.col("org.target").alias("unique_lvl"), "bus_line",
+                   F.col("indicator.target").alias("account"), "date", F.col("amt").alias("amount"))
+
+
+def rate_budget(mapped: DataFrame, version: str) -> DataFrame:
+    """Yearly rates by indicator and line; missing rates stay null."""
+    return _budget(mapped, "rates", version, F.col("ind_code").alias("indicator"), "bus_line", F.col("amt").cast(C.RATIO).alias("amt"))
+
+
+#: How each feed becomes a budget.
+BUDGETS = {"expense": expense_budget, "income": income_budget, "headcount": headcount_budget, "volume": volume_budget,
+           "profit": profit_budget, "rates": rate_budget}
 
 
 def recode_retired_lines(df: DataFrame) -> DataFrame:

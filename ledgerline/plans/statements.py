@@ -18,6 +18,7 @@ from ledgerline.operators import transforms as T
 from ledgerline.operators.allocation import attributable, office_to_category
 from ledgerline.plans.publish import publish_statements, published_months
 from ledgerline.session import reliable_checkpoint, scratch_path
+from ledgerline.sources.sinks import switch_table
 from ledgerline.sources.tables import Warehouse
 
 
@@ -105,10 +106,14 @@ def eliminations_in_year(spark: SparkSession, root: str, start_month=None, end_m
     return E.eliminations_in_year(Warehouse(spark, root).elim_balances, resolve_months(start_month, end_month))
 
 
-def eliminations_history(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:
-    """Monthly eliminations over all history; the selected months are returned."""
-    out = E.eliminations_history(Warehouse(spark, root).elim_balances)
-    return out.where(in_months("date", resolve_months(start_month, end_month)))
+def eliminations_history(spark: SparkSession, root: str, start_month=None, end_month=None,
+                         table: str = "monthly_eliminations", target: str | None = None) -> DataFrame:
+    """Replace the table of monthly eliminations with those of all history; its rows of the selected months are returned.
+
+    ``target`` is the folder that holds the table's versions (a new scratch folder when omitted).
+    """
+    switch_table(E.eliminations_history(Warehouse(spark, root).elim_balances), table, target or scratch_path(spark, table))
+    return spark.table(table).where(in_months("date", resolve_months(start_month, end_month)))
 
 
 def company_ledger(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:

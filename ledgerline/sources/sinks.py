@@ -153,6 +153,21 @@ def full_refresh(batch: DataFrame, path: str) -> bool:
     return True
 
 
+def switch_table(batch: DataFrame, table: str, folder: str) -> None:
+    """Replace a whole catalog table: write ``batch`` to a new place under ``folder``, then point the table there.
+
+    Until the last step readers see the old rows, also if the run is stopped midway.  Earlier versions stay in the
+    folder for readers that have begun with them.
+    """
+    spark, path = batch.sparkSession, f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    batch.write.parquet(path)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")
+
+
 def append_rows(batch: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     """Append the batch to the table without touching its rows."""
     writer = batch.write.mode("append")

@@ -119,3 +119,15 @@ def test_explanations_match_padded_names(spark):
     notes = spark.createDataFrame([(" A", 1, "timing"), ("B", 3, "old")], "company string, difference int, diff_reason string")
     found = attach_explanations(results, notes, ["company", "difference"]).collect()
     assert {(r.company, r.diff_reason) for r in found} == {("A ", "timing"), ("B", None)}
+
+
+def test_a_stopped_replacement_leaves_the_old_table(spark, scratch):
+    table = "switched_table"
+    sinks.switch_table(spark.range(3), table, scratch)
+    broken = spark.range(5).select(F.raise_error(F.lit("stopped on purpose")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        sinks.switch_table(broken, table, scratch)
+    assert spark.table(table).count() == 3
+    sinks.switch_table(spark.range(7), table, scratch)
+    assert spark.table(table).count() == 7
+    spark.sql(f"DROP TABLE {table}")
