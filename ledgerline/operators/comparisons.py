@@ -49,18 +49,13 @@ def profit_bridge(company_ledger: DataFrame, line_rows: DataFrame) -> DataFrame:
     return sums.withColumn("other_gap", gap.cast(C.MONEY))
 
 
-def restated_profit(line_totals: DataFrame, changed_rows: DataFrame) -> DataFrame:
-    """How rows changed since an earlier close moved each line's profit.
-
-    ``line_totals`` is the statement with all rows per month and line, ``changed_rows`` the statement rows of the
-    changed postings alone.  Amounts add up, so what the earlier close showed is the difference.
-    """
+def restated_profit(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Months, lines and items whose amount differs between two ``month_totals`` of the business lines."""
     keys = ["month", "bus_line", "item"]
-    change = month_totals(changed_rows, "bus_line").select(*keys, F.col("amt").alias("change"))
-    sums = (line_totals.select(*keys, F.col("amt").alias("after_amt")).unionByName(change, allowMissingColumns=True)
-            .groupBy(*keys).agg(_total("after_amt").alias("after_amt"), _total("change").alias("change")))
-    before = (F.col("after_amt") - F.col("change")).cast(C.MONEY)
-    return sums.where(F.col("change") != 0).select(*keys, before.alias("before_amt"), "after_amt", "change")
+    sums = (before.select(*keys, F.col("amt").alias("before_amt"))
+            .unionByName(after.select(*keys, F.col("amt").alias("after_amt")), allowMissingColumns=True)
+            .groupBy(*keys).agg(_total("before_amt").alias("before_amt"), _total("after_amt").alias("after_amt")))
+    return sums.where("before_amt != after_amt").withColumn("change", (F.col("after_amt") - F.col("before_amt")).cast(C.MONEY))
 
 
 def plan_revision(plan_lines: DataFrame, year: str, old_version: str, new_version: str) -> DataFrame:

@@ -98,9 +98,18 @@ def accrual_special_journal(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     return _accrual_special_from_sums(pool_sums(ledger, F.col("_has_accrual_special")), rules)
 
 
-def all_journals(ledger: DataFrame, rules: DataFrame, rates: DataFrame) -> DataFrame:
-    """All three journal kinds from one aggregation of the ledger's pool rows."""
-    sums = pool_sums(ledger)
+def ledger_journals(stored: DataFrame, rules: DataFrame, rates: DataFrame) -> DataFrame:
+    """All three journal kinds for the pool rows of the whole business-line ledger, whatever ledger they came from.
+
+    ``stored`` has the stored layout.  One aggregation serves every kind; the accrual rules of a document join its sums.
+    """
+    rows = stored.where(F.col("bus_line") == C.POOL_LINE).select(
+        "date", "year", "source_no", F.col("sec_dist_lvl").alias("unique_lvl"), F.col("unique_lvl").alias("source_lvl"),
+        "prim_subj", "mo_amt").dropna(subset=POOL_KEYS)
+    accrued = rules_of(rules, C.ACCRUAL_CLASSES).groupBy("source_no").agg(
+        F.max(F.col("class") == C.CLASS_ACCRUAL_SHARED).alias(FLAGS[0]), F.max(F.col("class") == C.CLASS_ACCRUAL_SPECIAL).alias(FLAGS[1]))
+    sums = (rows.groupBy(*POOL_KEYS).agg(F.sum("mo_amt").cast(C.MONEY).alias("_pool_sum"))
+            .join(accrued, "source_no", "left").fillna(False, list(FLAGS)))
     return (_shared_from_sums(sums, rates)
             .unionByName(_accrual_shared_from_sums(sums, rates))
             .unionByName(_accrual_special_from_sums(sums, rules)))

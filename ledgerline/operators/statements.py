@@ -119,26 +119,21 @@ def saved_ledger_rows(rows: DataFrame, ledger: str) -> DataFrame:
     ).where(F.col("mo_amt").isNotNull())
 
 
-def allocated_postings(revenue_lines: DataFrame, expense: DataFrame) -> DataFrame:
-    """Pre-spread revenue and post-spread expense in the stored ledger layout.
+def business_line_ledger(revenue_lines: DataFrame, expense: DataFrame, other: DataFrame,
+                         in_year_eliminations: DataFrame) -> DataFrame:
+    """Pre-spread revenue, post-spread expense, other P&L and in-year eliminations in one ledger.
 
     Revenue enters before the pool spread: its pool rows reach business
-    lines through the shared-P&L journals instead.
+    lines through the journals instead.
     """
     rev = saved_ledger_rows(revenue_lines.withColumnRenamed("acct_period", "date"), C.LEDGER_REVENUE)
     exp = saved_ledger_rows(
         expense.drop("date").withColumnRenamed("acct_period", "date").withColumnRenamed("exp_amt", "mo_amt"),
         C.LEDGER_EXPENSE)
-    return rev.unionByName(exp)
-
-
-def business_line_ledger(revenue_lines: DataFrame, expense: DataFrame, other: DataFrame,
-                         in_year_eliminations: DataFrame) -> DataFrame:
-    """Revenue, expense, other P&L and in-year eliminations of all business lines in one ledger."""
     oth = saved_ledger_rows(other, C.LEDGER_OTHER)
     elim = saved_ledger_rows(in_year_eliminations.withColumn("source_lvl", F.col("unique_lvl")),
                              C.LEDGER_ELIMINATION)
-    return allocated_postings(revenue_lines, expense).unionByName(oth).unionByName(elim)
+    return rev.unionByName(exp).unionByName(oth).unionByName(elim)
 
 
 def line_rows(stored: DataFrame) -> DataFrame:

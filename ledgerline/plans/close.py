@@ -89,15 +89,15 @@ def monthly_close(spark: SparkSession, root: str, start_month=None, end_month=No
 
     def other_step() -> DataFrame:
         return steps.table("other", lambda: L.other_pnl_ledger(
-            w.pnl_docs, w.alloc_rules, w.org_units, months, keep_flags=True))
+            w.pnl_docs, w.alloc_rules, w.org_units, months))
 
     def company_statement() -> DataFrame:
         return S.company_profit(S.company_ledger(w.revenue_docs, w.expense_docs, w.pnl_docs, w.elim_balances, months))
 
     def line_ledger() -> DataFrame:
         in_year = E.eliminations_in_year(w.elim_balances, months, with_row_ids=False)
-        ledger = S.business_line_ledger(revenue, expense, other.select(*L.OTHER_OUTPUT), in_year)
-        return ledger.unionByName(S.saved_ledger_rows(J.all_journals(other, w.alloc_rules, rates), "journal"))
+        ledger = steps.table("line_ledger", lambda: S.business_line_ledger(revenue, expense, other, in_year))
+        return ledger.unionByName(S.saved_ledger_rows(J.ledger_journals(ledger, w.alloc_rules, rates), "journal"))
 
     # Allocations, rule checks and the company statement do not depend on one
     # another: they run as concurrent jobs.  The business-line ledger waits

@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.periods import month_start, resolve_months, year_to_date
+from ledgerline.functions.periods import in_months, resolve_months, year_to_date
 from ledgerline.operators import comparisons as K
-from ledgerline.operators import ledgers as L
 from ledgerline.operators import monitoring as M
 from ledgerline.operators import statements as S
 from ledgerline.plans.close import monthly_close
@@ -30,20 +29,19 @@ def restated_close(spark: SparkSession, root: str, as_of: dt.datetime = RESTATED
     known at ``as_of`` give.
     """
     w = Warehouse(spark, root)
-    since = F.col("last_modified") > F.lit(as_of).cast("timestamp_ntz")
-    revenue, expense = w.revenue_docs.where(since), w.expense_docs.where(since)
-    months = sorted({r.month for r in M.restated_months({"revenue": revenue, "expense": expense}).select("month").collect()})
-    out = (target or scratch_path(spark, "restated-close")).rstrip("/")
-    rates = w.line_rates
+    known = F.col("last_modified") <= F.lit(as_of).cast("timestamp_ntz")
+    changed = M.restated_months({"revenue": w.revenue_docs, "expense": w.expense_docs}, as_of)
+    months = sorted({row.month for row in changed.select("month").collect()})
+    out, rates = (target or scratch_path(spark, "restated-close")).rstrip("/"), w.line_rates
     if months:
-        statement = monthly_close(spark, root, months=months, target=out)
+        monthly_close(spark, root, months=months, target=out)
+        after = spark.read.parquet(f"{out}/bus_profit_bd").where(in_months("month", months))
         rates = read_rate_table(spark, f"{out}/shared_rates")
     else:
-        statement = S.line_statement(posted_line_ledger(w, months))
-    changed = S.allocated_postings(L.revenue_lines(revenue, w.alloc_rules, w.org_units, months),
-                                   L.allocate_expense(expense, w.alloc_rules, w.org_units, rates, months))
-    totals = statement.select(month_start("period").alias("month"), "bus_line", F.col("prim_subj").alias("item"), F.col("amt"))
-    return K.restated_profit(totals, S.line_rows(changed))
+        after = posted_line_ledger(w, months)
+    earlier = w.replacing(revenue_docs=w.revenue_docs.where(known), expense_docs=w.expense_docs.where(known), line_rates=rates)
+    before = posted_line_ledger(earlier, months)
+    return K.restated_profit(K.month_totals(S.line_rows(before), "bus_line"), K.month_totals(S.line_rows(after), "bus_line"))
 
 
 def profit_bridge(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:

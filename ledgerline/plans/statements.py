@@ -17,7 +17,7 @@ from ledgerline.operators import statements as S
 from ledgerline.operators import transforms as T
 from ledgerline.operators.allocation import attributable, office_to_category
 from ledgerline.plans.publish import publish_statements, published_months
-from ledgerline.session import reliable_checkpoint, scratch_path
+from ledgerline.session import scratch_path
 from ledgerline.sources.sinks import switch_table
 from ledgerline.sources.tables import Warehouse
 
@@ -130,25 +130,24 @@ def company_profit(spark: SparkSession, root: str, start_month=None, end_month=N
 
 def business_line_ledger(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:
     """Pre-spread revenue, post-spread expense, other P&L and in-year eliminations as one ledger."""
-    return _line_ledger_and_journals(Warehouse(spark, root), resolve_months(start_month, end_month))[0]
+    return _line_ledger(Warehouse(spark, root), resolve_months(start_month, end_month))
 
 
-def _line_ledger_and_journals(w: Warehouse, months):
-    revenue = L.revenue_lines(w.revenue_docs, w.alloc_rules, w.org_units, months)
-    expense = L.allocate_expense(w.expense_docs, w.alloc_rules, w.org_units, w.line_rates, months)
-    # The other-P&L ledger feeds the ledger and all journals: materialize it once.
-    other = reliable_checkpoint(L.other_pnl_ledger(w.pnl_docs, w.alloc_rules, w.org_units, months,
-                                                   keep_flags=True))
-    in_year = E.eliminations_in_year(w.elim_balances, months, with_row_ids=False)
-    ledger = S.business_line_ledger(revenue, expense, other.select(*L.OTHER_OUTPUT), in_year)
-    journals = J.all_journals(other, w.alloc_rules, w.line_rates)
-    return ledger, journals
+def _line_ledger(w: Warehouse, months) -> DataFrame:
+    return S.business_line_ledger(
+        L.revenue_lines(w.revenue_docs, w.alloc_rules, w.org_units, months),
+        L.allocate_expense(w.expense_docs, w.alloc_rules, w.org_units, w.line_rates, months),
+        L.other_pnl_ledger(w.pnl_docs, w.alloc_rules, w.org_units, months),
+        E.eliminations_in_year(w.elim_balances, months, with_row_ids=False))
 
 
 def posted_line_ledger(w: Warehouse, months) -> DataFrame:
-    """The business-line ledger with its journals, in the stored layout."""
-    ledger, journals = _line_ledger_and_journals(w, months)
-    return S.saved_ledger_rows(journals, "journal").unionByName(ledger)
+    """The business-line ledger with the journals for its pool rows, in the stored layout."""
+    # Statement and journals both read the ledger: save it once.
+    path = scratch_path(w.spark, "line-ledger")
+    _line_ledger(w, months).write.parquet(path)
+    ledger = w.spark.read.parquet(path)
+    return ledger.unionByName(S.saved_ledger_rows(J.ledger_journals(ledger, w.alloc_rules, w.line_rates), "journal"))
 
 
 def business_line_profit(spark: SparkSession, root: str, start_month=None, end_month=None) -> DataFrame:

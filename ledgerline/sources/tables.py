@@ -42,6 +42,12 @@ class Warehouse:
             raise AttributeError(name)
         return self.table(name)
 
+    def replacing(self, **tables: DataFrame) -> Warehouse:
+        """The same folder with some tables replaced by other rows."""
+        other = Warehouse(self.spark, self.root)
+        other._tables = {**self._tables, **tables}
+        return other
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self.root, name)
