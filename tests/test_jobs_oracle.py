@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import allocation, comparisons, loads, monitoring, rates, recon, statements, streams
+from ledgerline.plans import allocation, comparisons, control, loads, monitoring, rates, recon, statements, streams
 from ledgerline.plans.reference_sql import reference_sql
 from tests.oracle import assert_matches, duck
 
@@ -55,6 +55,10 @@ CASES = [
     (comparisons, "profit_bridge"),
     (comparisons, "restated_close"),
     (comparisons, "open_differences"),
+    (control, "profit_trend"),
+    (control, "working_capital"),
+    (control, "allocation_leaks"),
+    (control, "expense_control"),
     (monitoring, "late_postings"),
     (monitoring, "restated_months"),
     (monitoring, "duplicate_postings"),
