@@ -134,9 +134,10 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
         .select("trigger", "at.*"), "phrases", "zstd")
     common = firsts.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
     edges = saved(firsts.join(common, "trigger", "left_semi").select("doc", "first", "more"), "shared-phrases", "zstd")
+    passages = saved(_new_passages(rows, edges, id_type), "new-passages", "zstd")
     # What is new: first phrases, but of those that share a trigger only their new passages.
     new = (firsts.select("doc", "first", "more", F.lit(1).alias("step")).unionAll(edges.withColumn("step", F.lit(-1)))
-           .unionAll(_new_passages(rows, edges, id_type).select("doc", "first", F.lit(0), F.lit(1))))
+           .unionAll(passages.select("doc", "first", F.lit(0), F.lit(1))))
     spans = new.groupBy("doc").agg(F.collect_list(F.struct("first", "more", "step")).alias("starts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

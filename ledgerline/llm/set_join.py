@@ -21,6 +21,8 @@ from ledgerline.llm.text_arrays import mix, shingle_sets, slices, words
 RARITY_CELLS = 1 << 20
 #: Size of the map that tells which documents are surely not needed again.
 FILTER_BITS = 1 << 25
+#: Levels in which the tasks' counts are added up, so that few of them meet on the driver.
+TREE_DEPTH = 4
 
 
 def describe_sets(documents: DataFrame, id_type: str) -> tuple[DataFrame, np.ndarray]:
@@ -47,7 +49,8 @@ def describe_sets(documents: DataFrame, id_type: str) -> tuple[DataFrame, np.nda
     table = saved(documents.mapInArrow(describe, f"doc {id_type}, n long, node long, counts binary"), "nodes")
     counts = table.where("counts is not null").select("counts").rdd.map(
         lambda row: np.frombuffer(zlib.decompress(row[0]), np.int64))
-    return table.where("counts is null").drop("counts"), counts.treeAggregate(np.zeros(RARITY_CELLS, np.int64), np.add, np.add)
+    return table.where("counts is null").drop("counts"), counts.treeAggregate(
+        np.zeros(RARITY_CELLS, np.int64), np.add, np.add, TREE_DEPTH)
 
 
 def needed(sizes, similarity: float):
@@ -119,7 +122,7 @@ def maybe_among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     key = F.pmod(F.xxhash64("doc"), F.lit(FILTER_BITS))
     marked = wanted.select(key.alias("key")).mapInArrow(mark, "bits binary").rdd.map(lambda row: np.frombuffer(row[0], np.uint8))
     bits = documents.sparkSession.sparkContext.broadcast(
-        marked.treeAggregate(np.zeros(FILTER_BITS // 8, np.uint8), np.bitwise_or, np.bitwise_or))
+        marked.treeAggregate(np.zeros(FILTER_BITS // 8, np.uint8), np.bitwise_or, np.bitwise_or, TREE_DEPTH))
 
     @F.arrow_udf("boolean")
     def marked_key(keys: pa.Array) -> pa.Array:
