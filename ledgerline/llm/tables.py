@@ -13,7 +13,7 @@ BATCH_ROWS = 1000
 def saved(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``df`` written as Parquet to the shared scratch folder and read back, which cuts its lineage.
 
-    Shuffle files of the step are released, and Python workers get rows in batches of ``BATCH_ROWS`` from then on.
+    Python workers get rows in batches of ``BATCH_ROWS`` from then on.
     Later steps read the same rows even if executors are lost, and each of them reads only the
     columns it needs.
     """
@@ -21,6 +21,4 @@ def saved(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     path = scratch_path(spark, label)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     df.write.parquet(path, compression=compression)
-    # Spark deletes the shuffle files of a finished step once its plan is collected as garbage.
-    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
