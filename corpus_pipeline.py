@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,16 @@ ROW_KEY = "__row_key"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, saved with it, as ids may be missing or repeated.  Keys are in the order of the ids."""
-    return saved(docs.withColumn(ROW_KEY, F.struct("doc_id", F.monotonically_increasing_id().alias("row"))), "keyed")
+    """``docs`` with a key for each row, as ids may be missing or repeated.  Keys are in the order of the ids.
+
+    Rows read from files are known by their file and their place in it, whichever task reads them.  Other rows are
+    numbered and saved with their numbers.
+    """
+    place = F.struct("doc_id", F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.select("*", place.alias(ROW_KEY))
+    except AnalysisException:
+        return saved(docs.withColumn(ROW_KEY, F.struct("doc_id", F.monotonically_increasing_id().alias("row"))), "keyed")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
