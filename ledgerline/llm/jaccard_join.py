@@ -57,7 +57,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     table, counts = describe_sets(rows, id_type)
 
     cell = Window.partitionBy("pivot")
-    cells = rarest_shingles(rows, counts, similarity, SLACK)
+    cells, rarity = rarest_shingles(rows, counts, similarity, SLACK)
     for _ in range(PRUNINGS):
         shared = saved(
             cells.withColumns({"low": F.min("node").over(cell), "high": F.max("node").over(cell)})
@@ -66,6 +66,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                   .where(f"held >= greatest(1, floor(ceil(n * {percent} / 100) * {SLACK}))")
                   .select("node", (F.col("held") / F.col("n")).alias("central")))
         cells = shared.join(enough, "node")
+    rarity.destroy()
     # Shingles that the same documents hold make equal cells: the first in their order stands for all, with their number.
     members = cells.groupBy("pivot").agg(
         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.xxhash64("node")).alias("xor"),

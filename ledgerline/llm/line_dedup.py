@@ -35,10 +35,11 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     table = table.where("node is not null")
 
     cell = Window.partitionBy("pivot")
+    chosen, rarity = rarest_shingles(lines, counts, similarity)
     cells = saved(
-        rarest_shingles(lines, counts, similarity)
-        .withColumns({"low": F.min("node").over(cell), "high": F.max("node").over(cell)})
+        chosen.withColumns({"low": F.min("node").over(cell), "high": F.max("node").over(cell)})
         .where("low < high").select("pivot", "node", "n", "place").distinct(), "cells")
+    rarity.destroy()
     one, other = cells.alias("one"), cells.alias("other")
     pairs = saved(one.join(other, F.expr(
         f"one.pivot = other.pivot and one.node < other.node"

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,10 +81,11 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), values.view(np.int64))
 
 
-def rarest_shingles(documents: DataFrame, counts: np.ndarray, similarity: float, slack: float = 0.0) -> DataFrame:
+def rarest_shingles(documents: DataFrame, counts: np.ndarray, similarity: float, slack: float = 0.0) -> tuple[DataFrame, Broadcast]:
     """The rarest shingles of each node and their places in its order, from its first document in each task.
 
     Two sets that link share one of these at least, or ``slack`` times the smaller size if that is more.
+    The second result is what the tasks share; destroy it once the rows are saved.
     """
     rarity = documents.sparkSession.sparkContext.broadcast(counts)
 
@@ -104,13 +106,14 @@ def rarest_shingles(documents: DataFrame, counts: np.ndarray, similarity: float,
                     pa.array(hashes[order][kept].view(np.int64)),
                     pa.array(place[kept])], ["node", "n", "pivot", "place"])
 
-    return documents.select("text").mapInArrow(choose, "node long, n long, pivot long, place long")
+    return documents.select("text").mapInArrow(choose, "node long, n long, pivot long, place long"), rarity
 
 
-def maybe_among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def maybe_among(documents: DataFrame, wanted: DataFrame) -> tuple[DataFrame, Broadcast]:
     """``documents`` without most of those whose id is not in ``wanted``, before they are shuffled for a join.
 
     The ids set bits in a map of fixed size; a document whose bit is unset is surely not wanted.
+    The map is the second result; destroy it once the rows are saved.
     """
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +132,7 @@ def maybe_among(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         at = keys.to_numpy(zero_copy_only=False)
         return pa.array(bits.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1)
 
-    return documents.where(marked_key(key))
+    return documents.where(marked_key(key)), bits
 
 
 def whole_sets(documents: DataFrame, nodes: DataFrame, id_type: str) -> DataFrame:
@@ -143,9 +146,12 @@ def whole_sets(documents: DataFrame, nodes: DataFrame, id_type: str) -> DataFram
                     part.column("node").take(pa.array(rows)), pa.array(_set_keys(hashes, starts, sizes).view(np.int64)),
                     _lists(hashes, sizes)], ["node", "own", "shingles"])
 
-    wanted = maybe_among(documents, nodes).join(nodes, "doc").select("node", "text")
-    return saved(wanted.mapInArrow(gather, "node long, own long, shingles array<long>").where("node = own")
+    among, bits = maybe_among(documents, nodes)
+    wanted = among.join(nodes, "doc").select("node", "text")
+    sets = saved(wanted.mapInArrow(gather, "node long, own long, shingles array<long>").where("node = own")
                  .select("node", "shingles"), "sets")
+    bits.destroy()
+    return sets
 
 
 def measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
