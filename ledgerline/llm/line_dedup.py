@@ -1,65 +1,132 @@
-"""Removal of lines that repeat an earlier line, by an exact set-similarity join.
+"""Removal of lines that repeat an earlier line, by an exact set-similarity join of their words.
 
-A line is its set of five-word shingles (a shorter line is one shingle), and two lines match at a Jaccard
-similarity of ``SIMILARITY`` or more.  Shingles are ordered by rarity in the corpus.  Two matching lines share
-one at least of the first n - ceil(similarity * n) + 1 shingles of each, so only those prefixes are joined;
-the lengths of both lines and the places of the first shared shingle rule out most of the pairs, and the rest
-are verified on whole sets.  Lines with equal sets are one node in the join.
+A line is the set of its words, lower-cased, and two lines match at a Jaccard similarity of ``SIMILARITY`` or more.
+Words are ordered by rarity in the corpus.  Two matching lines share one at least of the first
+n - ceil(similarity * n) + 1 words of each, so only those prefixes are joined.  The sizes of both lines, the places
+of the shared word and a bit map of each line rule out most of the pairs, none of them wrongly, and the rest are
+verified on the words themselves.  Lines with equal texts take part once.
+
+Each line is compared first with the earliest line that shares the word.  Only a line that this doesn't settle is
+compared with the others before it, so a large group of near copies costs one comparison for each of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.set_join import describe_sets, measured, rarest_shingles, whole_sets
 from ledgerline.llm.tables import saved
 
 SIMILARITY = 0.75
+#: Word frequencies are counted in so many hash cells; a word is as common as its cell.
+RARITY_CELLS = 1 << 16
+#: A word's place in the order is one number: how common it is, then so many bits of its hash.
+HASH_BITS = 48
+
+
+def _words(text: Column) -> Column:
+    """The distinct words of a text."""
+    return F.array_distinct(F.array_remove(F.split(F.lower(text), r"[ \t\n\x0B\f\r]+"), ""))
+
+
+def _text_lines(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Every line as ``at`` (document and line number), ``text`` and a 128-bit ``key`` of the text."""
+    lines = documents.select(F.col(doc_id).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "text"))
+    return lines.where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]")).select(
+        F.struct("id", "line").alias("at"), "text",
+        F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).alias("key"))
+
+
+def _commonness(lines: DataFrame) -> Column:
+    """How common the words of each hash cell are: four steps for each doubling of the cell's count."""
+    cell = F.pmod(F.xxhash64("word"), F.lit(RARITY_CELLS)).cast("int").alias("cell")
+    counts = lines.select(F.explode(_words(F.col("text"))).alias("word")).select(cell).groupBy("cell").count()
+    levels = ["0"] * RARITY_CELLS
+    for row in counts.select("cell", F.floor(4 * F.log2("count")).alias("level")).collect():
+        levels[row["cell"]] = str(row["level"] + 1)
+    return F.split(F.lit(",".join(levels)), ",").cast("array<long>")
+
+
+def _prefixes(lines: DataFrame, percent: int) -> DataFrame:
+    """The rarest words of each line, one row each: ``word``, its ``place``, and the line's ``at``, size ``n`` and bit maps."""
+    common = _commonness(lines)
+
+    def ordered(key: Column) -> Column:
+        level = F.get(common, F.pmod(key, F.lit(RARITY_CELLS)).cast("int"))
+        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(key, 64 - HASH_BITS))
+
+    def bits(shift: int) -> Column:
+        """Bit b tells whether an odd number of words fall on b, so two maps differ in no more bits than the lines in words."""
+        return F.aggregate("order", F.lit(0).cast("long"), lambda seen, key: seen.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, shift).bitwiseAND(F.lit(63)).cast("int"))))
+
+    sets = lines.select("at", F.array_sort(F.transform(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)), ordered)).alias("order"))
+    n = F.size("order")
+    reach = (n - F.ceil(n * percent / 100) + 1).cast("int")
+    return sets.select("at", n.alias("n"), bits(0).alias("low"), bits(6).alias("high"),
+                       F.posexplode(F.slice("order", F.lit(1), reach)).alias("place", "word"))
+
+
+def _may_match(one: str, other: str, percent: int) -> Column:
+    """False only for rows of two lines that surely don't match."""
+    apart = f"greatest(bit_count({one}.low ^ {other}.low), bit_count({one}.high ^ {other}.high))"
+    total = f"({one}.n + {other}.n)"
+    return F.expr(
+        f"100 * least({one}.n, {other}.n) >= {percent} * greatest({one}.n, {other}.n)"
+        f" and {100 + percent} * least({one}.n - {one}.place, {other}.n - {other}.place) >= {percent} * {total}"
+        f" and {100 + percent} * {apart} <= {100 - percent} * {total}")
+
+
+def _matches(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``at``, ``earlier``) that match, one for each ``at``."""
+    pairs = saved(pairs.distinct(), "pairs")
+    wanted = saved(pairs.select("at").unionAll(pairs.select("earlier")).distinct(), "wanted")
+    sets = saved(lines.join(wanted, "at").select("at", _words(F.col("text")).alias("words")), "words")
+    both = F.size(F.array_intersect("words", "others"))
+    return saved(
+        pairs.join(sets, "at").join(sets.toDF("earlier", "others"), "earlier")
+        .where(100 * both >= percent * (F.size("words") + F.size("others") - both))
+        .groupBy("at").agg(F.min("earlier").alias("earlier")), "matches")
 
 
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    similarity: float = SIMILARITY) -> DataFrame:
-    """Every line that matches an earlier one: ``doc_id``, ``line``, and the first match, ``kept_doc_id`` and ``kept_line``.
+    """Every line that matches an earlier one: ``doc_id``, ``line``, and an earlier match, ``kept_doc_id`` and ``kept_line``.
 
     Earlier means a smaller document id, or the same document and a smaller line number (from 0).  Lines
     are compared as they stand in the input, whatever is removed elsewhere.  Lines without words, and null
-    and empty texts, are never removed.
+    and empty texts, are never removed.  Rows with one id count as one document.
     """
     percent = round(similarity * 100)
-    id_type = documents.schema[doc_id].dataType.simpleString()
-    lines = documents.select(F.col(doc_id).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "text")).select(
-        F.struct("id", "line").alias("doc"), "text")
-    line_type = f"struct<id:{id_type},line:int>"
-    table, counts = describe_sets(lines, line_type)
-    table = table.where("node is not null")
-
-    cell = Window.partitionBy("pivot")
-    chosen, rarity = rarest_shingles(lines, counts, similarity)
-    cells = saved(
-        chosen.withColumns({"low": F.min("node").over(cell), "high": F.max("node").over(cell)})
-        .where("low < high").select("pivot", "node", "n", "place").distinct(), "cells")
-    rarity.destroy()
-    one, other = cells.alias("one"), cells.alias("other")
-    pairs = saved(one.join(other, F.expr(
-        f"one.pivot = other.pivot and one.node < other.node"
-        f" and 100 * least(one.n, other.n) >= {percent} * greatest(one.n, other.n)"
-        f" and {100 + percent} * least(one.n - one.place, other.n - other.place) >= {percent} * (one.n + other.n)")).select(
-        F.col("one.node").alias("a"), F.col("other.node").alias("b")).distinct(), "pairs")
-    nodes = pairs.select("a").unionAll(pairs.select("b")).toDF("node").distinct()
-    sample = table.join(nodes, "node").groupBy("node").agg(F.min("doc").alias("doc"))
-    links = measured(pairs, whole_sets(lines, sample, line_type)).where(f"100 * both >= {percent} * any").select("a", "b")
-
-    first = table.groupBy("node").agg(F.min("doc").alias("first"))
-    linked = links.unionAll(links.select("b", "a")).toDF("node", "match").join(first.toDF("match", "first"), "match").select("node", "first")
-    kept = first.unionAll(linked).groupBy("node").agg(F.min("first").alias("kept"))
-    return table.join(kept, "node").where("kept < doc").select(
-        F.col("doc.id").alias("doc_id"), F.col("doc.line").alias("line"),
+    every = _text_lines(documents, doc_id, text)
+    firsts = saved(every.groupBy("key").agg(F.min(F.struct("at", "text")).alias("first"), F.count("*").alias("copies"))
+                   .select("key", "copies", "first.at", "first.text"), "lines")
+
+    cells = saved(_prefixes(firsts, percent), "prefixes")
+    in_order = Window.partitionBy("word").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    row = F.struct("at", "n", "place", "low", "high")
+    led = saved(cells.select("word", row.alias("one"), F.first(row).over(in_order).alias("lead"), F.count("*").over(
+        Window.partitionBy("word")).alias("lines")).where("lines > 1").drop("lines"), "cells")
+    settled = _matches(led.where("one.at != lead.at").where(_may_match("one", "lead", percent)).select(
+        F.col("one.at").alias("at"), F.col("lead.at").alias("earlier")), firsts, percent)
+
+    later = led.where("one.at != lead.at").select("word", "one", F.col("one.at").alias("at"))
+    open_rows, others = later.join(settled, "at", "left_anti").select("word", "one"), later.select("word", F.col("one").alias("other"))
+    rest = _matches(open_rows.join(others, "word").where(F.col("other.at") < F.col("one.at")).where(
+        _may_match("one", "other", percent)).select(F.col("one.at").alias("at"), F.col("other.at").alias("earlier")), firsts, percent)
+
+    kept = firsts.join(settled.unionAll(rest), "at", "left").where("copies > 1 or earlier is not null").select(
+        "key", F.coalesce("earlier", "at").alias("kept"))
+    return every.select("key", "at").join(kept, "key").where("at != kept").select(
+        F.col("at.id").alias("doc_id"), F.col("at.line").alias("line"),
         F.col("kept.id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
 
 
 def without_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """``documents`` without the lines that repeat an earlier one; every document stays, with all its columns."""
+    """``documents`` without the lines that repeat an earlier one; every document stays, with all its columns.
+
+    Rows are told apart by their ids, which should be filled and unique: a row without an id keeps all its lines.
+    """
     removed = repeated_lines(documents, doc_id, text, **options).groupBy(F.col("doc_id").alias("__id")).agg(
         F.collect_set("line").alias("__lines"))
     left = F.filter(F.split(F.col(text), "\n"), lambda _, line: ~F.array_contains("__lines", line))
@@ -68,5 +135,5 @@ def without_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: s
 
 
 def document_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the documents that repeat an earlier line, with the line that stays."""
+    """Lines of the documents that repeat an earlier line, with an earlier line that they match."""
     return repeated_lines(spark.read.parquet(f"{root}/documents.parquet"))
