@@ -6,8 +6,8 @@ n - ceil(similarity * n) + 1 words of each, so only those prefixes are joined.
 of the shared word and a bit map of each line rule out most of the pairs, none of them wrongly, and the rest are
 verified on the words themselves.  Lines with equal texts take part once.
 
-Each line is compared first with the earliest line that shares the word.  Only a line that this doesn't settle is
-compared with the others before it, so a large group of near copies costs one comparison for each of them.
+Each line is compared first with the earliest lines that share its rarest words.  Only a line that this doesn't
+settle is compared with all others before it, so most of a large group of near copies takes few comparisons.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ SIMILARITY = 0.75
 RARITY_CELLS = 1 << 16
 #: A word's place in the order is one number: how common it is, then so many bits of its hash.
 HASH_BITS = 48
+#: A line is first compared with the earliest line that shares one of its so many rarest words.
+LEAD_WORDS = 3
 
 
 def _words(text: Column) -> Column:
@@ -47,46 +49,42 @@ def _commonness(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(levels)), ",").cast("array<long>")
 
 
-def _prefixes(lines: DataFrame, percent: int) -> DataFrame:
-    """The rarest words of each line, one row each: ``word``, its ``place``, and the line's ``at``, size ``n`` and bit maps."""
-    common = _commonness(lines)
+def _sets(lines: DataFrame, common: Column, percent: int) -> DataFrame:
+    """Each line's ``node``, number of words ``n``, bit map ``bits`` and ``rarest`` words, by their hashes."""
 
-    def ordered(key: Column) -> Column:
+    def ordered(word: Column) -> Column:
+        key = F.xxhash64(word)
         level = F.get(common, F.pmod(key, F.lit(RARITY_CELLS)).cast("int"))
         return F.shiftleft(level, HASH_BITS).bitwiseOR(F.shiftrightunsigned(key, 64 - HASH_BITS))
 
-    def bits(shift: int) -> Column:
-        """Bit b tells whether an odd number of words fall on b, so two maps differ in no more bits than the lines in words."""
-        return F.aggregate("order", F.lit(0).cast("long"), lambda seen, key: seen.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, shift).bitwiseAND(F.lit(63)).cast("int"))))
-
-    sets = lines.select("at", F.array_sort(F.transform(F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)), ordered)).alias("order"))
+    # Bit b tells whether an odd number of words fall on b, so two maps differ in no more bits than the lines in words.
+    bits = F.aggregate("order", F.lit(0).cast("long"), lambda seen, key: seen.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(F.lit(63)).cast("int"))))
     n = F.size("order")
-    reach = (n - F.ceil(n * percent / 100) + 1).cast("int")
-    return sets.select("at", n.alias("n"), bits(0).alias("low"), bits(6).alias("high"),
-                       F.posexplode(F.slice("order", F.lit(1), reach)).alias("place", "word"))
+    return lines.select("node", F.sort_array(F.transform(_words(F.col("text")), ordered)).alias("order")).select(
+        "node", n.alias("n"), bits.alias("bits"),
+        F.transform(F.slice("order", F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int")),
+                    lambda key: key.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("rarest"))
 
 
-def _may_match(one: str, other: str, percent: int) -> Column:
-    """False only for rows of two lines that surely don't match."""
-    apart = f"greatest(bit_count({one}.low ^ {other}.low), bit_count({one}.high ^ {other}.high))"
-    total = f"({one}.n + {other}.n)"
+def _may_match(percent: int) -> Column:
+    """False only for two lines, ``one`` and ``other``, that surely don't match."""
     return F.expr(
-        f"100 * least({one}.n, {other}.n) >= {percent} * greatest({one}.n, {other}.n)"
-        f" and {100 + percent} * least({one}.n - {one}.place, {other}.n - {other}.place) >= {percent} * {total}"
-        f" and {100 + percent} * {apart} <= {100 - percent} * {total}")
+        f"100 * least(one.n, other.n) >= {percent} * greatest(one.n, other.n)"
+        f" and {100 + percent} * least(one.n - one.place, other.n - other.place) >= {percent} * (one.n + other.n)"
+        f" and {100 + percent} * bit_count(one.bits ^ other.bits) <= {100 - percent} * (one.n + other.n)")
 
 
 def _matches(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``at``, ``earlier``) that match, one for each ``at``."""
+    """An earlier line (``earlier``) for each ``node`` of the ``pairs`` that matches one."""
     pairs = saved(pairs.distinct(), "pairs")
-    wanted = saved(pairs.select("at").unionAll(pairs.select("earlier")).distinct(), "wanted")
-    sets = saved(lines.join(wanted, "at").select("at", _words(F.col("text")).alias("words")), "words")
+    wanted = saved(pairs.select("node").unionAll(pairs.select("earlier")).distinct(), "wanted")
+    sets = saved(lines.join(wanted, "node").select("node", _words(F.col("text")).alias("words")), "words")
     both = F.size(F.array_intersect("words", "others"))
     return saved(
-        pairs.join(sets, "at").join(sets.toDF("earlier", "others"), "earlier")
+        pairs.join(sets, "node").join(sets.toDF("earlier", "others"), "earlier")
         .where(100 * both >= percent * (F.size("words") + F.size("others") - both))
-        .groupBy("at").agg(F.min("earlier").alias("earlier")), "matches")
+        .groupBy("node").agg(F.min("earlier").alias("earlier")), "matches")
 
 
 def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -99,24 +97,27 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     percent = round(similarity * 100)
     every = _text_lines(documents, doc_id, text)
-    firsts = saved(every.groupBy("key").agg(F.min(F.struct("at", "text")).alias("first"), F.count("*").alias("copies"))
-                   .select("key", "copies", "first.at", "first.text"), "lines")
-
-    cells = saved(_prefixes(firsts, percent), "prefixes")
-    in_order = Window.partitionBy("word").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row = F.struct("at", "n", "place", "low", "high")
-    led = saved(cells.select("word", row.alias("one"), F.first(row).over(in_order).alias("lead"), F.count("*").over(
-        Window.partitionBy("word")).alias("lines")).where("lines > 1").drop("lines"), "cells")
-    settled = _matches(led.where("one.at != lead.at").where(_may_match("one", "lead", percent)).select(
-        F.col("one.at").alias("at"), F.col("lead.at").alias("earlier")), firsts, percent)
-
-    later = led.where("one.at != lead.at").select("word", "one", F.col("one.at").alias("at"))
-    open_rows, others = later.join(settled, "at", "left_anti").select("word", "one"), later.select("word", F.col("one").alias("other"))
-    rest = _matches(open_rows.join(others, "word").where(F.col("other.at") < F.col("one.at")).where(
-        _may_match("one", "other", percent)).select(F.col("one.at").alias("at"), F.col("other.at").alias("earlier")), firsts, percent)
-
-    kept = firsts.join(settled.unionAll(rest), "at", "left").where("copies > 1 or earlier is not null").select(
-        "key", F.coalesce("earlier", "at").alias("kept"))
+    # Numbers given within ranges of the order are in that order themselves.
+    firsts = saved(every.groupBy("key").agg(F.min("at").alias("at"), F.count("*").alias("copies"))
+                   .repartitionByRange("at").sortWithinPartitions("at").withColumn("node", F.monotonically_increasing_id()), "firsts")
+    lines = saved(every.join(firsts.select("key", "at", "node"), ["key", "at"]).select("node", "text"), "lines", "zstd")
+    sets = saved(_sets(lines, _commonness(lines), percent), "sets")
+
+    leads = sets.select("node", "n", "bits", F.posexplode(F.slice("rarest", 1, LEAD_WORDS)).alias("place", "word"))
+    row = F.struct("node", "n", "place", "bits")
+    in_order = Window.partitionBy("word").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    settled = _matches(leads.select(row.alias("one"), F.first(row).over(in_order).alias("other")).where(
+        "one.node != other.node").where(_may_match(percent)).select("one.node", F.col("other.node").alias("earlier")), lines, percent)
+
+    rows = sets.join(settled, "node", "left").select(
+        "node", "n", "bits", F.col("earlier").isNull().alias("open"), F.posexplode("rarest").alias("place", "word"))
+    rest = _matches(rows.alias("one").join(rows.alias("other"), F.expr(
+        "one.word = other.word and one.open and other.node < one.node") & _may_match(percent)).select(
+        F.col("one.node").alias("node"), F.col("other.node").alias("earlier")), lines, percent)
+
+    matched = settled.unionAll(rest).join(firsts.select(F.col("node").alias("earlier"), F.col("at").alias("match")), "earlier")
+    kept = firsts.join(matched, "node", "left").where("copies > 1 or match is not null").select(
+        "key", F.coalesce("match", "at").alias("kept"))
     return every.select("key", "at").join(kept, "key").where("at != kept").select(
         F.col("at.id").alias("doc_id"), F.col("at.line").alias("line"),
         F.col("kept.id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"))
