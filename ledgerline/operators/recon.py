@@ -11,6 +11,7 @@ and join by broadcast after a size check.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,12 +111,25 @@ def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], left_name: st
     return out.where(F.abs(F.col("difference")) >= F.lit(threshold).cast(C.CENTS))
 
 
+def _balance_entries(staged: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows = _with_alias(staged.where(F.col("major_cat") == C.RECON_BALANCES), aliases)
+    return rows.where(F.col("prim_subj").contains(C.RECEIVABLE_MARK)), rows.where(
+        F.col("prim_subj").contains(C.PAYABLE_MARK) & F.col("co_abbr").isNotNull() & F.col("cp_abbr").isNotNull())
+
+
+def _trade_entries(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return staged.where(F.col("major_cat") == C.RECON_SALES), staged.where(F.col("major_cat") == C.RECON_PURCHASES)
+
+
+def _cash_entries(staged: DataFrame, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows = _with_alias(staged.where(F.col("major_cat") == C.RECON_CASH), aliases)
+    return (rows.where(F.col("prim_subj").isin(*C.CASH_RECEIPT_ACCOUNTS) & (F.col("alias") != "")),
+            rows.where(F.col("prim_subj").isin(*C.CASH_PAYMENT_ACCOUNTS)))
+
+
 def reconcile_balances(staged: DataFrame, aliases: DataFrame) -> DataFrame:
     """Receivable against payable balances per company, counterparty, alias and date."""
-    rows = _with_alias(staged.where(F.col("major_cat") == C.RECON_BALANCES), aliases)
-    receivable = rows.where(F.col("prim_subj").contains(C.RECEIVABLE_MARK))
-    payable = rows.where(F.col("prim_subj").contains(C.PAYABLE_MARK)
-                         & F.col("co_abbr").isNotNull() & F.col("cp_abbr").isNotNull())
+    receivable, payable = _balance_entries(staged, aliases)
     left = _side(receivable, "co_abbr", "cp_abbr", ["alias", "date"], "receivable_amt")
     right = _side(payable, "cp_abbr", "co_abbr", ["alias", "date"], "payable_amt")
     keys = ["company", "counterparty", "alias", "date"]
@@ -125,8 +139,7 @@ def reconcile_balances(staged: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def reconcile_trade(staged: DataFrame) -> DataFrame:
     """Sales against the counterparty's purchases per pair and date."""
-    sales = staged.where(F.col("major_cat") == C.RECON_SALES)
-    purchases = staged.where(F.col("major_cat") == C.RECON_PURCHASES)
+    sales, purchases = _trade_entries(staged)
     left = _side(sales, "co_abbr", "cp_abbr", ["date"], "sales_amt")
     right = _side(purchases, "cp_abbr", "co_abbr", ["date"], "purchase_amt")
     keys = ["company", "counterparty", "date"]
@@ -140,9 +153,7 @@ def reconcile_cashflow(staged: DataFrame, aliases: DataFrame) -> DataFrame:
     Receipts on an account without an alias are dropped; payments keep an
     empty alias.
     """
-    rows = _with_alias(staged.where(F.col("major_cat") == C.RECON_CASH), aliases)
-    receipts = rows.where(F.col("prim_subj").isin(*C.CASH_RECEIPT_ACCOUNTS) & (F.col("alias") != ""))
-    payments = rows.where(F.col("prim_subj").isin(*C.CASH_PAYMENT_ACCOUNTS))
+    receipts, payments = _cash_entries(staged, aliases)
     left = _side(receipts, "co_abbr", "cp_abbr", ["alias", "date"], "receipt_amt")
     right = _side(payments, "cp_abbr", "co_abbr", ["alias", "date"], "payment_amt")
     keys = ["company", "counterparty", "alias", "date"]
@@ -210,3 +221,39 @@ def published_results(balances: DataFrame, trade: DataFrame, cash: DataFrame) ->
     return (shape(balances, "balances", "receivable_amt", "payable_amt")
             .unionByName(shape(trade, "trade", "sales_amt", "purchase_amt", alias=False))
             .unionByName(shape(cash, "cash", "receipt_amt", "payment_amt")))
+
+
+RESULT_KEYS = ("result", "company", "counterparty", "alias", "date")
+
+
+def difference_causes(staged: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The amounts behind each reported difference that one side booked more often than the other.
+
+    ``staged`` carries the entries' ``id``.  Entries of both sides with the same amount cancel one for one, and
+    amounts of 0 are ignored.  ``left_count`` and ``right_count`` say how many entries each side has,
+    ``open_amt`` is what they leave open, and ``entry_ids`` lists the entries of the side that has more.
+    The open amounts of a difference add up to it, but for rounding.
+    """
+    def shape(result: str, rows: DataFrame, left: bool) -> DataFrame:
+        company, counterparty = ("co_abbr", "cp_abbr") if left else ("cp_abbr", "co_abbr")
+        return rows.where("amt != 0").select(
+            F.lit(result).alias("result"), F.col(company).alias("company"), F.col(counterparty).alias("counterparty"),
+            F.col("alias") if "alias" in rows.columns else F.lit(None).cast("string").alias("alias"),
+            "date", "amt", "id", F.lit(left).alias("left"))
+
+    sides = {"balances": _balance_entries(staged, aliases), "trade": _trade_entries(staged), "cash": _cash_entries(staged, aliases)}
+    entries = reduce(DataFrame.unionByName, [
+        shape(result, rows, left) for result, pair in sides.items() for rows, left in zip(pair, (True, False))])
+    ids = F.when(F.col("left_count") > F.col("right_count"), F.col("left_ids")).otherwise(F.col("right_ids"))
+    amounts = entries.groupBy(*RESULT_KEYS, "amt").agg(
+        F.count_if("left").alias("left_count"), F.count_if(~F.col("left")).alias("right_count"),
+        F.collect_list(F.when(F.col("left"), F.col("id"))).alias("left_ids"),
+        F.collect_list(F.when(~F.col("left"), F.col("id"))).alias("right_ids"),
+    ).where("left_count != right_count").withColumns({
+        "open_amt": (F.col("amt") * (F.col("left_count") - F.col("right_count"))).cast(C.MONEY), "entry_ids": F.sort_array(ids)})
+    reported = published_results(
+        reconcile_balances(staged, aliases), reconcile_trade(staged), reconcile_cashflow(staged, aliases)).select(
+        *[(F.to_date(k) if k == "date" else F.col(k)).alias(f"_{k}") for k in RESULT_KEYS])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in RESULT_KEYS])
+    return amounts.join(reported, same, "left_semi").select(
+        *RESULT_KEYS, "amt", "left_count", "right_count", "open_amt", "entry_ids")

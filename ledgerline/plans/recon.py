@@ -65,6 +65,14 @@ def ranked_differences(spark: SparkSession, root: str, target_months=None) -> Da
     return RC.ranked_differences(recon_balances(spark, root, target_months))
 
 
+def difference_causes(spark: SparkSession, root: str, target_months=None) -> DataFrame:
+    """The amounts behind every reported difference that only one side booked, with their entries."""
+    w = Warehouse(spark, root)
+    entries = RC.cleanse_entries(w.ic_entries, keep=["id"]).where(RC.first_of_months(F.col("date"), _months(target_months)))
+    # Both the counts of entries and the three reconciliations read the entries: cleanse them once.
+    return RC.difference_causes(reliable_checkpoint(entries), w.account_aliases)
+
+
 def recon_config(spark: SparkSession, root: str) -> DataFrame:
     """The account alias lookup: one row per account, a missing alias as empty text."""
     return RC.alias_table(Warehouse(spark, root).account_aliases).distinct()
