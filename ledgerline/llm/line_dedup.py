@@ -24,6 +24,8 @@ RARITY_CELLS = 1 << 16
 HASH_BITS = 48
 #: A line is first compared with the earliest line that shares one of its so many rarest words.
 LEAD_WORDS = 3
+#: Up to so many line numbers, 8 bytes each, are sent to all tasks; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _words(text: Column) -> Column:
@@ -79,6 +81,8 @@ def _matches(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """An earlier line (``earlier``) for each ``node`` of the ``pairs`` that matches one."""
     pairs = saved(pairs.distinct(), "pairs")
     wanted = saved(pairs.select("node").unionAll(pairs.select("earlier")).distinct(), "wanted")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     sets = saved(lines.join(wanted, "node").select("node", _words(F.col("text")).alias("words")), "words")
     both = F.size(F.array_intersect("words", "others"))
     return saved(
@@ -109,11 +113,12 @@ def repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     settled = _matches(leads.select(row.alias("one"), F.first(row).over(in_order).alias("other")).where(
         "one.node != other.node").where(_may_match(percent)).select("one.node", F.col("other.node").alias("earlier")), lines, percent)
 
+    # An odd number marks a line that is still open.  Both sides have the same columns, so they share one shuffle.
     rows = sets.join(settled, "node", "left").select(
-        "node", "n", "bits", F.col("earlier").isNull().alias("open"), F.posexplode("rarest").alias("place", "word"))
+        (F.col("node") * 2 + F.col("earlier").isNull().cast("int")).alias("mark"), "n", "bits", F.posexplode("rarest").alias("place", "word"))
     rest = _matches(rows.alias("one").join(rows.alias("other"), F.expr(
-        "one.word = other.word and one.open and other.node < one.node") & _may_match(percent)).select(
-        F.col("one.node").alias("node"), F.col("other.node").alias("earlier")), lines, percent)
+        "one.word = other.word and other.mark < one.mark * (one.mark % 2)") & _may_match(percent)).select(
+        F.shiftright("one.mark", 1).alias("node"), F.shiftright("other.mark", 1).alias("earlier")), lines, percent)
 
     matched = settled.unionAll(rest).join(firsts.select(F.col("node").alias("earlier"), F.col("at").alias("match")), "earlier")
     kept = firsts.join(matched, "node", "left").where("copies > 1 or match is not null").select(
