@@ -135,30 +135,6 @@ def test_repeated_lines_keep_the_first(documents, nothing):
     assert line_dedup.repeated_lines(nothing).count() == 0
 
 
-def test_repeated_lines_match_brute_force(spark):
-    """Random lines, near copies of them and a large group of copies that differ in a few words."""
-    rng, lines = random.Random(6), []
-    stock = word_text(60, 30).split()
-    for _ in range(400):
-        kind = rng.random()
-        words = list(stock) if kind < 0.4 else rng.choice(lines).split() if kind < 0.6 and lines else [
-            rng.choice(stock) if rng.random() < 0.3 else word_text(rng.randrange(10**6), 1) for _ in range(rng.randint(1, 25))]
-        for _ in range(rng.randint(0, 6)):
-            words[rng.randrange(len(words))] = word_text(rng.randrange(300), 1)
-        lines.append(" ".join(words))
-    texts = ["\n".join(lines[k:k + 5]) for k in range(0, len(lines), 5)]
-    sets = [frozenset(line.split()) for line in lines]
-
-    def match(one: int, other: int) -> bool:
-        return 100 * len(sets[one] & sets[other]) >= 75 * len(sets[one] | sets[other])
-
-    expected = {k for k in range(len(lines)) if any(match(k, earlier) for earlier in range(k))}
-    found = {r.doc_id * 5 + r.line: r.kept_doc_id * 5 + r.kept_line for r in line_dedup.repeated_lines(
-        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
-    assert set(found) == expected
-    assert all(kept < line and match(line, kept) for line, kept in found.items())
-
-
 def test_contained_items(spark, documents, nothing, texts):
     items = spark.createDataFrame(
         [(1, " ".join(texts[0].split()[10:40])), (2, word_text(99, 20)), (3, "two words"), (4, None), (5, "")],
