@@ -12,11 +12,15 @@ import io
 import os
 import zipfile
 from decimal import Decimal
+from xml.etree.ElementTree import ParseError
 from xml.sax.saxutils import escape
 
+import pytest
+
 from ledgerline.operators import imports as I
 from ledgerline.operators.budget import splice_midyear
 from ledgerline.plans import imports as jobs
+from ledgerline.sources import workbooks
 from ledgerline.sources.workbooks import map_headers, read_workbooks, sheet_table
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -100,6 +104,26 @@ def test_decoding_skips_lock_files_and_reports_failures(spark, scratch):
                    "D3": (dt.date(2025, 2, 1), None)}
 
 
+def test_sheets_read_alike_however_their_xml_is_written():
+    """Made-up sheets with the same cells: written simply, with styles, or with things that only an XML parser reads."""
+    plain = '<row r="1"><c r="A1" t="inlineStr"><is><t>h</t></is></c></row><row r="3"><c r="A3"><v>1</v></c><c r="C3" t="s"><v>0</v></c></row>'
+    last = '<row r="4"><c r="B4" t="b"><v>1</v></c></row>'
+    want = [(1, {0: "h"}), (3, {0: "1", 2: "a&b"}), (4, {1: "TRUE"})]
+    for change in (("", ""), ('r="3"', 'r="3" spans="1:3"'), ("<v>1</v></c><c", '<v>1</v></c><c r="B3" s="4"/><c'), ("<v>1</v>", "<f>2-1</f><v>1</v>"),
+                   ("<t>h</t>", "<t>&#104;</t>"), ('</row><row r="3">', '</row><!-- <row r="2"></row> --><row r="3">'), ("<v>1</v>", "\n<v>1</v>\n")):
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as z:
+            z.writestr("s.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{plain.replace(*change, 1)}{last}</sheetData></worksheet>')
+            z.writestr("cut.xml", f'<worksheet xmlns="{_MAIN}"><sheetData>{plain}')
+        with zipfile.ZipFile(archive) as z:
+            assert list(workbooks._sheet_rows(z, "s.xml", ["a&b"])) == want
+            assert list(workbooks._parsed_rows(z, "s.xml", ["a&b"])) == want
+            found = workbooks._sheet_rows(z, "cut.xml", ["a&b"])
+            assert [next(found), next(found)] == want[:2]
+            with pytest.raises(ParseError):
+                next(found)
+
+
 def test_sheets_and_headers_are_renamed(spark, scratch):
     folder = _folder(scratch, {"a.xlsx": xlsx({"Expenses 2025": EXPENSE_SHEET, "Notes": [["text"], ["x"]]})})
     records = map_headers(read_workbooks(spark, folder), {"Expenses 2025": "fact_expense"},
