@@ -124,6 +124,16 @@ def test_sheets_read_alike_however_their_xml_is_written():
                 next(found)
 
 
+def test_weekly_sheets_are_read_once(spark, scratch):
+    """Made-up weekly figures; the monthly table must not decode the workbooks again for each of the four sheets."""
+    sheets = {name: [list(columns), [2025, 3, 1, *[2] * (len(columns) - 3)], [2025, 3, 2, *[3] * (len(columns) - 3)]]
+              for name, columns in jobs.WEEKLY_SHEETS.items()}
+    monthly = jobs.cross_border_monthly(read_workbooks(spark, _folder(scratch, {"a.xlsx": xlsx(sheets)})))
+    assert "MapIn" not in monthly._jdf.queryExecution().toString()
+    row = monthly.first()
+    assert (row.date, row.weekly_users_users, row.weekly_qr_qr_amount) == (dt.date(2025, 3, 1), 5, 5)
+
+
 def test_sheets_and_headers_are_renamed(spark, scratch):
     folder = _folder(scratch, {"a.xlsx": xlsx({"Expenses 2025": EXPENSE_SHEET, "Notes": [["text"], ["x"]]})})
     records = map_headers(read_workbooks(spark, folder), {"Expenses 2025": "fact_expense"},
