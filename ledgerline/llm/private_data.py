@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import saved
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Candidates of plain nature that the trees learn from, at most; with more, a random sample of this size.
-LEARNING_ROWS = 100_000
 TREES, DEPTH = 20, 4
 #: The share of true findings that each kind's threshold must reach on candidates kept out of the learning.
 PRECISION = 0.99
@@ -124,14 +122,10 @@ def fixed_spans(text: str) -> list[Span]:
 def fit_trees(candidates: DataFrame, seed: int = 3) -> tuple[GBTClassificationModel, dict[str, float]] | None:
     """Boosted trees over candidates marked 1 or 0, and for each kind the score from which ``PRECISION`` of the findings are true.
 
+    Every marked candidate takes part: three quarters in the learning, the others in setting the thresholds.
     Nothing can be learnt, and the result is none, unless there are both marks.
     """
-    marked = candidates.where(F.col("mark").isNotNull())
-    counts = dict(marked.groupBy("mark").count().collect())
-    if len(counts) < 2:
-        return None
-    share = min(1.0, LEARNING_ROWS / sum(counts.values()))
-    rows = saved(marked.sample(share, seed=seed).select(
+    rows = saved(candidates.where(F.col("mark").isNotNull()).select(
         "kind", "mark", "features", (F.pmod(F.xxhash64("row", "start"), F.lit(4)) == 0).alias("calibrates")), "private-marks")
     learning = rows.where(~F.col("calibrates"))
     if learning.select("mark").distinct().count() < 2:

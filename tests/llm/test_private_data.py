@@ -44,6 +44,24 @@ def test_fixed_forms_match_plain_patterns():
         assert [f"{kind}:{start}:{end}" for kind, start, end in private_data.fixed_spans(text)] == expected(text), text[:100]
 
 
+def test_trees_learn_from_every_marked_candidate(spark, monkeypatch):
+    """Made-up candidates, more than a hundred thousand; each is either learnt from or sets the thresholds."""
+    taken = []
+
+    def saved(rows, *args):
+        taken.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(private_data, "saved", saved)
+    monkeypatch.setattr(private_data, "TREES", 1)
+    candidates = spark.range(120_000).select(
+        F.col("id").alias("row"), F.lit(0).alias("start"), F.lit("secret").alias("kind"), (F.col("id") % 2).cast("double").alias("mark"),
+        F.array((F.col("id") % 2).cast("double")).alias("features"))
+    _, thresholds = private_data.fit_trees(candidates)
+    assert taken == [120_000]
+    assert thresholds["secret"] < 1
+
+
 def key(rng, alphabet, size):
     return "".join(rng.choices(alphabet, k=size))
 
