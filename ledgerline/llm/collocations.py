@@ -2,9 +2,10 @@
 
 A phrase can only be frequent if all its parts are.  So words are counted first, and then the phrases of two, three
 and more words that are made of frequent parts become candidates: their hashes are counted in a table of fixed size,
-which can only count too much.  The candidates go into double-array tries.  Each trie holds a bounded number of them
-and is broadcast in its turn; every task walks it from all places of its texts at once and counts the phrases it
-meets.  The sums of these counts are exact.
+which can only count too much.  Of the candidates only those go on whose occurrences, added up over all tasks, reach
+the least count.  They go into double-array tries, language by language.  Each trie holds a bounded number of them and
+is broadcast in its turn; the tasks walk it from all places of the texts in its languages at once and count the phrases
+they meet.  The sums of these counts are exact.
 """
 
 from __future__ import annotations
@@ -142,8 +143,11 @@ def _cell_counts(texts: DataFrame, length: int, frequent: list[np.ndarray]) -> D
     return texts.mapInArrow(count, "cell long, n long")
 
 
-def _candidates(texts: DataFrame, longest: int, frequent: list[np.ndarray]) -> DataFrame:
-    """Every phrase of two words or more that may be frequent, once."""
+def _candidates(texts: DataFrame, longest: int, least: int, frequent: list[np.ndarray]) -> DataFrame:
+    """The phrases of two words or more that are met ``least`` times or more, once each.
+
+    All places of a phrase stand in the same cells, so none of them is left out of the sum.
+    """
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, size=SLICE):
@@ -153,12 +157,14 @@ def _candidates(texts: DataFrame, longest: int, frequent: list[np.ndarray]) -> D
                     hashes = np.full(len(places), length, np.uint64)
                     for k in range(length):
                         hashes = mix(hashes + found.symbols[places + k])
-                    places = places[np.unique(hashes, return_index=True)[1]]
+                    _, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                    places = places[first]
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("lang").take(pa.array(found.owners[places])), pa.array(found.phrases(places, length), pa.string())],
-                        ["lang", "phrase"])
+                        [part.column("lang").take(pa.array(found.owners[places])), pa.array(found.phrases(places, length), pa.string()),
+                         pa.array(n)], ["lang", "phrase", "n"])
 
-    return texts.mapInArrow(propose, "lang string, phrase string").distinct()
+    return (texts.mapInArrow(propose, "lang string, phrase string, n long")
+            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("lang", "phrase"))
 
 
 def _counted(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
@@ -187,6 +193,23 @@ def _counted(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame
     return counts
 
 
+def _tries(candidates: DataFrame) -> Iterator[tuple[list[str], int, int]]:
+    """What each trie holds: its languages, and which of how many parts of their candidates; small languages share one."""
+    together, held = [], 0
+    for lang, n in candidates.groupBy("lang").agg(F.count("*").alias("n")).orderBy("n").collect():
+        parts = -(-n // TRIE_PHRASES)
+        if parts > 1:
+            yield from (([lang], k, parts) for k in range(parts))
+            continue
+        if held + n > TRIE_PHRASES:
+            yield together, 0, 1
+            together, held = [], 0
+        together.append(lang)
+        held += n
+    if together:
+        yield together, 0, 1
+
+
 def phrase_counts(documents: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST,
                   least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """Exact counts of the frequent words and phrases, and the number of all words, of each language.
@@ -199,11 +222,13 @@ def phrase_counts(documents: DataFrame, text: str = "text", lang: str = "lang",
     frequent = [_frequent_cells(words.select("cell", "n"), least)]
     for length in range(2, longest):
         frequent.append(_frequent_cells(_cell_counts(texts, length, frequent), least))
-    candidates = saved(_candidates(texts, longest, frequent), "phrases").withColumn("id", F.monotonically_increasing_id())
+    candidates = saved(_candidates(texts, longest, least, frequent), "phrases").withColumn("id", F.monotonically_increasing_id())
     candidates = saved(candidates, "candidates")
-    blocks = -(-candidates.count() // TRIE_PHRASES)
-    block = F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(blocks, 1)))
-    counts = [_counted(texts, candidates.where(block == k), longest) for k in range(blocks)]
+    counts = []
+    for languages, part, parts in _tries(candidates):
+        here = F.col("lang").isin(languages)
+        held = candidates.where(here & (F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part))
+        counts.append(_counted(texts.where(here), held, longest))
     frequent_words = words.where(F.col("n") >= least).select("lang", "phrase", F.lit(1).alias("words"), "n")
     phrases = frequent_words
     for part in counts:

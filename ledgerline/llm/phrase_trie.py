@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 
 DIGIT_BITS = 4
+#: States with more next states than this get slots of their own; gaps that fit so many are rare in a half-full table.
+NARROW = 4
 _FREE, _FIRST_WORD = -1, -2
 
 
@@ -83,29 +85,33 @@ def build(symbols: np.ndarray, bounds: np.ndarray) -> PhraseTrie:
 def _place(trie: PhraseTrie, parents: np.ndarray, codes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Find a base for each parent (ascending, one row per next state) and return the slots of the next states.
 
-    All parents that still lack a base try a random one at once.  A base is taken if its slots are free and no
-    other parent tried them too.  The table grows as long as it is over half full.
+    Parents with many next states get new slots at the end of the table.  All others that still lack a base try a
+    random one at once.  A base is taken if its slots are free and no other parent tried them too.  The table grows
+    as long as it is over half full.
     """
     firsts = np.flatnonzero(np.diff(parents, prepend=-1))
-    parent = parents[firsts]
-    owner = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(parents))))
+    sizes = np.diff(np.append(firsts, len(parents)))
+    owner = np.repeat(np.arange(len(firsts)), sizes)
     need = 2 * (np.count_nonzero(trie.check != _FREE) + len(parents)) + (1 << DIGIT_BITS)
-    if need > len(trie.check):
-        more = np.full(need + need // 2 - len(trie.check), _FREE, np.int32)
-        trie.base, trie.check, trie.phrase = (np.concatenate((a, more)) for a in (trie.base, trie.check, trie.phrase))
+    begin = need + need // 2 if need > len(trie.check) else len(trie.check)
+    wide = sizes > NARROW
+    more = np.full(begin + (np.count_nonzero(wide) << DIGIT_BITS) - len(trie.check), _FREE, np.int32)
+    trie.base, trie.check, trie.phrase = (np.concatenate((a, more)) for a in (trie.base, trie.check, trie.phrase))
     placed = np.full(len(firsts), -1)
+    placed[wide] = begin + (np.arange(np.count_nonzero(wide)) << DIGIT_BITS)
+    own = wide[owner]
+    trie.check[(placed[owner] + codes)[own]] = parents[own]
     tried = np.full(len(trie.check), -1)
-    edges = np.arange(len(parents))
+    edges = np.flatnonzero(~own)
     while len(edges):
-        guess = np.where(placed < 0, rng.integers(0, len(trie.check) - (1 << DIGIT_BITS), len(firsts)), placed)
-        slots = guess[owner[edges]] + codes[edges]
-        tried[slots] = owner[edges]
-        clash = (trie.check[slots] != _FREE) | (tried[slots] != owner[edges])
-        bad = np.zeros(len(firsts), bool)
-        bad[owner[edges[clash]]] = True
-        done = ~bad[owner[edges]]
+        group = np.cumsum(np.diff(owner[edges], prepend=-1) > 0) - 1
+        guess = rng.integers(0, len(trie.check) - (1 << DIGIT_BITS), group[-1] + 1)[group]
+        slots = guess + codes[edges]
+        tried[slots] = group
+        clash = (trie.check[slots] != _FREE) | (tried[slots] != group)
+        done = np.bincount(group, clash)[group] == 0
         trie.check[slots[done]] = parents[edges[done]]
-        placed[owner[edges[done]]] = guess[owner[edges[done]]]
+        placed[owner[edges[done]]] = guess[done]
         edges = edges[~done]
-    trie.base[parent] = placed
+    trie.base[parents[firsts]] = placed
     return (placed[owner] + codes).astype(np.int32)

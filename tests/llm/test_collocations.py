@@ -65,6 +65,21 @@ def test_the_best_phrases_of_the_documents(spark, scratch):
     assert sorted(tuple(r) for r in collocations.document_collocations(spark, scratch).collect()) == expected(rows, 30, 2000)
 
 
+def test_only_frequent_phrases_go_into_tries(spark):
+    texts = spark.createDataFrame([("en", "a b c. x y" if row % 3 else "a b. y x") for row in range(9)], "lang string, text string").repartition(3)
+    # Cells that are all frequent keep no phrase out.
+    cells = [np.full(1 << (collocations.CELL_BITS - 3), 255, np.uint8)] * 3
+    found = collocations._candidates(texts, 4, 5, cells)
+    assert sorted(row.phrase for row in found.collect()) == ["a b", "a b c", "b c", "x y"]
+
+
+def test_languages_share_tries_as_far_as_they_fit(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "TRIE_PHRASES", 10)
+    sizes = {"de": 4, "en": 25, "fr": 5, "it": 6}
+    candidates = spark.createDataFrame([(lang, str(k)) for lang, n in sizes.items() for k in range(n)], "lang string, phrase string")
+    assert list(collocations._tries(candidates)) == [(["de", "fr"], 0, 1), (["en"], 0, 3), (["en"], 1, 3), (["en"], 2, 3), (["it"], 0, 1)]
+
+
 def test_trie_finds_exactly_its_phrases():
     rng = np.random.default_rng(5)
     text = (rng.zipf(1.4, 20_000) % 3000).astype(np.uint64) * np.uint64(11)
