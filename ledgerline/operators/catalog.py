@@ -19,6 +19,8 @@ from ledgerline.functions.text import is_blank, unicode_trim
 HEADER_DIMENSION = "表头:"
 #: Day 0 of spreadsheet dates, and the first day number that is no date any more.
 SERIAL_EPOCH, SERIAL_END = "1899-12-30", 2958466
+#: Staged rows are laid out in so many parts by sheet.
+SHEET_PARTS = 64
 CELL_COLUMNS = ("table_name", "month", "row_id", "col_no", "column_name", "text_value", "num_value", "date_value")
 
 
@@ -36,6 +38,11 @@ def header_columns(code_maps: DataFrame) -> DataFrame:
     return one.select("sheet_name", "header", "feeds.*").withColumn("dated", dated)
 
 
+def sheet_part(sheet: str) -> Column:
+    """The part of the staged rows that a sheet belongs to, by its trimmed name."""
+    return F.pmod(F.xxhash64(unicode_trim(F.col(sheet))), F.lit(SHEET_PARTS)).cast("int")
+
+
 def cell_date(value: Column) -> Column:
     """A date from text such as 2025-3-1 or 2025/3/1, with or without a time, or from a spreadsheet's day number."""
     serial = F.when(value.rlike(r"^\d{1,7}(\.\d+)?$"), F.floor(value.try_cast("double")).cast("int"))

@@ -29,27 +29,29 @@ def load_catalog(rows: DataFrame, code_maps: DataFrame, target: str, months: Seq
     """Load worksheet rows into one typed table per catalog table, and report each table.
 
     ``rows`` have ``row_id``, ``workbook``, ``sheet``, ``headers`` and ``cells``.  They are placed and typed once and
-    staged under ``target``.  Tables with a period are loaded by month (default: every month the rows hold) and keep
+    staged by sheet, so each table reads the rows of its own sheets only.  Tables with a period are loaded by month (default: every month the rows hold) and keep
     the months already there unless ``replace_existing``; the others are replaced whole, but never by nothing.
     ``_problems`` counts what was left out and ``_undated`` holds the rows without a readable period.
     """
     spark, out = rows.sparkSession, target.rstrip("/")
     staged = scratch_path(spark, "workbook-cells")
-    K.placed_rows(rows, code_maps).write.parquet(staged)
+    K.placed_rows(rows, code_maps).withColumn("part", K.sheet_part("sheet")).write.partitionBy("part").parquet(staged)
     placed = spark.read.parquet(staged)
     K.import_problems(placed).write.mode("overwrite").parquet(f"{out}/_problems")
-    K.undated_rows(placed).write.mode("overwrite").parquet(f"{out}/_undated")
+    K.undated_rows(placed.drop("part")).write.mode("overwrite").parquet(f"{out}/_undated")
     tables: dict[str, dict[str, str]] = {}
+    parts: dict[str, set[int]] = {}
     dated = set()
-    for row in K.header_columns(code_maps).orderBy("table", "sheet_name", "column").collect():
+    for row in K.header_columns(code_maps).withColumn("part", K.sheet_part("sheet_name")).orderBy("table", "sheet_name", "column").collect():
         tables.setdefault(row["table"], {}).setdefault(row["column"], row["kind"])
+        parts.setdefault(row["table"], set()).add(row["part"])
         if row["dated"]:
             dated.add(row["table"])
     wanted = months if months is not None else [
         row.month for row in placed.select("month").distinct().collect() if row.month is not None]
 
     def load(table: str) -> tuple:
-        batch, path = K.typed_table(placed, table, tables[table]), f"{out}/{table}"
+        batch, path = K.typed_table(placed.where(F.col("part").isin(parts[table])), table, tables[table]), f"{out}/{table}"
         if table not in dated:
             wrote = sinks.full_refresh(batch.drop("import_month"), path)
             return table, "full", "updated" if wrote else "skipped", [], [], "" if wrote else "empty batch"

@@ -59,3 +59,19 @@ def test_a_folder_becomes_typed_tables(spark, scratch, mapping):
     assert again["fact_expense"].status == "skipped" and spark.read.parquet(f"{target}/fact_expense").count() == 2
     february = catalog.catalog_import(spark, folder, mapping, target, ["2025-02"], replace_existing=True).where("table = 'fact_expense'").first()
     assert february.loaded == [dt.date(2025, 2, 1)] and spark.read.parquet(f"{target}/fact_expense").count() == 2
+
+
+def test_each_table_reads_only_the_rows_of_its_sheets(spark, scratch, mapping, monkeypatch):
+    rows = spark.createDataFrame(
+        [(k, "a.xlsx", "Expenses", ["Document", "Period"], [f"D{k}", "2025-01-01"]) for k in range(5)] + [(5, "a.xlsx", " Prices ", ["Price"], ["5"])],
+        "row_id long, workbook string, sheet string, headers array<string>, cells array<string>")
+    read, typed_table = {}, catalog.K.typed_table
+
+    def counted(placed, table, columns):
+        read[table] = placed.count()
+        return typed_table(placed, table, columns)
+
+    monkeypatch.setattr(catalog.K, "typed_table", counted)
+    catalog.load_catalog(rows, mapping, os.path.join(scratch, "out"))
+    assert read == {"fact_expense": 5, "unit_prices": 1}
+    assert spark.read.parquet(os.path.join(scratch, "out", "unit_prices")).count() == 1
