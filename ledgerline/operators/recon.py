@@ -33,13 +33,16 @@ def cleanse_entries(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Entries with text placeholders emptied, amounts and dates parsed, blank categories dropped.
 
     An unparsable amount becomes 0 and an unparsable date the 1900-01-01
-    sentinel.  Other text is kept exactly as given.  ``keep`` names extra
-    input columns (such as ``id``) to carry along.
+    sentinel; dates that are no text need no parsing.  Other text is kept
+    exactly as given.  ``keep`` names extra input columns (such as ``id``) to
+    carry along.
     """
     rows = entries.where(~is_blank(F.col("major_cat")))
     text = [missing_to_empty(F.col(c), C.MISSING_TEXT).alias(c) for c in C.RECON_TEXT_COLUMNS]
     amount = F.coalesce(parse_amount_text(F.col("amt")), F.lit(0).cast(C.MONEY)).alias("amt")
-    date = F.coalesce(parse_date_text(F.col("date")), F.lit(C.UNPARSED_DATE).cast("date")).alias("date")
+    is_date = entries.schema["date"].dataType.typeName() == "date"
+    parsed = F.when(F.year("date").between(0, 9999), F.col("date")) if is_date else parse_date_text(F.col("date"))
+    date = F.coalesce(parsed, F.lit(C.UNPARSED_DATE).cast("date")).alias("date")
     return rows.select(*keep, *text, amount, date)
 
 

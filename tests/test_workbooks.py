@@ -19,6 +19,7 @@ import pytest
 
 from ledgerline.operators import imports as I
 from ledgerline.operators.budget import splice_midyear
+from ledgerline.operators.recon import cleanse_entries
 from ledgerline.plans import imports as jobs
 from ledgerline.sources import workbooks
 from ledgerline.sources.workbooks import map_headers, read_workbooks, sheet_table
@@ -172,6 +173,13 @@ def test_submissions_take_serial_dates_and_drop_unreadable_ones(spark, scratch):
     assert [int(r.amt) for r in jobs.submission_collect(records, ["2025-02"]).collect()] == [2]
 
 
+def test_submitted_dates_are_not_parsed_again(spark, capsys):
+    columns = ", ".join(f"{name} {'date' if name == 'date' else 'string'}" for name in jobs.RECON_COLUMNS)
+    cleanse_entries(spark.createDataFrame([], columns)).select("date").explain(extended=True)
+    plan = capsys.readouterr().out
+    assert "date" in plan and "regexp_extract" not in plan
+
+
 def test_midyear_actuals_stay_within_the_plan_year(spark):
     plan = spark.createDataFrame([(dt.date(2025, 3, 1), 1), (dt.date(2025, 7, 1), 2)], "date date, amount int")
     actuals = spark.createDataFrame([(dt.date(2023, 3, 1), 3), (dt.date(2025, 3, 1), 4), (dt.date(2025, 8, 1), 5)],
