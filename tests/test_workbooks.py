@@ -16,13 +16,14 @@ from xml.etree.ElementTree import ParseError
 from xml.sax.saxutils import escape
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import imports as I
 from ledgerline.operators.budget import splice_midyear
 from ledgerline.operators.recon import cleanse_entries
 from ledgerline.plans import imports as jobs
 from ledgerline.sources import workbooks
-from ledgerline.sources.workbooks import map_headers, read_workbooks, sheet_table
+from ledgerline.sources.workbooks import map_headers, read_workbooks, serial_or_text_date, sheet_table
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _RELS = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -180,6 +181,15 @@ def test_submitted_dates_are_not_parsed_again(spark, capsys):
     assert "date" in plan and "regexp_extract" not in plan
 
 
+def test_only_text_unlike_a_date_is_tried_as_a_day_number(spark):
+    cells = {"45658": dt.date(2025, 1, 1), " 45658.5 ": dt.date(2025, 1, 1), "4.5658e4": dt.date(2025, 1, 1), "2025-1-1": dt.date(2025, 1, 1),
+             "2025/1/1 10:00": dt.date(2025, 1, 1), "2025-01": dt.date(2025, 1, 1), "soon": None, "": None}
+    date = serial_or_text_date(F.col("cell"))
+    found = spark.createDataFrame([(cell,) for cell in [*cells, None]], "cell string").select("cell", date.alias("date"))
+    assert {r["cell"]: r["date"] for r in found.collect()} == {**cells, None: None}
+    assert "rlike" in str(date).lower()
+
+
 def test_midyear_actuals_stay_within_the_plan_year(spark):
     plan = spark.createDataFrame([(dt.date(2025, 3, 1), 1), (dt.date(2025, 7, 1), 2)], "date date, amount int")
     actuals = spark.createDataFrame([(dt.date(2023, 3, 1), 3), (dt.date(2025, 3, 1), 4), (dt.date(2025, 8, 1), 5)],
