@@ -6,8 +6,9 @@ phrase.  Equal passages therefore lie in phrases with equal triggers, wherever t
 
 * The dictionary holds each phrase with the bytes that its passages reach.  A phrase that occurred before in
   corpus order (document, then place) is repeated as a whole; highly repetitive text ends here.
-* Phrases that differ but share a trigger may still share passages.  Each of their passages is hashed, and of equal
-  ones all but the first in corpus order repeat.  They are gathered by passage, so a frequent trigger is split.
+* Phrases that differ but share a trigger may still share passages.  They are cut into blocks of ``BLOCK`` starts,
+  counted from the trigger, and compared in the same way by the bytes common to a block's passages.
+* Only blocks that differ but share those bytes are compared passage by passage.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from ledgerline.llm.text_arrays import BYTE_VALUE, POWERS, mix, slices, text_byt
 
 PASSAGE = 100
 TRIGGER = 32
+BLOCK = 8
 #: Texts are parsed in stretches of so many starts, so memory does not grow with the text.
 STRETCH = 1 << 20
 
@@ -50,8 +53,17 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1: width - 1 + n])
 
 
-def phrases(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Trigger hash, phrase hash, first and last start of every phrase of a text (fewer than PASSAGE bytes: none)."""
+def _packed(first: np.ndarray, lead: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Starts in a row as one number that sorts by the first: its place, the bytes from there to the trigger, and how many follow."""
+    return first.astype(np.int64) << 14 | lead.astype(np.int64) << 7 | more.astype(np.int64)
+
+
+def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return places >> 14, places >> 7 & 127, places & 127
+
+
+def phrases(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trigger hash, phrase hash and packed starts of every phrase of a text (fewer than PASSAGE bytes: none)."""
     found = []
     for begin in range(0, len(raw) - PASSAGE + 1, STRETCH):
         part = raw[begin: begin + STRETCH + PASSAGE - 1]
@@ -64,9 +76,19 @@ def phrases(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         last = np.append(first[1:], len(anchor)) - 1
         content = _hashes(sums, first, last + PASSAGE) + (last - first).astype(np.uint64)
-        found.append((trigger[anchor[first]], content, first + begin, last + begin))
+        found.append((trigger[anchor[first]], content, _packed(first + begin, anchor[first] - first, last - first)))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (
-        np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
+        np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))
+
+
+def _parts(documents: pa.Array, row: np.ndarray, core: np.ndarray, content: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """Parts of texts; of equal ones only the first in corpus order."""
+    rank = pc.rank(documents, null_placement="at_start", tiebreaker="dense").to_numpy()
+    order = np.lexsort((place, rank[row]))
+    order = order[np.unique(content[order], return_index=True)[1]]
+    return pa.RecordBatch.from_arrays([
+        documents.take(pa.array(row[order])), pa.array(core[order].view(np.int64)), pa.array(content[order].view(np.int64)),
+        pa.array(place[order])], ["doc", "core", "content", "place"])
 
 
 def _parsed(documents: DataFrame, id_type: str) -> DataFrame:
@@ -75,13 +97,10 @@ def _parsed(documents: DataFrame, id_type: str) -> DataFrame:
             for part in slices(batch):
                 raw, offsets = text_bytes(part.column("text"))
                 each = [phrases(raw[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                trigger, content, first, last = (np.concatenate(x) for x in zip(*each, strict=True))
                 row = np.repeat(np.arange(len(each)), [len(x[0]) for x in each])
-                yield pa.RecordBatch.from_arrays([
-                    part.column("doc").take(pa.array(row)), pa.array(trigger.view(np.int64)), pa.array(content.view(np.int64)),
-                    pa.array(first.astype(np.int32)), pa.array((last - first).astype(np.int32))], ["doc", "trigger", "phrase", "first", "more"])
+                yield _parts(part.column("doc"), row, *(np.concatenate(x) for x in zip(*each, strict=True)))
 
-    return documents.mapInArrow(parse, f"doc {id_type}, trigger long, phrase long, first int, more int")
+    return documents.mapInArrow(parse, f"doc {id_type}, core long, content long, place long")
 
 
 def _with_lists(documents: DataFrame, by_doc: DataFrame, how: str) -> DataFrame:
@@ -90,33 +109,67 @@ def _with_lists(documents: DataFrame, by_doc: DataFrame, how: str) -> DataFrame:
     return documents.join(by_doc, documents["doc"].eqNullSafe(by_doc["of"]), how).drop("of")
 
 
-def _new_passages(documents: DataFrame, edges: DataFrame, id_type: str) -> DataFrame:
-    """Where each passage of the phrases in ``edges`` starts for the first time."""
+def _by_document(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("doc").agg(F.collect_list("place").alias("places"))
+
+
+def _cut(documents: DataFrame, parts: DataFrame, id_type: str, width: int) -> DataFrame:
+    """``parts`` of the texts as blocks of up to ``width`` starts, counted from the trigger."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 raw, offsets = text_bytes(part.column("text"))
-                found = part.column("edges")
+                found = part.column("places")
                 row = np.repeat(np.arange(len(part)), found.value_lengths().to_numpy())
-                first, more = (found.flatten().field(k).to_numpy() for k in range(2))
+                first, lead, more = _unpacked(found.flatten().to_numpy())
                 begun = offsets[row] + first
                 count = np.maximum(np.minimum(begun + more, offsets[row + 1] - PASSAGE) - begun + 1, 0)
                 order = np.argsort(begun, kind="stable")
-                row, begun, count = row[order], begun[order], count[order]
+                row, begun, lead, count = row[order], begun[order], lead[order], count[order]
                 for begin in range(0, len(raw), STRETCH):
                     here = slice(*np.searchsorted(begun, [begin, begin + STRETCH]))
                     n = count[here]
+                    if not n.sum():
+                        continue
                     sums = _prefix_sums(raw[begin: begin + STRETCH + 2 * PASSAGE])
-                    at = np.repeat(begun[here] - begin - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    owner = np.repeat(row[here], n)
-                    yield pa.RecordBatch.from_arrays([
-                        part.column("doc").take(pa.array(owner)), pa.array(_hashes(sums, at, at + PASSAGE).view(np.int64)),
-                        pa.array((at + begin - offsets[owner]).astype(np.int32))], ["doc", "passage", "first"])
+                    owner = np.repeat(np.arange(here.start, here.stop), n)
+                    step = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+                    at, ahead = begun[owner] - begin + step, lead[owner] - step
+                    block = ahead // width
+                    new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+                    more = np.diff(new, append=len(at)) - 1
+                    start, ahead, nearest = at[new], ahead[new], block[new] * width
+                    trigger = start + ahead
+                    # All passages of a whole block hold these bytes, so blocks cut short by their phrases compare too.
+                    core = _hashes(sums, trigger - nearest, trigger - np.minimum(nearest + width - 1, PASSAGE - TRIGGER) + PASSAGE)
+                    content = _hashes(sums, start, start + more + PASSAGE) + more.astype(np.uint64)
+                    of = row[owner[new]]
+                    yield _parts(part.column("doc"), of, core, content, _packed(start + begin - offsets[of], ahead, more))
+
+    return (_with_lists(documents, _by_document(parts), "inner")
+            .mapInArrow(cut, f"doc {id_type}, core long, content long, place long"))
+
+
+def _firsts(parts: DataFrame) -> DataFrame:
+    """The first of equal ``parts`` in corpus order."""
+    return parts.groupBy("core", "content").agg(F.min(F.struct("doc", "place")).alias("at")).select("core", "at.*")
 
-    by_doc = edges.groupBy("doc").agg(F.collect_list(F.struct("first", "more")).alias("edges"))
-    return (_with_lists(documents, by_doc, "inner").mapInArrow(cut, f"doc {id_type}, passage long, first int")
-            .groupBy("passage").agg(F.min(F.struct("doc", "first")).alias("at")).select("at.doc", "at.first"))
+
+def _judged(parts: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """The first of equal ``parts``, and those of them that share their core with different ones."""
+    firsts = saved(_firsts(parts), label, "zstd")
+    common = firsts.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    shared = saved(firsts.join(common, "core", "left_semi").select("doc", "place"), f"shared-{label}", "zstd")
+    return firsts.select("doc", "place"), shared
+
+
+def _new_passages(documents: DataFrame, edges: DataFrame, id_type: str) -> DataFrame:
+    """Where each passage of the starts in ``edges`` (``first`` and how many ``more``) starts for the first time."""
+    first, more = F.col("first").cast("long"), F.col("more").cast("long")
+    # One by one, passages need no trigger to count from.
+    place = F.shiftleft(first, 14).bitwiseOR(F.shiftleft(more, 7)).bitwiseOR(more)
+    return _firsts(_cut(documents, edges.select("doc", place.alias("place")), id_type, 1)).select("doc", "place")
 
 
 def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -129,26 +182,28 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
     """
     id_type = documents.schema[doc_id].dataType.simpleString()
     rows = documents.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    firsts = saved(
-        _parsed(rows, id_type).groupBy("trigger", "phrase").agg(F.min(F.struct("doc", "first", "more")).alias("at"))
-        .select("trigger", "at.*"), "phrases", "zstd")
-    common = firsts.groupBy("trigger").agg(F.count("*").alias("n")).where("n > 1").select("trigger")
-    edges = saved(firsts.join(common, "trigger", "left_semi").select("doc", "first", "more"), "shared-phrases", "zstd")
-    # What is new: first phrases, but of those that share a trigger only their new passages.
-    new = (firsts.select("doc", "first", "more", F.lit(1).alias("step")).unionAll(edges.withColumn("step", F.lit(-1)))
-           .unionAll(_new_passages(rows, edges, id_type).select("doc", "first", F.lit(0), F.lit(1))))
-    spans = new.groupBy("doc").agg(F.collect_list(F.struct("first", "more", "step")).alias("starts"))
+    whole, like = _judged(_parsed(rows, id_type), "phrases")
+    blocks, close = _judged(_cut(rows, like, id_type, BLOCK), "blocks")
+    passages = saved(_new_passages(rows, close.select("doc", F.shiftright("place", 14).alias("first"), F.col("place").bitwiseAND(127).alias("more")),
+                                   id_type), "passages", "zstd")
+    # What is new: first phrases and blocks, but of those that share a core only their new parts.  Inverted places are taken back.
+    new = whole
+    for part in (like.select("doc", F.bitwise_not("place")), blocks, close.select("doc", F.bitwise_not("place")), passages):
+        new = new.unionAll(part)
+    new = _by_document(new)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 raw, offsets = text_bytes(part.column("text"))
                 removed, runs, kept = [], [], []
-                for a, b, found in zip(offsets[:-1], offsets[1:], part.column("starts"), strict=True):
+                for a, b, found in zip(offsets[:-1], offsets[1:], part.column("places"), strict=True):
                     own, size = raw[a:b], max(b - a - PASSAGE + 1, 0)
                     change = np.zeros(size + 1, np.int64)
                     if found.is_valid:
-                        first, more, step = (found.values.field(k).to_numpy() for k in range(3))
+                        places = found.values.to_numpy()
+                        step = np.where(places < 0, -1, 1)
+                        first, _, more = _unpacked(np.where(places < 0, ~places, places))
                         np.add.at(change, np.minimum(first, size), step)
                         np.add.at(change, np.minimum(first + more + 1, size), -step)
                     # A byte is gone if any of the PASSAGE starts up to it repeats.
@@ -165,7 +220,7 @@ def without_repeated_passages(documents: DataFrame, doc_id: str = "doc_id", text
                     pa.array(runs, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())],
                     ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
-    return _with_lists(rows, spans, "left").mapInArrow(
+    return _with_lists(rows, new, "left").mapInArrow(
         remove, f"doc_id {id_type}, n_bytes long, n_removed long, spans array<struct<start:long,end:long>>, kept binary")
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -24,6 +26,7 @@ from ledgerline.llm import (
     quality,
     repeated_passages,
     sharding,
+    tables,
 )
 
 SCHEMA = "doc_id long, text string, size string, node string, component string"
@@ -127,6 +130,35 @@ def test_passages_around_a_frequent_string_are_spread_over_tasks(spark):
     assert sum(sizes) == 100 * 69 and max(sizes) < 0.3 * sum(sizes)
 
 
+def test_changed_copies_are_compared_by_few_parts(spark):
+    """Copies of one made-up text, each with one word changed: parts that differ only beside the change stay whole."""
+    base = word_text(70, 400).split()
+    copies = [(k, " ".join(base[:k * 9] + [f"changed{k}"] + base[k * 9 + 1:])) for k in range(40)]
+    rows = spark.createDataFrame(copies, "doc long, text string")
+    _, like = repeated_passages._judged(repeated_passages._parsed(rows, "bigint"), "phrases")
+    _, close = repeated_passages._judged(repeated_passages._cut(rows, like, "bigint", repeated_passages.BLOCK), "blocks")
+    starts = [sum(r.place % 128 + 1 for r in parts.collect()) for parts in (like, close)]
+    assert 0 < starts[1] < 0.4 * starts[0]
+    seen, want = set(), {}
+    for k, text in copies:
+        starts = [text[i:i + 100] for i in range(len(text) - 99)]
+        want[k] = len({i + j for i, x in enumerate(starts) if x in seen for j in range(100)})
+        seen.update(starts)
+    found = repeated_passages.without_repeated_passages(rows, "doc").collect()
+    assert {r.doc_id: r.n_removed for r in found} == want
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    local = Path(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()[0].getPath())
+    before = set(local.rglob("shuffle_*"))
+    table = tables.saved(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    for _ in range(50):
+        if not (left := set(local.rglob("shuffle_*")) - before):
+            break
+        time.sleep(0.1)
+    assert table.count() == 7 and not left
+
+
 def test_repeated_lines_keep_the_first(documents, nothing):
     removed = {(r.doc_id, r.line): (r.kept_doc_id, r.kept_line) for r in line_dedup.repeated_lines(documents).collect()}
     assert removed == {(1, 0): (0, 0), (2, 0): (0, 0), (8, 0): (7, 0), (10, 1): (0, 0), (10, 2): (10, 0)}
