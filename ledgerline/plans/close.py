restated_close: write the closed months without sorting each task's rows

Symptom: restated_close spilled to disk while it published the business-line ledger, because every task sorted its whole rows by month before writing them.
Evidence: on thirty copies of the sf0.1 tables (six tasks, 5.4 GB of heap) all 244 MB of spill came from that sort, which held up to 583 MB in a task.
Fix: monthly_close lets a task keep one file open per closed month, so that rows are written as they come and only their encoded form is held.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2099 -> 1967 s, shuffle 2.74 -> 2.43 GB, spill 0.99 -> 0.00 GB, read 6.83 -> 5.40 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 940 -> 789 MB; at 6 GB of input CPU 8397 -> 7947 s, shuffle 15.42 -> 13.58 GB, spill 15.28 -> 0.00 GB, read 40.56 -> 31.96 GB, longest task 97 -> 78 s, peak JVM execution memory of a task 1376 -> 721 MB; with hot keys, at 1 GB of input CPU 2021 -> 2076 s, shuffle 2.74 -> 2.43 GB, spill 1.15 -> 0.00 GB, read 6.83 -> 5.40 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 923 -> 789 MB.

@@ -20,7 +20,7 @@ from ledgerline.operators.allocation import spread_pool
 from ledgerline.plans.publish import RecordedSteps, publish_months
 from ledgerline.plans.rates import carry_forward_rates, read_rate_table, sync_budget_rates, write_rate_table
 from ledgerline.session import scratch_path
-from ledgerline.sources.sinks import path_exists
+from ledgerline.sources.sinks import open_partitions, path_exists
 from ledgerline.sources.tables import Warehouse
 
 
@@ -102,7 +102,7 @@ def monthly_close(spark: SparkSession, root: str, start_month=None, end_month=No
     # Allocations, rule checks and the company statement do not depend on one
     # another: they run as concurrent jobs.  The business-line ledger waits
     # for the three ledgers it unions, and its statement for the ledger.
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with open_partitions(spark, len(months)), ThreadPoolExecutor(max_workers=8) as pool:
         revenue_f, expense_f, other_f = pool.submit(revenue_step), pool.submit(expense_step), pool.submit(other_step)
         side = [
             pool.submit(steps.once, "rules_checked", rule_checks),

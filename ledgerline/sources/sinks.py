@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +31,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep up to ``count`` partitions open, instead of sorting its rows first.
+
+    A sort holds all rows of a task unpacked, and spills what does not fit.  Open files hold them encoded and compressed.
+    A task that meets more partitions sorts the rest of its rows.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(max(int(before), count)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str) -> None:
     (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))

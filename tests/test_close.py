@@ -75,3 +75,21 @@ def test_profit_refresh_replaces_only_its_months_in_both_tables(spark, sf001, sc
         tuple(r) for r in fresh.collect())
     company = spark.read.parquet(os.path.join(target, "company_profit"))
     assert company.where(F.col("kind") == "indicator").count() > 0
+
+
+def test_closed_months_are_written_without_sorting_them(spark, sf001, scratch, monkeypatch):
+    spark.sql(f"create table made_up_months (id long, month date) using parquet partitioned by (month) location '{scratch}/made-up'")
+    explain = "explain insert into made_up_months select id, date'2025-01-01' + cast(id as int) from range(5)"
+    plans, publish = [], close.publish_months
+
+    def record(*args):
+        plans.append(spark.sql(explain).first()[0])
+        return publish(*args)
+
+    monkeypatch.setattr(close, "publish_months", record)
+    try:
+        close.monthly_close(spark, sf001, "2025-02", "2025-03", target=os.path.join(scratch, "close"))
+        assert len(plans) == 8 and not any("Sort" in plan for plan in plans)
+        assert "Sort" in spark.sql(explain).first()[0]
+    finally:
+        spark.sql("drop table made_up_months")
