profit_trend: sum the pool rows once for all kinds of journals

Symptom: profit_trend read the saved business-line ledger four times, once for the statement and once for each kind of journal.
Evidence: joins added a null test on the document number for two of the three kinds, so their plans differed and Spark repeated the scan, the sums and the shuffle for each.
Fix: the null tests of all posting keys now stand before the sums, alike for every kind, and Spark reuses the one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 800 s, shuffle 2.10 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.00 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 612 -> 612 MB; at 6 GB of input CPU 3531 -> 3820 s, shuffle 12.61 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 22.60 -> 12.14 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 841 -> 823 s, shuffle 2.10 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.00 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 612 -> 612 MB.

@@ -102,10 +102,14 @@ def ledger_journals(stored: DataFrame, rules: DataFrame, rates: DataFrame) -> Da
     """All three journal kinds for the pool rows of the whole business-line ledger, whatever ledger they came from.
 
     ``stored`` has the stored layout.  One aggregation serves every kind; the accrual rules of a document join its sums.
+    The keys' null tests stand before it for all kinds alike.  Joins would add them for some kinds only, and Spark would read
+    and sum the pool rows anew for each of these.
     """
     rows = stored.where(F.col("bus_line") == C.POOL_LINE).select(
         "date", "year", "source_no", F.col("sec_dist_lvl").alias("unique_lvl"), F.col("unique_lvl").alias("source_lvl"),
-        "prim_subj", "mo_amt").dropna(subset=POOL_KEYS)
+        "prim_subj", "mo_amt")
+    for key in POOL_KEYS:
+        rows = rows.where(F.col(key).isNotNull())
     accrued = rules_of(rules, C.ACCRUAL_CLASSES).groupBy("source_no").agg(
         F.max(F.col("class") == C.CLASS_ACCRUAL_SHARED).alias(FLAGS[0]), F.max(F.col("class") == C.CLASS_ACCRUAL_SPECIAL).alias(FLAGS[1]))
     sums = (rows.groupBy(*POOL_KEYS).agg(F.sum("mo_amt").cast(C.MONEY).alias("_pool_sum"))
