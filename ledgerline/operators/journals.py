profit_bridge: read the accrual marks of documents once for all kinds of journals

Symptom: profit_bridge read the saved business-line ledger and the rule table four times each while it posted journals.
Evidence: each kind of journal used other marks of a document, so Spark dropped the unused column and repeated the scan and the shuffle of the rules for each kind; the ledger's repeats had the cause that the commit before this one removed.
Fix: one column now holds both accrual marks, which leaves the same plan for all kinds, and Spark reuses its shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 874 s, shuffle 2.11 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.32 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 612 -> 612 MB; at 6 GB of input CPU 3781 -> 3828 s, shuffle 12.62 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 24.48 -> 14.02 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 579 -> 579 MB; with hot keys, at 1 GB of input CPU 885 -> 931 s, shuffle 2.11 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.32 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 612 -> 612 MB.

@@ -103,17 +103,19 @@ def ledger_journals(stored: DataFrame, rules: DataFrame, rates: DataFrame) -> Da
 
     ``stored`` has the stored layout.  One aggregation serves every kind; the accrual rules of a document join its sums.
     The keys' null tests stand before it for all kinds alike.  Joins would add them for some kinds only, and Spark would read
-    and sum the pool rows anew for each of these.
+    and sum the pool rows anew for each of these.  For the same reason one column holds both accrual marks of a document.
     """
     rows = stored.where(F.col("bus_line") == C.POOL_LINE).select(
         "date", "year", "source_no", F.col("sec_dist_lvl").alias("unique_lvl"), F.col("unique_lvl").alias("source_lvl"),
         "prim_subj", "mo_amt")
     for key in POOL_KEYS:
         rows = rows.where(F.col(key).isNotNull())
+    shared, special = 1, 2
     accrued = rules_of(rules, C.ACCRUAL_CLASSES).groupBy("source_no").agg(
-        F.max(F.col("class") == C.CLASS_ACCRUAL_SHARED).alias(FLAGS[0]), F.max(F.col("class") == C.CLASS_ACCRUAL_SPECIAL).alias(FLAGS[1]))
-    sums = (rows.groupBy(*POOL_KEYS).agg(F.sum("mo_amt").cast(C.MONEY).alias("_pool_sum"))
-            .join(accrued, "source_no", "left").fillna(False, list(FLAGS)))
+        F.bit_or(F.when(F.col("class") == C.CLASS_ACCRUAL_SHARED, shared).otherwise(special)).alias("_accruals"))
+    sums = rows.groupBy(*POOL_KEYS).agg(F.sum("mo_amt").cast(C.MONEY).alias("_pool_sum")).join(accrued, "source_no", "left")
+    for flag, kind in zip(FLAGS, (shared, special), strict=True):
+        sums = sums.withColumn(flag, F.coalesce(F.col("_accruals").bitwiseAND(kind) != 0, F.lit(False)))
     return (_shared_from_sums(sums, rates)
             .unionByName(_accrual_shared_from_sums(sums, rates))
             .unionByName(_accrual_special_from_sums(sums, rules)))

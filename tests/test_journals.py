@@ -57,3 +57,8 @@ def scans(df, table: str) -> int:
 
 def test_all_kinds_of_journals_share_one_reading_of_the_ledger(tables):
     assert scans(J.ledger_journals(tables["ledger"], tables["rules"], tables["rates"]), "ledger") == 1
+
+
+def test_all_kinds_of_journals_share_one_reading_of_the_accrual_marks(tables):
+    # The second reading takes the lines and rates of documents with their own rates.
+    assert scans(J.ledger_journals(tables["ledger"], tables["rules"], tables["rates"]), "rules") == 2
