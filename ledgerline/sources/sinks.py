restated_close: keep files open for all closed months, the last one too

Symptom: restated_close still spilled 244 MB on thirty copies of the sf0.1 tables after commit 990eba1. The 0 MB given there was measured with a higher limit of open files, not with the committed code.
Evidence: Spark begins to sort when the limit is reached, so a limit equal to the number of closed months sorted the rest of the rows once every month was open.
Fix: the limit is one more than the number of closed months.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2099 -> 1967 s, shuffle 2.74 -> 2.43 GB, spill 0.99 -> 0.00 GB, read 6.83 -> 5.40 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 940 -> 789 MB; at 6 GB of input CPU 8397 -> 7947 s, shuffle 15.42 -> 13.58 GB, spill 15.28 -> 0.00 GB, read 40.56 -> 31.96 GB, longest task 97 -> 78 s, peak JVM execution memory of a task 1376 -> 721 MB; with hot keys, at 1 GB of input CPU 2021 -> 2076 s, shuffle 2.74 -> 2.43 GB, spill 1.15 -> 0.00 GB, read 6.83 -> 5.40 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 923 -> 789 MB.

@@ -36,11 +36,12 @@ def open_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Let each task of a partitioned write keep up to ``count`` partitions open, instead of sorting its rows first.
 
     A sort holds all rows of a task unpacked, and spills what does not fit.  Open files hold them encoded and compressed.
-    A task that meets more partitions sorts the rest of its rows.
+    A task that meets more partitions sorts the rest of its rows.  Spark begins to sort when its limit is reached, not when it
+    is passed, so the limit is one more than ``count``.
     """
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
-    spark.conf.set(name, str(max(int(before), count)))
+    spark.conf.set(name, str(max(int(before), count + 1)))
     try:
         yield
     finally:

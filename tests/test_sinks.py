@@ -131,3 +131,11 @@ def test_a_stopped_replacement_leaves_the_old_table(spark, scratch):
     sinks.switch_table(spark.range(7), table, scratch)
     assert spark.table(table).count() == 7
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_the_last_expected_partition_does_not_start_a_sort(spark):
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(limit)
+    with sinks.open_partitions(spark, 16):
+        assert int(spark.conf.get(limit)) > 16
+    assert spark.conf.get(limit) == before
